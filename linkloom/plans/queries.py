@@ -21,6 +21,7 @@ from linkloom.operators import approx, geo, graph, links as link_ops, lookups as
 from linkloom.operators.gold import build_gold_from, host_frequency
 from linkloom.operators.model import host_category_model as _train_category_model
 from linkloom.plans import jobs
+from linkloom.plans.refresh import scheduled_refresh_from_tables
 from linkloom.sources import listing as listing_ops
 from linkloom.sources import tables
 
@@ -357,3 +358,8 @@ def host_category_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _train_category_model(
         lk.categories, tables.links(spark, tables_dir), tables.warc_records(spark, tables_dir)
     ).predictions
+
+
+def scheduled_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One scheduled run: new archives in, silver and gold rebuilt, metrics out."""
+    return scheduled_refresh_from_tables(spark, tables_dir, run_dir(spark, "scheduled_refresh"))
