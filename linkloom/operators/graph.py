@@ -51,55 +51,65 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+MAX_BROADCAST_NODES = 2_000_000
+
+
 def pagerank(
     graph: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-9,
-    max_iter: int = 300,
+    tol: float = 1e-6,
+    max_iter: int = 500,
     check_every: int = 5,
 ) -> DataFrame:
     """PageRank over ``src <> dst`` edges weighted by ``links``: ``host, rank``.
 
     r(v) = (1-d)/N + d * (sum over u->v of r(u) * links(u,v) / out(u) + D/N),
-    D the rank held by nodes without out-links, so ranks sum to 1. Power
-    iteration stops once no rank moved by more than ``tol`` (relative) over
-    one round, checked every ``check_every`` rounds.
+    D the rank held by nodes without out-links, so ranks sum to 1.
+
+    Each round is one shuffle: the rank vector is joined to the edges (as a
+    broadcast when the node count, which is counted, is at most
+    ``MAX_BROADCAST_NODES``; otherwise as a shuffle join), and the products
+    are summed per destination together with a zero row per node, so every
+    node keeps a row. D is a scalar read from the previous round's stored
+    ranks. Every round is checkpointed. Iteration stops once no rank moved by
+    more than ``tol`` (relative) in one round, checked every ``check_every``
+    rounds; the remaining error is then a few times ``tol``.
     """
     edges = _edges(graph)
     out = edges.groupBy("src").agg(F.sum("links").alias("_out"))
-    weighted = _checkpoint(
-        edges.join(out, "src").select("src", "dst", (F.col("links") / F.col("_out")).alias("w")).repartition("src")
-    )
     nodes = _checkpoint(
         _nodes(edges)
         .join(out.select(F.col("src").alias("host"), F.lit(True).alias("has_out")), "host", "left")
         .select("host", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-        .repartition("host")
     )
     n = nodes.count()
     if n == 0:
         return nodes.select("host", F.lit(None).cast("double").alias("rank"))
+    weighted = _checkpoint(
+        edges.join(out, "src").select("src", "dst", (F.col("links") / F.col("_out")).alias("w"))
+    )
+    zeros = nodes.select(F.col("host").alias("dst"), F.lit(0.0).alias("c"), "has_out")
     base = (1.0 - damping) / n
+    small = n <= MAX_BROADCAST_NODES
     ranks = _checkpoint(nodes.select("host", "has_out", F.lit(1.0 / n).alias("rank")))
 
     def step(r: DataFrame) -> DataFrame:
-        dangling = r.where(~F.col("has_out")).select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        contrib = (
-            weighted.join(r.select(F.col("host").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("host"))
-            .agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
-        )
-        return r.select("host", "has_out").join(contrib, "host", "left").select(
-            "host",
-            "has_out",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling / F.lit(n))).alias("rank"),
+        dangling = r.where(~F.col("has_out")).select(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+        current = r.select(F.col("host").alias("src"), "rank")
+        if small:
+            current = F.broadcast(current)
+        sent = weighted.join(current, "src").select(
+            "dst", (F.col("rank") * F.col("w")).alias("c"), F.lit(None).cast("boolean").alias("has_out")
         )
+        total = sent.unionByName(zeros).groupBy("dst").agg(F.sum("c").alias("c"), F.max("has_out").alias("has_out"))
+        rank = F.lit(base) + F.lit(damping) * (F.col("c") + F.lit(dangling / n))
+        return total.select(F.col("dst").alias("host"), "has_out", rank.alias("rank"))
 
     done = 0
     while done < max_iter:
         for _ in range(check_every - 1):
-            ranks = step(ranks)
-        previous = _checkpoint(ranks)
+            ranks = _checkpoint(step(ranks))
+        previous = ranks
         ranks = _checkpoint(step(previous))
         done += check_every
         delta = (
@@ -126,7 +136,7 @@ def connected_components(graph: DataFrame) -> DataFrame:
     ).distinct()
     both = _checkpoint(both.repartition("a"))
     labels = _checkpoint(
-        both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).select(
+        both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")).select(
             F.col("a").alias("host"), "label"
         )
     )
@@ -165,22 +175,33 @@ def reachable_hosts(graph: DataFrame, seed: str, max_hops: int | None = None) ->
     spark = graph.sparkSession
     edges = _checkpoint(_edges(graph).select("src", "dst").distinct().repartition("src"))
     present = edges.where((F.col("src") == seed) | (F.col("dst") == seed)).limit(1).count()
-    visited = spark.createDataFrame([(seed, 0)], "host string, hops bigint")
+    start = spark.createDataFrame([(seed, 0)], "host string, hops bigint")
     if present == 0:
-        return visited.limit(0)
-    frontier = visited.select("host")
+        return start.limit(0)
+    # Each hop's new hosts are checkpointed once; the visited set is the union
+    # of those stored frontiers, so its lineage stays one level deep.
+    levels = [start]
+    frontier = start
     hops = 0
     while max_hops is None or hops < max_hops:
         hops += 1
+        visited = levels[0]
+        for level in levels[1:]:
+            visited = visited.unionByName(level)
         nxt = (
-            frontier.join(edges, frontier["host"] == edges["src"])
+            frontier.select("host")
+            .join(edges, F.col("host") == edges["src"])
             .select(F.col("dst").alias("host"))
             .distinct()
-            .join(visited, "host", "left_anti")
+            .join(visited.select("host"), "host", "left_anti")
+            .select("host", F.lit(hops).cast("bigint").alias("hops"))
         )
         nxt = _checkpoint(nxt)
         if nxt.limit(1).count() == 0:
             break
-        visited = _checkpoint(visited.unionByName(nxt.select("host", F.lit(hops).cast("bigint").alias("hops"))))
+        levels.append(nxt)
         frontier = nxt
-    return visited
+    out = levels[0]
+    for level in levels[1:]:
+        out = out.unionByName(level)
+    return out

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.html import anchor_hrefs
 from linkloom.functions.urls import file_name, is_absolute_link, media_type, url_host
 from linkloom.operators.links import MAX_URL_LENGTH
+from linkloom.operators.sizing import spread_for_python
 
 
 def response_pages(records: DataFrame) -> DataFrame:
@@ -23,7 +24,10 @@ def response_pages(records: DataFrame) -> DataFrame:
 
 def page_hrefs(records: DataFrame) -> DataFrame:
     """``path, record_index, target_uri, hrefs``: every anchor href of each page, in order."""
-    return response_pages(records).select(
+    pages = spread_for_python(
+        response_pages(records).select("path", "record_index", "target_uri", "payload", "content_type")
+    )
+    return pages.select(
         "path", "record_index", "target_uri", anchor_hrefs("payload", "content_type").alias("hrefs")
     )
 
@@ -109,8 +113,11 @@ def archive_link_counts(records: DataFrame, max_length: int = MAX_URL_LENGTH) ->
     """
     is_page = (F.col("record_type") == "response") & F.col("payload").isNotNull()
     # Non-page rows reach the parser as NULL bodies, so only pages cross into Python.
-    hrefs = anchor_hrefs(F.when(is_page, F.col("payload")), F.col("content_type"))
-    per_record = records.select(
+    slim = spread_for_python(
+        records.select("path", "record_type", F.when(is_page, F.col("payload")).alias("body"), "content_type")
+    )
+    hrefs = anchor_hrefs(F.col("body"), F.col("content_type"))
+    per_record = slim.select(
         "path",
         "record_type",
         F.array_distinct(F.filter(hrefs, is_absolute_link)).alias("links"),
@@ -133,8 +140,14 @@ def segment_link_summary(records: DataFrame) -> DataFrame:
     aggregate gives all four figures.
     """
     is_page = F.col("record_type") == "response"
-    hrefs = anchor_hrefs(F.when(is_page, F.col("payload")), F.col("content_type"))
-    rows = records.select(
+    slim = spread_for_python(
+        records.select(
+            "segment", "path", "record_index", "record_type", F.when(is_page, F.col("payload")).alias("body"),
+            "content_type",
+        )
+    )
+    hrefs = anchor_hrefs(F.col("body"), F.col("content_type"))
+    rows = slim.select(
         "segment",
         "path",
         "record_index",

@@ -15,3 +15,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before a Python stage when the input has
+    fewer partitions than the cluster has task slots (a file stored as one
+    row group arrives as one partition). Inputs already split that finely
+    are left alone, so large scans pay no extra shuffle."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
