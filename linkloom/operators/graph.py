@@ -205,3 +205,28 @@ def reachable_hosts(graph: DataFrame, seed: str, max_hops: int | None = None) ->
     for level in levels[1:]:
         out = out.unionByName(level)
     return out
+
+
+def host_degrees(graph: DataFrame) -> DataFrame:
+    """Per host of the ``src <> dst`` graph: ``host, out_hosts, in_hosts,
+    out_links, in_links`` (distinct neighbours and link counts each way).
+
+    Out and in figures come from two aggregates on the already aggregated
+    edge table and meet in one full outer join on host.
+    """
+    edges = _edges(graph)
+    outgoing = edges.groupBy(F.col("src").alias("host")).agg(
+        F.count(F.lit(1)).alias("out_hosts"), F.sum("links").alias("out_links")
+    )
+    incoming = edges.groupBy(F.col("dst").alias("host")).agg(
+        F.count(F.lit(1)).alias("in_hosts"), F.sum("links").alias("in_links")
+    )
+    joined = outgoing.join(incoming, "host", "full")
+    zero = F.lit(0).cast("bigint")
+    return joined.select(
+        "host",
+        F.coalesce("out_hosts", zero).alias("out_hosts"),
+        F.coalesce("in_hosts", zero).alias("in_hosts"),
+        F.coalesce("out_links", zero).cast("bigint").alias("out_links"),
+        F.coalesce("in_links", zero).cast("bigint").alias("in_links"),
+    )

@@ -181,3 +181,13 @@ def file_link_totals(records: DataFrame, max_length: int = MAX_URL_LENGTH) -> Da
     return counts.groupBy(file_name(F.col("path")).alias("file_name")).agg(
         F.sum("links").cast("bigint").alias("actual")
     )
+
+
+def rejected_links(records: DataFrame, max_length: int = MAX_URL_LENGTH) -> DataFrame:
+    """Page links that a link table cannot hold (over ``max_length``
+    characters): ``path, record_index, url, length``."""
+    return (
+        page_links(records)
+        .where(F.length("url") > max_length)
+        .select("path", "record_index", "url", F.length("url").alias("length"))
+    )

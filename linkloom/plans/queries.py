@@ -302,6 +302,16 @@ def hosts_reachable_from(spark: SparkSession, tables_dir: str, seed: str = DEFAU
     return graph.reachable_hosts(_stored_graph(spark, tables_dir), seed)
 
 
+def rejected_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page links too long for the link table, with their page."""
+    return pages.rejected_links(tables.warc_records(spark, tables_dir))
+
+
+def host_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct neighbours and link counts into and out of each host of the crawl graph."""
+    return graph.host_degrees(graph.host_link_graph(tables.warc_records(spark, tables_dir)))
+
+
 def countries_of_linked_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From raw pages to linked domains per country, by TLD only."""
     links = pages.page_links(tables.warc_records(spark, tables_dir))

@@ -77,7 +77,7 @@ def read_link_table_jdbc(
     or last range.
     """
     bounds = spark.read.jdbc(
-        url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {table}) b", properties=properties
+        url, f'(SELECT MIN("id") AS lo, MAX("id") AS hi FROM {table}) b', properties=properties
     ).first()
     lo, hi = (bounds[0], bounds[1]) if bounds and bounds[0] is not None else (0, 0)
     df = spark.read.jdbc(

@@ -125,3 +125,25 @@ def test_ingest_archives(spark, folder, pages):
     got = queries.ingest_archives(spark, folder).collect()
     assert sorted((r["path"], r["record_index"], r["url"]) for r in got) == want
     assert len({r["id"] for r in got}) == len(got)
+
+
+def test_rejected_links(spark, folder, pages):
+    want = sorted((p, i, u, len(u)) for p, i, _, _, ls, _ in pages for u in ls if len(u) > 500)
+    assert sorted(rows(spark, folder, "rejected_links")) == want and want
+
+
+def test_host_degrees(spark, folder, pages):
+    edges = defaultdict(int)
+    for p, i, t, _, ls, _ in pages:
+        for u in ls:
+            s, d = host(t), host(u)
+            if s is not None and d is not None and s != d:
+                edges[(s, d)] += 1
+    deg = defaultdict(lambda: [0, 0, 0, 0])
+    for (s, d), n in edges.items():
+        deg[s][0] += 1
+        deg[s][2] += n
+        deg[d][1] += 1
+        deg[d][3] += n
+    want = sorted((h, *v) for h, v in deg.items())
+    assert sorted(rows(spark, folder, "host_degrees")) == want and want
