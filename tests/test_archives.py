@@ -126,3 +126,17 @@ def test_manifest_round_trip(spark, scratch):
     listing.write_manifest(paths, f"{scratch}/m")
     back = [r["path"] for r in listing.read_manifest(spark, f"{scratch}/m").collect()]
     assert sorted(back) == sorted(r["path"] for r in paths.collect())
+
+
+def test_ingest_archive_files_keeps_failed_files_out(spark, scratch):
+    page = b'<a href="https://z.example/1">1</a>'
+    good = b"".join(gzip.compress(r) for r in [_record("response", page, "https://p.example/")])
+    _write(f"{scratch}/in/warc/segment=7/good.warc.gz", good)
+    _write(f"{scratch}/in/warc/segment=7/bad.warc.gz", good + gzip.compress(_record("response", page))[:30])
+    empty_ledger = spark.createDataFrame([], tables.schemas.LEDGER)
+    stored = jobs.ingest_archive_files(spark, f"{scratch}/in", empty_ledger, f"{scratch}/out", 0)
+    assert [(r["path"], r["url"]) for r in stored.collect()] == [("warc/segment=7/good.warc.gz", "https://z.example/1")]
+    ledger = [r["path"] for r in jobs.read_ledger(spark, f"{scratch}/out/ledger").collect()]
+    assert ledger == ["warc/segment=7/good.warc.gz"]
+    failed = [r["path"] for r in spark.read.parquet(f"{scratch}/out/failed_files").collect()]
+    assert failed == ["warc/segment=7/bad.warc.gz"]
