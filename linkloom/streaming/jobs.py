@@ -22,6 +22,7 @@ from linkloom import schemas
 from linkloom.functions.urls import url_host
 from linkloom.operators.gold import host_frequency, label_hosts
 from linkloom.plans import jobs
+from linkloom.sources import archives
 
 log = logging.getLogger(__name__)
 
@@ -333,3 +334,46 @@ class ArchiveIngest:
         if base_links is not None:
             links = base_links.select("id", "url", "crawled_at").unionByName(links)
         return jobs.host_profile_job(links, lookups, f"{self.out_dir}/tables")
+
+
+class ArchiveFileIngest(ArchiveIngest):
+    """``ArchiveIngest`` fed by archive files arriving under ``root``.
+
+    The stream lists new files with Spark's ``binaryFile`` source (paths
+    only, never content); each micro-batch scans just its files in parallel,
+    reports files that fail to parse (``<out_dir>/failed_files``) and keeps
+    them out of the ledger.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base_ledger: DataFrame, out_dir: str):
+        super().__init__(spark, base_ledger, out_dir)
+        self.root = root
+
+    def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
+        reader = (
+            self.spark.readStream.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length bigint, content binary")
+            .option("recursiveFileLookup", "true")
+        )
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.load(self.root).select("path")
+
+    def handle(self, df: DataFrame, batch_id: int) -> None:
+        loaded_at = datetime.now(timezone.utc)
+        rel = archives.relative_path(F.col("path"), self.root)
+        files = df.select(rel.alias("path")).where(F.col("path").rlike(archives.IN_SEGMENT))
+        part = f"batch_id={int(batch_id)}"
+        scans = f"{self.out_dir}/scans/{part}"
+        archives.scan_archives(self.spark, self.root, files).write.mode("overwrite").parquet(scans)
+        scanned = self.spark.read.parquet(scans)
+        failed = scanned.where(F.col("error").isNotNull()).select("path", "error")
+        failed.write.mode("overwrite").parquet(f"{self.out_dir}/failed_files/{part}")
+        failed = self.spark.read.parquet(f"{self.out_dir}/failed_files/{part}")
+        records = scanned.where(F.col("error").isNull()).drop("error")
+        fresh = jobs.pending_records(records, self.ledger(batch_id), failed)
+        stored = jobs.write_batch_links(fresh, self.link_table, self.rejects_table, batch_id, loaded_at)
+        jobs.write_batch_ledger(fresh, stored, self.ledger_table, batch_id, loaded_at)
+
+    def run_files(self, files_per_batch: int | None = None) -> None:
+        run_until_caught_up(self.arrivals(files_per_batch), self.handle, self.checkpoint)

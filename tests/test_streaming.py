@@ -69,3 +69,36 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     assert calls.count(1) == 2
     total = spark.read.parquet(f"{scratch}/out").agg(F.sum("count")).first()[0]
     assert total == len(ROWS)
+
+
+def test_archive_files_ingested_once_as_they_arrive(spark, scratch):
+    import gzip
+
+    from linkloom.plans import jobs
+
+    def record(i):
+        body = f'<a href="https://dst{i}.example/">x</a>'.encode()
+        block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + body
+        head = (f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Date: 2026-09-01T00:00:00Z\r\n"
+                f"WARC-Target-URI: https://src.example/{i}\r\nContent-Type: application/http; msgtype=response\r\n"
+                f"Content-Length: {len(block)}\r\n\r\n").encode()
+        return gzip.compress(head + block + b"\r\n\r\n")
+
+    def drop(name, data):
+        os.makedirs(f"{scratch}/root/warc/segment=5", exist_ok=True)
+        with open(f"{scratch}/root/warc/segment=5/{name}", "wb") as f:
+            f.write(data)
+
+    ledger = spark.createDataFrame([("old/a-0.warc.gz", 1, 1, None)], "path string, batch_id bigint, n_links bigint, processed_at timestamp")
+    job = S.ArchiveFileIngest(spark, f"{scratch}/root", ledger, f"{scratch}/job")
+    drop("a-0.warc.gz", record(0))
+    drop("a-1.warc.gz", record(1))
+    job.run_files(files_per_batch=1)
+    drop("a-2.warc.gz", record(2) + record(3)[:25])
+    drop("a-3.warc.gz", record(3))
+    job.run_files()
+    job.run_files()
+    urls = sorted(r["url"] for r in job.link_rows().collect())
+    assert urls == ["https://dst1.example/", "https://dst3.example/"]
+    handled = sorted(r["path"] for r in jobs.read_ledger(spark, job.ledger_table).collect())
+    assert handled == ["warc/segment=5/a-1.warc.gz", "warc/segment=5/a-3.warc.gz"]
