@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.config import run_dir, shared_root
-from linkloom.functions.urls import url_host
+from linkloom.functions.urls import ipv4_text, url_host
 from linkloom.operators import approx, geo, graph, links as link_ops, lookups as lookup_ops, metrics, pages, quality
 from linkloom.operators.gold import build_gold_from, host_frequency
 from linkloom.operators.model import host_category_model as _train_category_model
@@ -373,3 +373,50 @@ def host_category_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scheduled_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One scheduled run: new archives in, silver and gold rebuilt, metrics out."""
     return scheduled_refresh_from_tables(spark, tables_dir, run_dir(spark, "scheduled_refresh"))
+
+
+# --- single operators of the pipeline ----------------------------------------
+
+
+def host_frequency_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link rows per host (NULL host one group), before any labelling."""
+    return host_frequency(tables.links(spark, tables_dir))
+
+
+def domains_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.domains_by_country(_gold(spark, tables_dir))
+
+
+def domains_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.domains_by_category(_gold(spark, tables_dir))
+
+
+def ad_domains_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.ad_domains_by_country(_gold(spark, tables_dir))
+
+
+def ad_percentage_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.ad_percentage_by_country(_gold(spark, tables_dir))
+
+
+def top_category_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.top_category_by_country(_gold(spark, tables_dir))
+
+
+def page_distinct_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each response page's distinct absolute links: ``path, record_index, url``."""
+    return pages.page_links(tables.warc_records(spark, tables_dir)).select("path", "record_index", "url")
+
+
+def pending_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive files of the records table whose name is not in the ledger."""
+    records = tables.warc_records(spark, tables_dir).select("path", "segment").distinct()
+    return jobs.pending_records(records, tables.ledger(spark, tables_dir))
+
+
+def country_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host with a valid DNS answer: lowest address, its range's code and the country name or 'Unknown'."""
+    lk = _lookups(spark, tables_dir)
+    return geo.geo_country(lk.dns, lk.ip_ranges, lk.country_names).select(
+        "host", ipv4_text(F.col("ip_value")).alias("ip"), "country_code", F.col("geo_country").alias("country")
+    )

@@ -355,6 +355,39 @@ FROM crawled_links WHERE crawled_at IS NOT NULL GROUP BY 1"""
 
 STREAMING_GOLD_MERGE = HOST_PROFILE
 
+HOST_FREQUENCY = STREAMING_HOST_FREQUENCY
+
+DOMAINS_BY_COUNTRY = f"""WITH {GOLD_CTES}
+SELECT country, count(*) AS count FROM gold GROUP BY country"""
+
+DOMAINS_BY_CATEGORY = f"""WITH {GOLD_CTES}
+SELECT category, count(*) AS count FROM gold GROUP BY category"""
+
+AD_DOMAINS_BY_COUNTRY = f"""WITH {GOLD_CTES}
+SELECT country, count(*) AS count FROM gold WHERE is_ad GROUP BY country"""
+
+AD_PERCENTAGE_BY_COUNTRY = f"""WITH {GOLD_CTES}
+SELECT country, count(*) AS total_count, count(*) FILTER (WHERE is_ad) AS ad_count,
+       count(*) FILTER (WHERE is_ad) * 100.0 / count(*) AS ad_percentage
+FROM gold GROUP BY country"""
+
+TOP_CATEGORY_BY_COUNTRY = f"""WITH {GOLD_CTES},
+pairs AS (SELECT country, category, count(*) AS count FROM gold GROUP BY country, category)
+SELECT country, category, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY country ORDER BY count DESC, category ASC NULLS LAST) AS rn
+  FROM pairs) WHERE rn = 1"""
+
+PENDING_FILES = """
+SELECT DISTINCT path, segment FROM warc_records
+WHERE regexp_extract(path, '[^/]*$') NOT IN (SELECT regexp_extract(path, '[^/]*$') FROM processed_ledger)"""
+
+COUNTRY_NAME = f"""WITH
+valid AS (SELECT host, {_ip_value('ip')} AS v FROM dns_answers),
+best AS (SELECT host, min(v) AS v FROM valid WHERE v IS NOT NULL GROUP BY host)
+SELECT b.host, {_ip_text('b.v')} AS ip, r.country_code, coalesce(cc.country, 'Unknown') AS country
+FROM best b LEFT JOIN ip_ranges r ON b.v BETWEEN r.ip_lo AND r.ip_hi
+LEFT JOIN country_codes cc ON cc.country_code = r.country_code"""
+
 BY_QUERY = {
     "country_by_tld": COUNTRY_BY_TLD,
     "host_ip": HOST_IP,
@@ -389,4 +422,12 @@ BY_QUERY = {
     "metrics_report": METRICS_REPORT,
     "response_status_summary": RESPONSE_STATUS_SUMMARY,
     "file_manifest_csv": FILE_MANIFEST_CSV,
+    "host_frequency_table": HOST_FREQUENCY,
+    "domains_by_country": DOMAINS_BY_COUNTRY,
+    "domains_by_category": DOMAINS_BY_CATEGORY,
+    "ad_domains_by_country": AD_DOMAINS_BY_COUNTRY,
+    "ad_percentage_by_country": AD_PERCENTAGE_BY_COUNTRY,
+    "top_category_by_country": TOP_CATEGORY_BY_COUNTRY,
+    "pending_files": PENDING_FILES,
+    "country_name": COUNTRY_NAME,
 }
