@@ -10,7 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -43,3 +44,18 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
+
+    The rows are cached while the checkpoint is written: an eager checkpoint
+    first counts the rows and then writes them, and without the cache both
+    passes would recompute the whole plan.
+    """
+    shared_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

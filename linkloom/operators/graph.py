@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.config import shared_root
+from linkloom.config import checkpointed
 from linkloom.functions.urls import url_host
 from linkloom.operators.pages import page_links
 
@@ -47,8 +47,7 @@ def _nodes(edges: DataFrame) -> DataFrame:
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 MAX_BROADCAST_NODES = 2_000_000
@@ -126,42 +125,46 @@ def connected_components(graph: DataFrame) -> DataFrame:
     """``host, component, size`` with links taken as undirected; ``component``
     is the smallest host name of the component (binary order).
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of that
-    label. Rounds stop when no label changes.
+    Min-label propagation with pointer jumping. Each round is one aggregate
+    per host over its own label and its neighbours' labels (the label table
+    is broadcast to the edges when the node count, which is counted, is at
+    most ``MAX_BROADCAST_NODES``), followed by a jump to the label's own
+    label. The same aggregate keeps the previous label, so spotting a change
+    is a scan of the checkpointed round. Rounds stop when no label changes.
     """
     edges = _edges(graph)
-    both = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).union(
-        edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
-    ).distinct()
-    both = _checkpoint(both.repartition("a"))
+    both = _checkpoint(
+        edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+        .union(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
+        .distinct()
+    )
     labels = _checkpoint(
         both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")).select(
             F.col("a").alias("host"), "label"
         )
     )
+    small = labels.count() <= MAX_BROADCAST_NODES
+
+    def maybe_broadcast(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
     while True:
-        neighbour_min = (
-            both.join(labels.select(F.col("host").alias("b"), F.col("label").alias("nl")), "b")
-            .groupBy("a")
-            .agg(F.min("nl").alias("nl"))
+        neighbour = maybe_broadcast(labels.select(F.col("host").alias("b"), F.col("label").alias("cand")))
+        offers = both.join(neighbour, "b").select(
+            F.col("a").alias("host"), "cand", F.lit(None).cast("string").alias("old")
         )
-        spread = labels.join(neighbour_min, labels["host"] == neighbour_min["a"], "left").select(
-            "host", F.least("label", "nl").alias("label")
+        own = labels.select("host", F.col("label").alias("cand"), F.col("label").alias("old"))
+        spread = offers.unionByName(own).groupBy("host").agg(
+            F.min("cand").alias("label"), F.max("old").alias("old")
         )
-        jumped = spread.alias("s").join(
-            spread.select(F.col("host").alias("_h"), F.col("label").alias("_l")),
-            F.col("s.label") == F.col("_h"),
-            "left",
-        ).select("host", F.least(F.col("label"), F.col("_l")).alias("label"))
-        jumped = _checkpoint(jumped)
-        changed = (
-            jumped.join(labels.select("host", F.col("label").alias("old")), "host")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+        hop = maybe_broadcast(spread.select(F.col("host").alias("_h"), F.col("label").alias("_l")))
+        jumped = _checkpoint(
+            spread.join(hop, spread["label"] == hop["_h"], "left").select(
+                "host", F.least(F.col("label"), F.col("_l")).alias("label"), "old"
+            )
         )
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("host", "label")
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))

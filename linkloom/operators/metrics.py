@@ -247,10 +247,20 @@ def scheme_share_by_country(links: DataFrame, gold: DataFrame) -> DataFrame:
     )
 
 
+SAMPLE_SCALE = 1 << 30
+
+
 def sampled_country_metrics(gold: DataFrame, fraction: float = 0.1, seed: int = 17) -> DataFrame:
     """Per country, domains and ad percentage estimated from a Bernoulli
-    sample of gold rows: ``country, est_domains, est_ad_percentage``."""
-    sample = gold.sample(withReplacement=False, fraction=fraction, seed=seed)
+    sample of gold rows: ``country, est_domains, est_ad_percentage``.
+
+    A row is kept when a seeded hash of its key (host, country) falls below
+    ``fraction``; that is a fixed coin per row, so a retried task or a rerun
+    keeps exactly the same rows, unlike position-based sampling after a
+    shuffle.
+    """
+    coin = F.pmod(F.xxhash64(F.lit(seed), "primary_link", "country"), F.lit(SAMPLE_SCALE))
+    sample = gold.where(coin < F.lit(int(fraction * SAMPLE_SCALE)))
     return sample.groupBy("country").agg(
         (F.count(F.lit(1)) / F.lit(fraction)).alias("est_domains"),
         (F.count_if(F.col("is_ad")) * 100.0 / F.count(F.lit(1))).alias("est_ad_percentage"),

@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.config import run_dir, shared_root
+from linkloom.config import checkpointed, run_dir
 from linkloom.functions.urls import ipv4_text, url_host
 from linkloom.operators import approx, geo, graph, links as link_ops, lookups as lookup_ops, metrics, pages, quality
 from linkloom.operators.gold import build_gold_from, host_frequency
@@ -286,8 +286,7 @@ def host_link_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _stored_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The host graph, parsed once and checkpointed for the iterative jobs."""
-    shared_root(spark)
-    return graph.host_link_graph(tables.warc_records(spark, tables_dir)).checkpoint(eager=True)
+    return checkpointed(graph.host_link_graph(tables.warc_records(spark, tables_dir)))
 
 
 def host_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
