@@ -59,3 +59,24 @@ def checkpointed(df: DataFrame) -> DataFrame:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+def settings_for_input(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings sized for a run over ``input_bytes`` of link or archive data.
+
+    Shuffle partitions are sized so each holds about ``target_partition_bytes``
+    (at least two per core); scan splits are 256 MiB; adaptive execution
+    coalesces small partitions and splits skewed join partitions at runtime.
+    Pass the result to ``SparkSession.builder.config(map=...)`` when building
+    the session; the library itself never changes session settings.
+    """
+    partitions = max(2 * cores, -(-int(input_bytes) // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    }

@@ -31,11 +31,16 @@ def url_host(url) -> Column:
     return F.substring_index(_after_scheme(_col(url)), "/", 1)
 
 
-def is_homepage(url) -> Column:
+def is_homepage(url, allow_trailing_slash: bool = False) -> Column:
     """True when the text between the first '://' and the next '://' (or the
     end) holds no '/'. 'https://a.com' and 'https://a.com?x=1' are homepages,
-    'https://a.com/' is not. NULL without '://'."""
-    return F.instr(_after_scheme(_col(url)), "/") == 0
+    'https://a.com/' is not, unless ``allow_trailing_slash`` lets a single
+    final '/' count too. NULL without '://'."""
+    rest = _after_scheme(_col(url))
+    flag = F.instr(rest, "/") == 0
+    if allow_trailing_slash:
+        flag = flag | ((F.instr(rest, "/") == F.length(rest)) & rest.endswith("/"))
+    return flag
 
 
 def host_tld(host) -> Column:

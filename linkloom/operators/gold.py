@@ -92,13 +92,21 @@ def build_gold(
     ad_lines: DataFrame,
     normalize: bool = False,
     keep_source: bool = False,
+    allow_fan_out: bool = True,
 ) -> DataFrame:
     """Gold from the link table: ``primary_link, country, frequency, category, is_ad``.
 
     With ``normalize`` every host (from links, labelled URLs, ad lines and DNS
     answers) is lower-cased and stripped of user info, query, fragment, port
     and one trailing dot first, so variants of one host count together.
+    A TLD mapped to several countries gives a host one row per country; with
+    ``allow_fan_out=False`` such a mapping is refused instead.
     """
+    if not allow_fan_out:
+        repeated = [r["tld"] for r in tlds.groupBy("tld").agg(F.count_distinct("country").alias("n"))
+                    .where(F.col("n") > 1).limit(20).collect()]
+        if repeated:
+            raise ValueError(f"TLD mapping repeats TLDs with different countries: {repeated}")
     host_fn = normalize_host if normalize else None
     counts = host_frequency(links, host_fn)
     return label_hosts(

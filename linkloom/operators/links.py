@@ -10,14 +10,14 @@ from linkloom.functions.urls import is_homepage, url_host, utc_day
 MAX_URL_LENGTH = 500
 
 
-def silver(links: DataFrame) -> DataFrame:
+def silver(links: DataFrame, allow_trailing_slash: bool = False) -> DataFrame:
     """Every link row with its host and homepage flag (NULL for URLs without '://')."""
     return links.select(
         "id",
         "url",
         "crawled_at",
         url_host(F.col("url")).alias("primary_link"),
-        is_homepage(F.col("url")).alias("is_homepage"),
+        is_homepage(F.col("url"), allow_trailing_slash).alias("is_homepage"),
     )
 
 

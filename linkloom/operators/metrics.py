@@ -72,12 +72,16 @@ def ad_domains_by_country(gold: DataFrame) -> DataFrame:
     )
 
 
-def ad_percentage_by_country(gold: DataFrame) -> DataFrame:
-    """Metric 5: ``country, total_count, ad_count, ad_percentage``; the NULL
-    country gets its true share."""
+def ad_percentage_by_country(gold: DataFrame, null_country_as_zero: bool = False) -> DataFrame:
+    """Metric 5: ``country, total_count, ad_count, ad_percentage``. The NULL
+    country gets its true share; ``null_country_as_zero`` reproduces the
+    original report, whose join on country never matched NULL and so showed
+    0 ads there."""
     agg = gold.groupBy("country").agg(
         F.count(F.lit(1)).alias("total_count"), F.count_if(F.col("is_ad")).alias("ad_count")
     )
+    if null_country_as_zero:
+        agg = agg.withColumn("ad_count", F.when(F.col("country").isNull(), F.lit(0)).otherwise(F.col("ad_count")))
     return agg.withColumn("ad_percentage", F.col("ad_count") * 100.0 / F.col("total_count"))
 
 
