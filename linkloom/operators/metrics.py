@@ -74,9 +74,9 @@ def ad_domains_by_country(gold: DataFrame) -> DataFrame:
 
 def ad_percentage_by_country(gold: DataFrame, null_country_as_zero: bool = False) -> DataFrame:
     """Metric 5: ``country, total_count, ad_count, ad_percentage``. The NULL
-    country gets its true share; ``null_country_as_zero`` reproduces the
-    original report, whose join on country never matched NULL and so showed
-    0 ads there."""
+    country gets its true share; ``null_country_as_zero`` reports 0 ads for
+    it instead, as a report that joins ad counts to totals on country (a join
+    that never matches NULL) shows."""
     agg = gold.groupBy("country").agg(
         F.count(F.lit(1)).alias("total_count"), F.count_if(F.col("is_ad")).alias("ad_count")
     )

@@ -75,8 +75,8 @@ def cross_host_links(records: DataFrame) -> DataFrame:
 
 
 def first_linking_response(records: DataFrame) -> DataFrame:
-    """The links of each file's first response that has any, as the original
-    one-page-per-file ingestion stored: ``path, record_index, url``.
+    """One-page-per-file ingestion: only the links of each file's first
+    response that has any, ``path, record_index, url``.
 
     The first linking page of each file is found with a min aggregate on the
     page rows (not the link rows), then semi-joined back.

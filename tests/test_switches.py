@@ -24,9 +24,9 @@ def test_null_country_switch(spark):
         "primary_link string, country string, frequency bigint, category string, is_ad boolean",
     )
     true_share = {r["country"]: r["ad_percentage"] for r in metrics.ad_percentage_by_country(gold).collect()}
-    original = {r["country"]: r["ad_percentage"] for r in metrics.ad_percentage_by_country(gold, True).collect()}
+    zeroed = {r["country"]: r["ad_percentage"] for r in metrics.ad_percentage_by_country(gold, True).collect()}
     assert true_share == {None: 50.0, "X": 100.0}
-    assert original == {None: 0.0, "X": 100.0}
+    assert zeroed == {None: 0.0, "X": 100.0}
 
 
 def test_fan_out_switch(spark):
