@@ -3,7 +3,6 @@
 import gzip
 import os
 
-from pyspark.sql import functions as F
 
 from linkloom.functions.html import anchor_hrefs_of
 from linkloom.plans import jobs
