@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.config import checkpointed
 from linkloom.functions.urls import url_host, utc_day
 
 
@@ -108,7 +109,9 @@ def heavy_hitter_hosts(links: DataFrame, min_share: float = 0.01, slack: float =
     hosts = links.select(url_host(F.col("url")).alias("host"))
     schema = "host string, count bigint, rows bigint"
     summaries = hosts.mapInArrow(lambda it: _misra_gries(it, capacity), schema)
-    merged = summaries.groupBy("host").agg(F.sum("count").alias("links"), F.sum("rows").alias("rows"))
+    merged = checkpointed(
+        summaries.groupBy("host").agg(F.sum("count").alias("links"), F.sum("rows").alias("rows"))
+    )
     total = merged.select(F.sum("rows")).scalar()
     return merged.where(
         F.col("host").isNotNull() & (F.col("links") >= F.lit(min_share - slack) * total)

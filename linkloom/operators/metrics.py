@@ -6,8 +6,9 @@ broken by country, then category, ascending with NULL last, so every run
 returns the same rows.
 
 The five report metrics all start from one aggregate of gold to
-(country, category), which is tiny next to gold itself; the report plan
-shuffles gold once and Spark reuses that exchange for every metric.
+(country, category), which is tiny next to gold itself. The report stores
+that aggregate once and derives every metric from it, so gold is scanned and
+shuffled once however many metrics are stacked.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkloom.config import checkpointed
 from linkloom.functions.urls import url_host
 
 
@@ -87,7 +89,7 @@ def ad_percentage_by_country(gold: DataFrame, null_country_as_zero: bool = False
 
 def metrics_report(gold: DataFrame) -> DataFrame:
     """The five metrics stacked as ``metric, country, category, value``."""
-    base = country_category_counts(gold)
+    base = checkpointed(country_category_counts(gold))
     by_country = base.groupBy("country").agg(
         F.sum("domains").alias("domains"), F.sum("ad_domains").alias("ad_domains")
     )
@@ -221,21 +223,28 @@ def ad_list_conflicts(gold: DataFrame, ad_hosts: DataFrame) -> DataFrame:
     )
 
 
+def scheme_counts_per_host(links: DataFrame) -> DataFrame:
+    """``host, rows, http, https``: link rows per host (NULL host one group)
+    and how many start with 'http://' and 'https://'."""
+    return links.groupBy(url_host(F.col("url")).alias("host")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("url").startswith("http://")).alias("http"),
+        F.count_if(F.col("url").startswith("https://")).alias("https"),
+    )
+
+
 def scheme_share_by_country(links: DataFrame, gold: DataFrame) -> DataFrame:
     """Per country, incoming links by scheme: ``country, http_links, https_links, https_share``.
 
     Links are first counted per host and scheme, so the join to gold runs on
     host-level rows instead of every link.
     """
-    per_host = (
-        links.select(url_host(F.col("url")).alias("host"), F.col("url"))
-        .where(F.col("host").isNotNull())
-        .groupBy("host")
-        .agg(
-            F.count_if(F.col("url").startswith("http://")).alias("http"),
-            F.count_if(F.col("url").startswith("https://")).alias("https"),
-        )
-    )
+    per_host = scheme_counts_per_host(links).where(F.col("host").isNotNull())
+    return scheme_share_from_counts(per_host, gold)
+
+
+def scheme_share_from_counts(per_host: DataFrame, gold: DataFrame) -> DataFrame:
+    """``scheme_share_by_country`` from per-host scheme counts."""
     joined = gold.select("primary_link", "country").join(
         per_host, gold["primary_link"] == per_host["host"], "inner"
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from linkloom.config import checkpointed, run_dir
 from linkloom.functions.urls import ipv4_text, url_host
 from linkloom.operators import approx, geo, graph, links as link_ops, lookups as lookup_ops, metrics, pages, quality
-from linkloom.operators.gold import build_gold_from, host_frequency
+from linkloom.operators.gold import build_gold_from, host_frequency, label_hosts
 from linkloom.operators.model import host_category_model as _train_category_model
 from linkloom.plans import jobs
 from linkloom.plans.refresh import scheduled_refresh_from_tables
@@ -191,7 +191,14 @@ def ad_list_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scheme_share_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.scheme_share_by_country(tables.links(spark, tables_dir), _gold(spark, tables_dir))
+    """Incoming http and https links per country; the link table is aggregated once."""
+    per_host = checkpointed(metrics.scheme_counts_per_host(tables.links(spark, tables_dir)))
+    lk = _lookups(spark, tables_dir)
+    gold = label_hosts(
+        per_host.select(F.col("host").alias("primary_link"), F.col("rows").alias("frequency")),
+        lk.tlds, lk.dns, lk.ip_ranges, lk.country_names, lk.categories, lk.ad_lines,
+    )
+    return metrics.scheme_share_from_counts(per_host.where(F.col("host").isNotNull()), gold)
 
 
 def sampled_country_metrics(spark: SparkSession, tables_dir: str, fraction: float = 0.1) -> DataFrame:
