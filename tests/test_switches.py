@@ -57,3 +57,16 @@ def test_settings_grow_with_input():
     big = settings_for_input(100 * (1 << 40), cores=8000)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
+
+
+def test_wait_for_input_times_out_and_returns(spark, scratch):
+    import os
+
+    from linkloom.plans.refresh import wait_for_files
+
+    with pytest.raises(TimeoutError):
+        wait_for_files(spark, f"{scratch}/not-there", timeout_s=0.5, poll_s=0.1)
+    os.makedirs(f"{scratch}/here", exist_ok=True)
+    with open(f"{scratch}/here/part.bin", "wb") as f:
+        f.write(b"x")
+    wait_for_files(spark, f"{scratch}/here", timeout_s=5, poll_s=0.1)
