@@ -19,13 +19,19 @@ RANGE_BUCKET_SHIFT = 16
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def country_by_tld(hosts: DataFrame, tlds: DataFrame, host_col: str = "primary_link") -> DataFrame:
-    """Adds ``tld`` and ``tld_country``: one row per matching mapping row, or
-    one row with NULL when no mapping row has the host's exact TLD."""
-    mapping = bounded_broadcast(
+def tld_mapping(tlds: DataFrame) -> DataFrame:
+    """The TLD map as a join side ``_tld, tld_country``, broadcast when small."""
+    return bounded_broadcast(
         tlds.select(F.col("tld").alias("_tld"), F.col("country").alias("tld_country")),
         MAX_BROADCAST_ROWS,
     )
+
+
+def country_by_tld(hosts: DataFrame, tlds: DataFrame, host_col: str = "primary_link", prepared: bool = False) -> DataFrame:
+    """Adds ``tld`` and ``tld_country``: one row per matching mapping row, or
+    one row with NULL when no mapping row has the host's exact TLD.
+    ``prepared`` means ``tlds`` already is a ``tld_mapping``."""
+    mapping = tlds if prepared else tld_mapping(tlds)
     with_tld = hosts.withColumn("tld", host_tld(F.col(host_col)))
     return with_tld.join(mapping, with_tld["tld"] == mapping["_tld"], "left").drop("_tld")
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.urls import normalize_host, url_host
-from linkloom.operators.geo import country_by_tld, geo_country
+from linkloom.config import checkpointed
+from linkloom.operators.geo import country_by_tld, geo_country, tld_mapping
 from linkloom.operators.lookups import ad_host_list, category_per_host
 from linkloom.schemas import GOLD_COLUMNS
 
@@ -28,6 +29,60 @@ def host_frequency(links: DataFrame, host_fn=None) -> DataFrame:
     return links.groupBy(host.alias("primary_link")).agg(F.count(F.lit(1)).alias("frequency"))
 
 
+class HostLabeler:
+    """Per-host lookup dimensions, prepared once and applied to any host counts.
+
+    Country: each TLD mapping row with the host's exact TLD gives one row;
+    otherwise the country of the host's lowest valid address ('Unknown' when
+    the address has no named country), NULL without an address. Category: that
+    of the host's shortest labelled URL. is_ad: no category and the host is on
+    the ad list exactly.
+
+    With ``materialize`` the host-level dimensions are stored once (checkpoint)
+    so that repeated labelling, such as one call per streaming micro-batch,
+    only joins against them.
+    """
+
+    def __init__(self, tlds, dns, ip_ranges, country_names, categories, ad_lines, host_fn=None,
+                 materialize: bool = False):
+        self.cats = category_per_host(categories, host_fn).select(F.col("primary_link").alias("_cat_host"), "category")
+        self.ads = ad_host_list(ad_lines, host_fn).select(F.col("host").alias("_ad_host"))
+        self.geo = geo_country(dns, ip_ranges, country_names, host_fn).select(
+            F.col("host").alias("_geo_host"), "geo_country"
+        )
+        if materialize:
+            self.cats, self.ads, self.geo = (checkpointed(d) for d in (self.cats, self.ads, self.geo))
+        self.tld_map = tld_mapping(tlds)
+
+    def label(self, host_counts: DataFrame, keep_source: bool = False) -> DataFrame:
+        """``primary_link, country, frequency, category, is_ad`` (and
+        ``country_source``: 'tld', 'geo', 'unknown' or 'none' on request)."""
+        hosts = (
+            host_counts.join(self.cats, host_counts["primary_link"] == self.cats["_cat_host"], "left")
+            .join(self.ads, F.col("primary_link") == self.ads["_ad_host"], "left")
+            .join(self.geo, F.col("primary_link") == self.geo["_geo_host"], "left")
+        )
+        labelled = country_by_tld(hosts, self.tld_map, prepared=True)
+        country = F.coalesce(F.col("tld_country"), F.col("geo_country"))
+        is_ad = F.col("category").isNull() & F.col("_ad_host").isNotNull()
+        cols = [
+            F.col("primary_link"),
+            country.alias("country"),
+            F.col("frequency").cast("bigint").alias("frequency"),
+            F.col("category"),
+            is_ad.alias("is_ad"),
+        ]
+        if keep_source:
+            cols.append(
+                F.when(F.col("tld_country").isNotNull(), "tld")
+                .when(F.col("geo_country") == "Unknown", "unknown")
+                .when(F.col("geo_country").isNotNull(), "geo")
+                .otherwise("none")
+                .alias("country_source")
+            )
+        return labelled.select(*cols)
+
+
 def label_hosts(
     host_counts: DataFrame,
     tlds: DataFrame,
@@ -39,47 +94,10 @@ def label_hosts(
     host_fn=None,
     keep_source: bool = False,
 ) -> DataFrame:
-    """Label per-host counts with country, category and ad flag.
-
-    Country: each TLD mapping row with the host's exact TLD gives one row;
-    otherwise the country of the host's lowest valid address ('Unknown' when
-    the address has no named country), NULL without an address. Category: that
-    of the host's shortest labelled URL. is_ad: no category and the host is on
-    the ad list exactly. With ``keep_source`` a ``country_source`` column tells
-    'tld', 'geo', 'unknown' or 'none'.
-    """
-    cats = category_per_host(categories, host_fn).select(
-        F.col("primary_link").alias("_cat_host"), "category"
-    )
-    ads = ad_host_list(ad_lines, host_fn).select(F.col("host").alias("_ad_host"))
-    geo = geo_country(dns, ip_ranges, country_names, host_fn).select(
-        F.col("host").alias("_geo_host"), "geo_country"
-    )
-
-    hosts = (
-        host_counts.join(cats, host_counts["primary_link"] == cats["_cat_host"], "left")
-        .join(ads, F.col("primary_link") == ads["_ad_host"], "left")
-        .join(geo, F.col("primary_link") == geo["_geo_host"], "left")
-    )
-    labelled = country_by_tld(hosts, tlds)
-    country = F.coalesce(F.col("tld_country"), F.col("geo_country"))
-    is_ad = F.col("category").isNull() & F.col("_ad_host").isNotNull()
-    cols = [
-        F.col("primary_link"),
-        country.alias("country"),
-        F.col("frequency").cast("bigint").alias("frequency"),
-        F.col("category"),
-        is_ad.alias("is_ad"),
-    ]
-    if keep_source:
-        cols.append(
-            F.when(F.col("tld_country").isNotNull(), "tld")
-            .when(F.col("geo_country") == "Unknown", "unknown")
-            .when(F.col("geo_country").isNotNull(), "geo")
-            .otherwise("none")
-            .alias("country_source")
-        )
-    return labelled.select(*cols)
+    """Label per-host counts (``primary_link, frequency``) with country,
+    category and ad flag; see ``HostLabeler``."""
+    labeler = HostLabeler(tlds, dns, ip_ranges, country_names, categories, ad_lines, host_fn)
+    return labeler.label(host_counts, keep_source)
 
 
 def build_gold(

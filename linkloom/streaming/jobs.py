@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from linkloom import schemas
 from linkloom.functions.urls import url_host
-from linkloom.operators.gold import host_frequency, label_hosts
+from linkloom.operators.gold import HostLabeler
 from linkloom.plans import jobs
 from linkloom.sources import archives
 
@@ -212,69 +212,69 @@ def read_first_url_loads(spark: SparkSession, table: str) -> DataFrame:
 # --- gold maintained by merge ------------------------------------------------
 
 
-def gold_merge_stream(links: DataFrame, lookups, gold_root: str, checkpoint: str) -> None:
-    """Maintain gold by merging each batch's host counts into it.
+def gold_merge_stream(links: DataFrame, lookups, gold_root: str, checkpoint: str) -> DataFrame:
+    """Maintain gold by merging each batch of links into it.
 
-    Gold versions live in ``gold_root/version=<batch id>/country=...``. Batch
-    n reads the newest version before n, raises the frequency of hosts it
-    already holds, labels only the hosts that are new, and writes version n;
-    a replayed batch rewrites the same version from the same inputs. Readers
-    take the newest version.
+    The running link count per host lives in Spark's checkpointed state
+    store; each micro-batch receives only the hosts whose count changed, with
+    their new totals (update mode), and appends them to
+    ``<gold_root>/frequency``. Hosts not seen before are labelled (country,
+    category, ad flag) once and appended to ``<gold_root>/labels``,
+    partitioned by country. A batch therefore writes rows in proportion to
+    the hosts it touched, never the whole table, and a replayed batch
+    rewrites its own partitions from the same state. After the run, the
+    current gold is written once to ``<gold_root>/current`` (partitioned by
+    country) and returned.
     """
     spark = links.sparkSession
+    freq_table = f"{gold_root}/frequency"
+    label_table = f"{gold_root}/labels"
+    labeler = HostLabeler(
+        lookups.tlds, lookups.dns, lookups.ip_ranges, lookups.country_names,
+        lookups.categories, lookups.ad_lines, materialize=True,
+    )
+    running = links.groupBy(url_host(F.col("url")).alias("primary_link")).agg(
+        F.count(F.lit(1)).alias("frequency")
+    )
 
-    def handle(df: DataFrame, batch_id: int) -> None:
-        counts = host_frequency(df).withColumnRenamed("frequency", "added")
-        prev = _previous_gold(spark, gold_root, batch_id)
-        if prev is None:
-            merged = _label(counts.withColumnRenamed("added", "frequency"), lookups)
-        else:
-            key = prev["primary_link"].eqNullSafe(counts["primary_link"])
-            kept = prev.join(counts, key, "left").select(
-                prev["primary_link"],
-                "country",
-                (F.col("frequency") + F.coalesce("added", F.lit(0))).alias("frequency"),
-                "category",
-                "is_ad",
-            )
-            known = prev.select("primary_link").distinct()
-            new = counts.join(known, counts["primary_link"].eqNullSafe(known["primary_link"]), "left_anti")
-            merged = kept.unionByName(_label(new.withColumnRenamed("added", "frequency"), lookups))
-        jobs.write_gold(merged, f"{gold_root}/version={int(batch_id)}")
-
-    run_until_caught_up(links, handle, checkpoint)
-
+    def handle(updates: DataFrame, batch_id: int) -> None:
+        _write_partition(updates, freq_table, batch_id)
+        changed = spark.read.schema("primary_link string, frequency bigint").parquet(
+            f"{freq_table}/batch_id={int(batch_id)}"
+        )
+        known = _earlier(spark, label_table, _LABEL_SCHEMA, batch_id)
+        new = changed
+        if known is not None:
+            seen = known.select("primary_link").distinct()
+            new = changed.join(seen, changed["primary_link"].eqNullSafe(seen["primary_link"]), "left_anti")
+        labelled = labeler.label(new).select("primary_link", "category", "is_ad", "country")
+        labelled.write.mode("overwrite").partitionBy("country").parquet(f"{label_table}/batch_id={int(batch_id)}")
 
-def _label(counts: DataFrame, lookups) -> DataFrame:
-    return label_hosts(
-        counts, lookups.tlds, lookups.dns, lookups.ip_ranges, lookups.country_names,
-        lookups.categories, lookups.ad_lines,
-    )
+    run_until_caught_up(running, handle, checkpoint, output_mode="update")
+    return jobs.write_gold(merged_gold(spark, gold_root), f"{gold_root}/current")
 
 
-def _gold_versions(spark: SparkSession, gold_root: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(
-            "primary_link string, frequency bigint, category string, is_ad boolean, country string, version bigint"
-        ).parquet(gold_root)
-    except Exception:  # no version written yet
-        return None
+_LABEL_SCHEMA = "primary_link string, category string, is_ad boolean, country string"
 
 
-def _previous_gold(spark: SparkSession, gold_root: str, batch_id: int) -> DataFrame | None:
-    versions = _gold_versions(spark, gold_root)
-    if versions is None:
-        return None
-    latest = versions.where(F.col("version") < batch_id).agg(F.max("version")).first()[0]
-    if latest is None:
-        return None
-    return jobs.read_gold(spark, f"{gold_root}/version={int(latest)}")
+def merged_gold(spark: SparkSession, gold_root: str) -> DataFrame:
+    """Gold from the merge tables: each host's labels with its latest count
+    (counts only grow, so the latest is the largest)."""
+    freq = (
+        spark.read.schema("primary_link string, frequency bigint, batch_id bigint")
+        .parquet(f"{gold_root}/frequency")
+        .groupBy("primary_link")
+        .agg(F.max("frequency").alias("frequency"))
+    )
+    labels = spark.read.schema(f"{_LABEL_SCHEMA}, batch_id bigint").parquet(f"{gold_root}/labels")
+    return labels.join(freq, labels["primary_link"].eqNullSafe(freq["primary_link"])).select(
+        labels["primary_link"], "country", "frequency", "category", "is_ad"
+    )
 
 
 def read_merged_gold(spark: SparkSession, gold_root: str) -> DataFrame:
-    """The newest gold version."""
-    latest = _gold_versions(spark, gold_root).agg(F.max("version")).first()[0]
-    return jobs.read_gold(spark, f"{gold_root}/version={int(latest)}")
+    """The gold written at the end of the last merge run."""
+    return jobs.read_gold(spark, f"{gold_root}/current")
 
 
 # --- ingestion of arriving archives ----------------------------------------
