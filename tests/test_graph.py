@@ -104,3 +104,13 @@ def test_crawl_graph_components_and_reach(spark, data_dir):
     assert got == _components(edges)
     seed = max(edges, key=lambda e: e[2])[0]
     assert {r["host"]: r["hops"] for r in graph.reachable_hosts(g, seed).collect()} == _bfs(edges, seed)
+
+
+def test_crawl_pagerank_matches_power_iteration(spark, data_dir):
+    records = tables.warc_records(spark, os.path.join(data_dir, "sf0.001"))
+    g = graph.host_link_graph(records).checkpoint(eager=True)
+    edges = [(r["src"], r["dst"], r["links"]) for r in g.collect()]
+    want = _pagerank(edges)
+    got = {r["host"]: r["rank"] for r in graph.pagerank(g).collect()}
+    assert set(got) == set(want) and len(got) > 10
+    assert max(abs(got[h] - v) / v for h, v in want.items()) < 1e-4
