@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,7 +120,7 @@ def resolve_into(spark: SparkSession, hosts: DataFrame, lk, answers: str) -> Dat
     try:
         known = spark.read.schema(schema).parquet(answers).select("host")
         todo = hosts.distinct().join(known, "host", "left_anti")
-    except Exception:  # no answer table yet: every host is new
+    except AnalysisException:  # no answer table yet: every host is new
         todo = hosts.distinct()
     fresh = geo.resolve_hosts(todo, lk.dns, lk.ip_ranges, lk.country_names).withColumn(
         "resolved_at", F.lit(datetime.now(timezone.utc)).cast("timestamp")

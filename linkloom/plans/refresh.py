@@ -16,6 +16,7 @@ import logging
 import time
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ def wait_for_files(spark: SparkSession, path: str, timeout_s: float = 600.0, pol
     while True:
         try:
             found = spark.read.format("binaryFile").load(path).select("path").limit(1).count()
-        except Exception:  # the path does not exist yet
+        except AnalysisException:  # the path does not exist yet
             found = 0
         if found:
             return
@@ -57,7 +58,7 @@ def _own(spark: SparkSession, reader, location: str) -> DataFrame | None:
         df = reader(spark, location)
         df.schema  # resolves the path
         return df
-    except Exception:  # nothing written by an earlier run
+    except AnalysisException:  # nothing written by an earlier run
         return None
 
 

@@ -15,6 +15,7 @@ import logging
 from collections.abc import Callable
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,7 +73,7 @@ def _earlier(spark: SparkSession, table: str, schema: str, batch_id: int) -> Dat
     """Rows that batches before ``batch_id`` wrote to ``table``; None before the first."""
     try:
         df = spark.read.schema(f"{schema}, batch_id bigint").parquet(table)
-    except Exception:  # the table does not exist before the first batch
+    except AnalysisException:  # the table does not exist before the first batch
         return None
     return df.where(F.col("batch_id") < batch_id)
 
@@ -323,7 +324,7 @@ class ArchiveIngest:
     def link_rows(self) -> DataFrame:
         try:
             return jobs.read_link_rows(self.spark, self.link_table)
-        except Exception:  # nothing ingested yet
+        except AnalysisException:  # nothing ingested yet
             return self.spark.createDataFrame(
                 [], "path string, record_index bigint, url string, id bigint, crawled_at timestamp, batch_id bigint"
             )
