@@ -174,7 +174,8 @@ def connected_components(graph: DataFrame) -> DataFrame:
 def reachable_hosts(graph: DataFrame, seed: str, max_hops: int | None = None) -> DataFrame:
     """``host, hops``: hosts reachable from ``seed`` along directed edges, with
     the length of the shortest path; the seed itself has 0. Breadth-first,
-    one join per hop; unreachable hosts and an unknown seed give no rows."""
+    one join per hop (adaptive execution broadcasts a small frontier at run
+    time); unreachable hosts and an unknown seed give no rows."""
     spark = graph.sparkSession
     edges = _checkpoint(_edges(graph).select("src", "dst").distinct().repartition("src"))
     present = edges.where((F.col("src") == seed) | (F.col("dst") == seed)).limit(1).count()
