@@ -102,3 +102,18 @@ def test_archive_files_ingested_once_as_they_arrive(spark, scratch):
     assert urls == ["https://dst1.example/", "https://dst3.example/"]
     handled = sorted(r["path"] for r in jobs.read_ledger(spark, job.ledger_table).collect())
     assert handled == ["warc/segment=5/a-1.warc.gz", "warc/segment=5/a-3.warc.gz"]
+
+
+@pytest.mark.parametrize("files,per_batch", [(1, 1), (6, 2)])
+def test_gold_merge_equals_batch_gold(spark, scratch, data_dir, files, per_batch):
+    from linkloom.operators.gold import build_gold_from
+    from linkloom.sources import tables
+
+    lookups = tables.Lookups(spark, os.path.join(data_dir, "sf0.001"))
+    batch = _arrivals(spark, f"{scratch}/in", files)
+    S.gold_merge_stream(S.link_stream(spark, f"{scratch}/in", per_batch), lookups, f"{scratch}/g", f"{scratch}/gc")
+    first = sorted(map(tuple, S.read_merged_gold(spark, f"{scratch}/g").collect()), key=str)
+    S.gold_merge_stream(S.link_stream(spark, f"{scratch}/in", per_batch), lookups, f"{scratch}/g", f"{scratch}/gc")
+    again = sorted(map(tuple, S.read_merged_gold(spark, f"{scratch}/g").collect()), key=str)
+    want = sorted(map(tuple, build_gold_from(lookups, batch).collect()), key=str)
+    assert first == want == again and want
