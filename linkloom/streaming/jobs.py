@@ -153,46 +153,52 @@ def first_rows_stream(
     table: str,
     checkpoint: str,
 ) -> None:
-    """Emit each key once, with the row that is smallest in ``columns`` order
-    (the first column decides) among its first batch's rows; keys reported by
-    earlier batches produce nothing.
-
-    Within a batch the best row per key is a min over a struct (partial
-    aggregation, so a key with many rows never gathers in one task); keys
-    already reported are removed with an anti-join against earlier batches.
+    """Report each key once, with its row that is smallest in ``columns``
+    order (the first column decides).
+
+    A streaming aggregation keeps each key's smallest row in Spark's state
+    store and, in update mode, emits a key only when that row changes: when
+    the key is first seen, or if a smaller row arrives later. For rows that
+    arrive in order a key is therefore written once. Partial aggregation runs
+    before the shuffle, so a key with many rows in a batch never gathers in
+    one task, and no batch re-reads earlier output.
     """
-    spark = stream.sparkSession
-    schema = f"{key_name} string, " + ", ".join(f"{c} {t}" for c, t in columns)
-
-    def handle(df: DataFrame, batch_id: int) -> None:
-        k = F.col(key) if isinstance(key, str) else key
-        best = (
-            df.select(k.alias(key_name), *[F.col(c) for c, _ in columns])
-            .where(F.col(key_name).isNotNull())
-            .groupBy(key_name)
-            .agg(F.min(F.struct(*[F.col(c) for c, _ in columns])).alias("b"))
-            .select(key_name, *[F.col(f"b.{c}").alias(c) for c, _ in columns])
-        )
-        before = _earlier(spark, table, schema, batch_id)
-        if before is not None:
-            best = best.join(before.select(key_name), key_name, "left_anti")
-        _write_partition(best, table, batch_id)
+    k = F.col(key) if isinstance(key, str) else key
+    best = (
+        stream.select(k.alias(key_name), *[F.col(c) for c, _ in columns])
+        .where(F.col(key_name).isNotNull())
+        .groupBy(key_name)
+        .agg(F.min(F.struct(*[F.col(c) for c, _ in columns])).alias("b"))
+        .select(key_name, *[F.col(f"b.{c}").alias(c) for c, _ in columns])
+    )
+    run_until_caught_up(best, lambda df, n: _write_partition(df, table, n), checkpoint, output_mode="update")
+
+
+def read_first_rows(spark: SparkSession, table: str, key_name: str, columns: list[tuple[str, str]]) -> DataFrame:
+    """Each key's reported row (the smallest, should a key have been updated)."""
+    schema = f"{key_name} string, " + ", ".join(f"{c} {t}" for c, t in columns) + ", batch_id bigint"
+    return (
+        spark.read.schema(schema)
+        .parquet(table)
+        .groupBy(key_name)
+        .agg(F.min(F.struct(*[F.col(c) for c, _ in columns])).alias("b"))
+        .select(key_name, *[F.col(f"b.{c}").alias(c) for c, _ in columns])
+    )
 
-    run_until_caught_up(stream, handle, checkpoint)
+
+_FIRST_HOST_COLUMNS = [("id", "bigint"), ("url", "string"), ("crawled_at", "timestamp")]
+_FIRST_URL_COLUMNS = [("id", "bigint"), ("crawled_at", "timestamp")]
 
 
 def first_seen_hosts_stream(links: DataFrame, table: str, checkpoint: str) -> None:
     """Each host once, with the id, url and load time of its smallest id."""
     first_rows_stream(
-        links, url_host(F.col("url")), "primary_link",
-        [("id", "bigint"), ("url", "string"), ("crawled_at", "timestamp")], table, checkpoint,
+        links, url_host(F.col("url")), "primary_link", _FIRST_HOST_COLUMNS, table, checkpoint,
     )
 
 
 def read_first_seen_hosts(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(
-        "primary_link string, id bigint, url string, crawled_at timestamp, batch_id bigint"
-    ).parquet(table).select(
+    return read_first_rows(spark, table, "primary_link", _FIRST_HOST_COLUMNS).select(
         "primary_link", F.col("id").alias("first_id"), F.col("url").alias("first_url"), F.col("crawled_at").alias("first_at")
     )
 
@@ -200,14 +206,12 @@ def read_first_seen_hosts(spark: SparkSession, table: str) -> DataFrame:
 def first_url_loads_stream(links: DataFrame, table: str, checkpoint: str) -> None:
     """A de-duplicated link table: each URL's first load (smallest id) only."""
     first_rows_stream(
-        links, "url", "url", [("id", "bigint"), ("crawled_at", "timestamp")], table, checkpoint
+        links, "url", "url", _FIRST_URL_COLUMNS, table, checkpoint
     )
 
 
 def read_first_url_loads(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema("url string, id bigint, crawled_at timestamp, batch_id bigint").parquet(table).select(
-        "id", "url", "crawled_at"
-    )
+    return read_first_rows(spark, table, "url", _FIRST_URL_COLUMNS).select("id", "url", "crawled_at")
 
 
 # --- gold maintained by merge ------------------------------------------------

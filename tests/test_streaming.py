@@ -42,6 +42,8 @@ def test_running_counts_and_first_rows(spark, scratch, files, per_batch):
         if u is not None and u not in want:
             want[u] = i
     assert first == want
+    log_rows = spark.read.parquet(f"{scratch}/u")
+    assert log_rows.count() == log_rows.select("url").distinct().count()
 
     S.hourly_link_stream(S.link_stream(spark, f"{scratch}/in", per_batch), f"{scratch}/h", f"{scratch}/hc")
     hourly = {r["window_start"]: r["links"] for r in S.read_hourly_link_counts(spark, f"{scratch}/h").collect()}
