@@ -153,37 +153,42 @@ def first_rows_stream(
     table: str,
     checkpoint: str,
 ) -> None:
-    """Report each key once, with its row that is smallest in ``columns``
-    order (the first column decides).
-
-    A streaming aggregation keeps each key's smallest row in Spark's state
-    store and, in update mode, emits a key only when that row changes: when
-    the key is first seen, or if a smaller row arrives later. For rows that
-    arrive in order a key is therefore written once. Partial aggregation runs
-    before the shuffle, so a key with many rows in a batch never gathers in
-    one task, and no batch re-reads earlier output.
+    """Report each key once, with its smallest row in ``columns`` order (the
+    first column decides) among the rows of the batch where it first appears.
+
+    A streaming aggregation keeps, per key, its smallest row and the first
+    and latest micro-batch time it was seen (``current_timestamp()`` is the
+    batch's trigger time, kept in the offset log, so a replay sees the same
+    value). Update mode hands each batch every key that received rows; only
+    keys whose first and latest batch are this one are written, so each key
+    is written once and no batch re-reads earlier output. Partial aggregation
+    runs before the shuffle, so a key with many rows never gathers in one task.
     """
     k = F.col(key) if isinstance(key, str) else key
     best = (
-        stream.select(k.alias(key_name), *[F.col(c) for c, _ in columns])
+        stream.select(k.alias(key_name), *[F.col(c) for c, _ in columns], F.current_timestamp().alias("_t"))
         .where(F.col(key_name).isNotNull())
         .groupBy(key_name)
-        .agg(F.min(F.struct(*[F.col(c) for c, _ in columns])).alias("b"))
-        .select(key_name, *[F.col(f"b.{c}").alias(c) for c, _ in columns])
+        .agg(
+            F.min(F.struct(*[F.col(c) for c, _ in columns])).alias("b"),
+            F.min("_t").alias("_first"),
+            F.max("_t").alias("_last"),
+        )
     )
-    run_until_caught_up(best, lambda df, n: _write_partition(df, table, n), checkpoint, output_mode="update")
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        fresh = df.where(F.col("_first") == F.col("_last")).select(
+            key_name, *[F.col(f"b.{c}").alias(c) for c, _ in columns]
+        )
+        _write_partition(fresh, table, batch_id)
+
+    run_until_caught_up(best, handle, checkpoint, output_mode="update")
 
 
 def read_first_rows(spark: SparkSession, table: str, key_name: str, columns: list[tuple[str, str]]) -> DataFrame:
-    """Each key's reported row (the smallest, should a key have been updated)."""
+    """The reported rows, one per key."""
     schema = f"{key_name} string, " + ", ".join(f"{c} {t}" for c, t in columns) + ", batch_id bigint"
-    return (
-        spark.read.schema(schema)
-        .parquet(table)
-        .groupBy(key_name)
-        .agg(F.min(F.struct(*[F.col(c) for c, _ in columns])).alias("b"))
-        .select(key_name, *[F.col(f"b.{c}").alias(c) for c, _ in columns])
-    )
+    return spark.read.schema(schema).parquet(table).select(key_name, *[c for c, _ in columns])
 
 
 _FIRST_HOST_COLUMNS = [("id", "bigint"), ("url", "string"), ("crawled_at", "timestamp")]
