@@ -278,3 +278,22 @@ def sampled_country_metrics(gold: DataFrame, fraction: float = 0.1, seed: int =
         (F.count(F.lit(1)) / F.lit(fraction)).alias("est_domains"),
         (F.count_if(F.col("is_ad")) * 100.0 / F.count(F.lit(1))).alias("est_ad_percentage"),
     )
+
+
+def host_rank_report(ranks: DataFrame, gold: DataFrame, k: int = 10) -> DataFrame:
+    """Per country the k hosts with the highest link-graph rank:
+    ``country, position, host, rank, frequency, category, is_ad``.
+
+    ``ranks`` (``host, rank``) comes from the crawl graph and ``gold`` from the
+    link table; a ranked host without a gold row is kept with NULL labels and
+    counts under the NULL country. Ties by host ascending.
+    """
+    joined = ranks.join(gold, ranks["host"] == gold["primary_link"], "left").select(
+        "country", "host", "rank", "frequency", "category", "is_ad"
+    )
+    w = Window.partitionBy("country").orderBy(F.col("rank").desc(), F.col("host").asc())
+    return (
+        joined.withColumn("position", F.row_number().over(w).cast("bigint"))
+        .where(F.col("position") <= k)
+        .select("country", "position", "host", "rank", "frequency", "category", "is_ad")
+    )

@@ -319,6 +319,12 @@ def host_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.host_degrees(graph.host_link_graph(tables.warc_records(spark, tables_dir)))
 
 
+def host_rank_report(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The most central hosts of the crawl graph per country, with their gold labels."""
+    ranks = checkpointed(graph.pagerank(_stored_graph(spark, tables_dir)))
+    return metrics.host_rank_report(ranks, _gold(spark, tables_dir), k)
+
+
 def countries_of_linked_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From raw pages to linked domains per country, by TLD only."""
     links = pages.page_links(tables.warc_records(spark, tables_dir))

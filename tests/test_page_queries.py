@@ -147,3 +147,22 @@ def test_host_degrees(spark, folder, pages):
         deg[d][3] += n
     want = sorted((h, *v) for h, v in deg.items())
     assert sorted(rows(spark, folder, "host_degrees")) == want and want
+
+
+def test_host_rank_report(spark, folder):
+    from linkloom.operators import graph, metrics
+
+    g = graph.host_link_graph(tables.warc_records(spark, folder)).checkpoint(eager=True)
+    ranks = {r["host"]: r["rank"] for r in graph.pagerank(g).collect()}
+    countries = defaultdict(list)
+    for r in queries._gold(spark, folder).collect():
+        countries[r["primary_link"]].append(r["country"])
+    by_country = defaultdict(list)
+    for h, v in ranks.items():
+        for c in countries.get(h, [None]):
+            by_country[c].append((-v, h))
+    got = rows(spark, folder, "host_rank_report")
+    for c, items in by_country.items():
+        want = [h for _, h in sorted(items)[:10]]
+        mine = [r[2] for r in sorted((r for r in got if r[0] == c), key=lambda r: r[1])]
+        assert mine == want
