@@ -78,14 +78,13 @@ def first_linking_response(records: DataFrame) -> DataFrame:
     """One-page-per-file ingestion: only the links of each file's first
     response that has any, ``path, record_index, url``.
 
-    The first linking page of each file is found with a min aggregate on the
-    page rows (not the link rows), then semi-joined back.
+    One aggregate per file keeps the smallest (record_index, links) pair among
+    its linking pages; partial aggregation keeps one pair per file and task
+    before the shuffle, and no page is joined back.
     """
     pages = page_link_arrays(records).where(F.size("links") > 0)
-    first = pages.groupBy("path").agg(F.min("record_index").alias("record_index"))
-    return pages.join(first, ["path", "record_index"], "left_semi").select(
-        "path", "record_index", F.explode("links").alias("url")
-    )
+    first = pages.groupBy("path").agg(F.min(F.struct("record_index", "links")).alias("f"))
+    return first.select("path", F.col("f.record_index").alias("record_index"), F.explode("f.links").alias("url"))
 
 
 def page_outlink_counts(records: DataFrame) -> DataFrame:
