@@ -156,38 +156,47 @@ def metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_countries(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k countries with the most gold domains, ranked, ties by country."""
     return metrics.top_countries(_gold(spark, tables_dir), k)
 
 
 def top_country_categories(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k largest per-country leading categories, ranked."""
     return metrics.top_country_categories(_gold(spark, tables_dir), k)
 
 
 def top_ad_countries(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k countries with the most ad domains and each one's share of those k."""
     return metrics.top_ad_countries(_gold(spark, tables_dir), k)
 
 
 def top_ad_percentage(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k countries with the highest share of ad domains among their domains."""
     return metrics.top_ad_percentage(_gold(spark, tables_dir), k)
 
 
 def top_hosts_per_country(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per country, the k gold hosts with the most incoming links."""
     return metrics.top_hosts_per_country(_gold(spark, tables_dir), k)
 
 
 def links_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country: hosts, links, ad links and categorised hosts, weighing countries by links."""
     return metrics.links_by_country(_gold(spark, tables_dir))
 
 
 def category_mix_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The full country by category table of domains, links and share within the country."""
     return metrics.category_mix_by_country(_gold(spark, tables_dir))
 
 
 def country_source_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How gold hosts got their country: TLD, geolocation, Unknown or none."""
     return metrics.country_source_breakdown(_gold(spark, tables_dir, keep_source=True))
 
 
 def ad_list_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold hosts on the ad list that carry a category, and so are not flagged as ads."""
     return metrics.ad_list_conflicts(_gold(spark, tables_dir), _ad_hosts(spark, tables_dir))
 
 
@@ -203,10 +212,12 @@ def scheme_share_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sampled_country_metrics(spark: SparkSession, tables_dir: str, fraction: float = 0.1) -> DataFrame:
+    """Domains and ad percentage per country estimated from a seeded sample of gold rows."""
     return metrics.sampled_country_metrics(_gold(spark, tables_dir), fraction)
 
 
 def listed_ad_hosts_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listed ad host that the link table points at: links, and whether it is categorised."""
     lk = _lookups(spark, tables_dir)
     return quality.listed_ad_hosts_seen(_ad_hosts(spark, tables_dir), tables.links(spark, tables_dir), lk.categories)
 
@@ -222,38 +233,47 @@ def link_table_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def links_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of load time: rows, distinct URLs and distinct hosts."""
     return link_ops.links_per_day(tables.links(spark, tables_dir))
 
 
 def late_link_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link rows loaded earlier than some row with a smaller id, and by how much."""
     return link_ops.late_link_rows(tables.links(spark, tables_dir))
 
 
 def repeated_link_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """URLs that reruns loaded more than once, with first and last id and load time."""
     return link_ops.repeated_link_loads(tables.links(spark, tables_dir))
 
 
 def homepage_share_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host: links, links to its homepage, and the homepage share."""
     return link_ops.homepage_share_by_host(tables.links(spark, tables_dir))
 
 
 def top_hosts_by_links(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The k hosts receiving the most links, with their share of all link rows."""
     return link_ops.top_hosts_by_links(tables.links(spark, tables_dir), k)
 
 
 def approx_distinct_urls_per_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host: exact link rows and a sketched count of distinct URLs."""
     return approx.approx_distinct_urls_per_host(tables.links(spark, tables_dir))
 
 
 def approx_distinct_urls_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: exact rows and sketched distinct URLs and hosts."""
     return approx.approx_distinct_urls_per_day(tables.links(spark, tables_dir))
 
 
 def approx_host_frequency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate percentiles (50, 90, 99, 99.9) of links per host."""
     return approx.host_frequency_quantiles(tables.links(spark, tables_dir))
 
 
 def approx_heavy_hitter_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hosts with at least 1% of all link rows, found with bounded-memory summaries."""
     return approx.heavy_hitter_hosts(tables.links(spark, tables_dir))
 
 
@@ -261,34 +281,42 @@ def approx_heavy_hitter_hosts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def anchor_hrefs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every anchor href of every crawled HTML page, in page order, before filtering."""
     return pages.anchor_rows(tables.warc_records(spark, tables_dir))
 
 
 def cross_host_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page links whose host differs from the page's own host."""
     return pages.cross_host_links(tables.warc_records(spark, tables_dir))
 
 
 def first_linking_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Only the links of each file's first response page that has any."""
     return pages.first_linking_response(tables.warc_records(spark, tables_dir))
 
 
 def page_outlink_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per response page: distinct absolute links and how many leave its host."""
     return pages.page_outlink_counts(tables.warc_records(spark, tables_dir))
 
 
 def archive_link_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per archive file: records, responses, linking pages, links and rejected links."""
     return pages.archive_link_counts(tables.warc_records(spark, tables_dir))
 
 
 def segment_link_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crawl segment: files, pages, links and distinct linked hosts."""
     return pages.segment_link_summary(tables.warc_records(spark, tables_dir))
 
 
 def response_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per segment, type, HTTP status and media type, with payload bytes."""
     return pages.response_status_summary(tables.warc_records(spark, tables_dir))
 
 
 def host_link_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The host-to-host graph of page links: links and pages per host pair."""
     return graph.host_link_graph(tables.warc_records(spark, tables_dir))
 
 
@@ -298,14 +326,17 @@ def _stored_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def host_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of every host in the crawled host graph."""
     return graph.pagerank(_stored_graph(spark, tables_dir))
 
 
 def host_link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected clusters of the host graph with links taken as undirected."""
     return graph.connected_components(_stored_graph(spark, tables_dir))
 
 
 def hosts_reachable_from(spark: SparkSession, tables_dir: str, seed: str = DEFAULT_SEED_HOST) -> DataFrame:
+    """Hosts reachable from a seed host along links, with the number of hops."""
     return graph.reachable_hosts(_stored_graph(spark, tables_dir), seed)
 
 
@@ -336,6 +367,7 @@ def countries_of_linked_domains(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def ledger_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger link counts against the links the archive files actually contain."""
     totals = pages.file_link_totals(tables.warc_records(spark, tables_dir))
     return quality.ledger_reconciliation(tables.ledger(spark, tables_dir), totals)
 
@@ -358,10 +390,12 @@ def ingest_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_fetch_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive files of a crawl listing to fetch: not yet processed, capped per segment."""
     return listing_ops.archive_fetch_selection(tables.crawl_listing(spark, tables_dir), tables.ledger(spark, tables_dir))
 
 
 def segment_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crawl segment: listed, processed and pending archive files, and ledger links."""
     return quality.segment_progress(tables.crawl_listing(spark, tables_dir), tables.ledger(spark, tables_dir))
 
 
@@ -397,22 +431,27 @@ def host_frequency_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def domains_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold domains per country, largest first."""
     return metrics.domains_by_country(_gold(spark, tables_dir))
 
 
 def domains_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold domains per category, largest first."""
     return metrics.domains_by_category(_gold(spark, tables_dir))
 
 
 def ad_domains_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ad domains per country, largest first; countries without ads are absent."""
     return metrics.ad_domains_by_country(_gold(spark, tables_dir))
 
 
 def ad_percentage_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country: domains, ad domains and ad percentage."""
     return metrics.ad_percentage_by_country(_gold(spark, tables_dir))
 
 
 def top_category_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's category with the most domains."""
     return metrics.top_category_by_country(_gold(spark, tables_dir))
 
 
