@@ -67,6 +67,9 @@ def settings_for_input(input_bytes: int, cores: int, target_partition_bytes: int
     Shuffle partitions are sized so each holds about ``target_partition_bytes``
     (at least two per core); scan splits are 256 MiB; adaptive execution
     coalesces small partitions and splits skewed join partitions at runtime.
+    Streaming state (running counts, first appearances) grows with distinct
+    hosts and URLs, so it is kept in RocksDB on local disk rather than on the
+    JVM heap.
     Pass the result to ``SparkSession.builder.config(map=...)`` when building
     the session; the library itself never changes session settings.
     """
@@ -79,4 +82,6 @@ def settings_for_input(input_bytes: int, cores: int, target_partition_bytes: int
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
         "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
