@@ -7,6 +7,9 @@ is looked up once per job rather than once per row.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -129,3 +132,37 @@ def resolve_hosts(hosts: DataFrame, dns: DataFrame, ranges: DataFrame, names: Da
         .otherwise(F.lit("host not found"))
         .alias("error"),
     )
+
+
+RESOLVED_SCHEMA = "host string, ip string, country_code string, country string, error string"
+
+
+def _resolve_batches(resolver, workers: int, timeout_s: float):
+    def run(frames):
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            for frame in frames:
+                hosts = list(frame["host"])
+                futures = [pool.submit(resolver, h) for h in hosts]
+                rows = []
+                for h, fut in zip(hosts, futures):
+                    try:
+                        ip, code, name = fut.result(timeout=timeout_s)
+                        rows.append((h, ip, code, name, None))
+                    except Exception as e:  # one failing lookup becomes an error row, not a failed task
+                        rows.append((h, None, None, None, f"{type(e).__name__}: {e}"))
+                yield pd.DataFrame(rows, columns=["host", "ip", "country_code", "country", "error"])
+
+    return run
+
+
+def resolve_hosts_with(hosts: DataFrame, resolver, workers: int = 16, timeout_s: float = 10.0) -> DataFrame:
+    """Answer each distinct host with a caller-supplied resolver, for live lookups.
+
+    ``resolver(host) -> (ip, country_code, country)`` runs inside the tasks,
+    at most ``workers`` calls at a time per task and ``timeout_s`` seconds per
+    call; a raised error or timeout is recorded in ``error``. Hosts are
+    de-duplicated first, so each is looked up once per run. Output:
+    ``host, ip, country_code, country, error``.
+    """
+    distinct = hosts.select("host").where(F.col("host").isNotNull()).distinct()
+    return distinct.mapInPandas(_resolve_batches(resolver, workers, timeout_s), RESOLVED_SCHEMA)

@@ -52,3 +52,18 @@ def test_category_model_scores_held_out_hosts(spark, data_dir):
     assert all(0.0 < p["probability"] <= 1.0 for p in preds)
     labelled = {r[0] for r in queries.category_per_host(spark, folder).where(F.col("category").isNotNull()).collect()}
     assert not labelled & {p["primary_link"] for p in preds}
+
+
+def test_live_resolver_runs_once_per_host_and_records_errors(spark):
+    from linkloom.operators.geo import resolve_hosts_with
+
+    def fake_resolver(host):  # made up for the test: no network lookups
+        if host.endswith(".bad"):
+            raise OSError("no answer")
+        return "10.0.0.1", "XA", "Atlantis"
+
+    hosts = spark.createDataFrame([("a.example",), ("a.example",), ("b.bad",), (None,)], "host string")
+    got = {r["host"]: r for r in resolve_hosts_with(hosts, fake_resolver, workers=2).collect()}
+    assert set(got) == {"a.example", "b.bad"}
+    assert (got["a.example"]["ip"], got["a.example"]["country"], got["a.example"]["error"]) == ("10.0.0.1", "Atlantis", None)
+    assert got["b.bad"]["ip"] is None and "no answer" in got["b.bad"]["error"]
