@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.urls import normalize_host, url_host
 from linkloom.config import checkpointed
-from linkloom.operators.geo import country_by_tld, geo_country, tld_mapping
+from linkloom.operators.geo import country_by_tld, geo_country, prepared_lookup_sides
 from linkloom.operators.lookups import ad_host_list, category_per_host
 from linkloom.schemas import GOLD_COLUMNS
 
@@ -47,12 +47,12 @@ class HostLabeler:
                  materialize: bool = False):
         self.cats = category_per_host(categories, host_fn).select(F.col("primary_link").alias("_cat_host"), "category")
         self.ads = ad_host_list(ad_lines, host_fn).select(F.col("host").alias("_ad_host"))
-        self.geo = geo_country(dns, ip_ranges, country_names, host_fn).select(
+        self.tld_map, buckets, name_map = prepared_lookup_sides(tlds, ip_ranges, country_names)
+        self.geo = geo_country(dns, ip_ranges, country_names, host_fn, buckets, name_map).select(
             F.col("host").alias("_geo_host"), "geo_country"
         )
         if materialize:
             self.cats, self.ads, self.geo = (checkpointed(d) for d in (self.cats, self.ads, self.geo))
-        self.tld_map = tld_mapping(tlds)
 
     def label(self, host_counts: DataFrame, keep_source: bool = False) -> DataFrame:
         """``primary_link, country, frequency, category, is_ad`` (and

@@ -17,6 +17,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def bounded_broadcast_all(frames: list[DataFrame], max_rows: int) -> list[DataFrame]:
+    """``bounded_broadcast`` for several small tables with one counting job."""
+    tagged = [df.limit(max_rows + 1).select(F.lit(i).alias("_i")) for i, df in enumerate(frames)]
+    union = tagged[0]
+    for t in tagged[1:]:
+        union = union.unionByName(t)
+    counts = {r["_i"]: r["n"] for r in union.groupBy("_i").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [F.broadcast(df) if counts.get(i, 0) <= max_rows else df for i, df in enumerate(frames)]
+
+
 def spread_for_python(df: DataFrame) -> DataFrame:
     """Spread rows over all cores before a Python stage when the input has
     fewer partitions than the cluster has task slots (a file stored as one
