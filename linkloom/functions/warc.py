@@ -20,6 +20,11 @@ from typing import BinaryIO, Iterator
 
 from linkloom.config import local_path
 
+try:
+    import zstandard
+except ImportError:  # optional: zstd-encoded bodies are then left as stored
+    zstandard = None
+
 
 class ArchiveError(Exception):
     """A file that cannot be read to its end."""
@@ -112,10 +117,20 @@ def http_body(block: bytes) -> tuple[dict, bytes, int | None]:
     if encoding in ("gzip", "x-gzip"):
         body = gzip.decompress(body)
     elif encoding == "deflate":
-        body = zlib.decompress(body)
+        body = _inflate(body)
+    elif encoding == "zstd" and zstandard is not None:
+        body = zstandard.ZstdDecompressor().decompressobj().decompress(body)
     return headers, body, status
 
 
+def _inflate(body: bytes) -> bytes:
+    """HTTP 'deflate' is zlib-wrapped by the standard, raw deflate in practice."""
+    try:
+        return zlib.decompress(body)
+    except zlib.error:
+        return zlib.decompress(body, -zlib.MAX_WBITS)
+
+
 def parse_warc_date(text: str | None) -> datetime | None:
     if not text:
         return None

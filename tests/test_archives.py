@@ -139,3 +139,26 @@ def test_ingest_archive_files_keeps_failed_files_out(spark, scratch):
     assert ledger == ["warc/segment=7/good.warc.gz"]
     failed = [r["path"] for r in spark.read.parquet(f"{scratch}/out/failed_files").collect()]
     assert failed == ["warc/segment=7/bad.warc.gz"]
+
+
+def test_http_content_encodings():
+    import zlib
+
+    import zstandard
+
+    from linkloom.functions.warc import http_body
+
+    body = b"<a href='https://x.example/'>made-up page</a>"
+    raw_deflate = zlib.compressobj(wbits=-zlib.MAX_WBITS)
+    cases = {
+        "gzip": gzip.compress(body),
+        "deflate": zlib.compress(body),
+        "zstd": zstandard.ZstdCompressor().compress(body),
+    }
+    for name, data in cases.items():
+        block = f"HTTP/1.1 200 OK\r\nContent-Encoding: {name}\r\n\r\n".encode() + data
+        assert http_body(block)[1] == body, name
+    raw = raw_deflate.compress(body) + raw_deflate.flush()
+    assert http_body(b"HTTP/1.1 200 OK\r\nContent-Encoding: deflate\r\n\r\n" + raw)[1] == body
+    _, plain, status = http_body(b"HTTP/1.1 404 Not Found\r\n\r\n" + body)
+    assert plain == body and status == 404
