@@ -46,7 +46,15 @@ def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("host")).union(edges.select(F.col("dst").alias("host"))).distinct()
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
+ROWS_PER_PARTITION = 1_000_000
+
+
+def _checkpoint(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """Store ``df``; with a known row count, first narrow it to about
+    ``ROWS_PER_PARTITION`` rows per partition (stored rounds otherwise keep
+    every shuffle partition, mostly empty for small graphs)."""
+    if rows is not None:
+        df = df.coalesce(max(1, -(-rows // ROWS_PER_PARTITION)))
     return checkpointed(df)
 
 
@@ -87,10 +95,12 @@ def pagerank(
     weighted = _checkpoint(
         edges.join(out, "src").select("src", "dst", (F.col("links") / F.col("_out")).alias("w"))
     )
+    weighted = _checkpoint(weighted, weighted.count())
+    nodes = _checkpoint(nodes, n)
     zeros = nodes.select(F.col("host").alias("dst"), F.lit(0.0).alias("c"), "has_out")
     base = (1.0 - damping) / n
     small = n <= MAX_BROADCAST_NODES
-    ranks = _checkpoint(nodes.select("host", "has_out", F.lit(1.0 / n).alias("rank")))
+    ranks = _checkpoint(nodes.select("host", "has_out", F.lit(1.0 / n).alias("rank")), n)
 
     def step(r: DataFrame) -> DataFrame:
         dangling = r.where(~F.col("has_out")).select(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
@@ -107,9 +117,9 @@ def pagerank(
     done = 0
     while done < max_iter:
         for _ in range(check_every - 1):
-            ranks = _checkpoint(step(ranks))
+            ranks = _checkpoint(step(ranks), n)
         previous = ranks
-        ranks = _checkpoint(step(previous))
+        ranks = _checkpoint(step(previous), n)
         done += check_every
         delta = (
             ranks.join(previous.select("host", F.col("rank").alias("prev")), "host")
@@ -143,7 +153,10 @@ def connected_components(graph: DataFrame) -> DataFrame:
             F.col("a").alias("host"), "label"
         )
     )
-    small = labels.count() <= MAX_BROADCAST_NODES
+    n = labels.count()
+    small = n <= MAX_BROADCAST_NODES
+    both = _checkpoint(both, both.count())
+    labels = _checkpoint(labels, n)
 
     def maybe_broadcast(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if small else df
@@ -161,7 +174,8 @@ def connected_components(graph: DataFrame) -> DataFrame:
         jumped = _checkpoint(
             spread.join(hop, spread["label"] == hop["_h"], "left").select(
                 "host", F.least(F.col("label"), F.col("_l")).alias("label"), "old"
-            )
+            ),
+            n,
         )
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped.select("host", "label")
@@ -177,7 +191,9 @@ def reachable_hosts(graph: DataFrame, seed: str, max_hops: int | None = None) ->
     one join per hop (adaptive execution broadcasts a small frontier at run
     time); unreachable hosts and an unknown seed give no rows."""
     spark = graph.sparkSession
-    edges = _checkpoint(_edges(graph).select("src", "dst").distinct().repartition("src"))
+    edges = _checkpoint(_edges(graph).select("src", "dst").distinct())
+    m = edges.count()
+    edges = _checkpoint(edges, m)
     present = edges.where((F.col("src") == seed) | (F.col("dst") == seed)).limit(1).count()
     start = spark.createDataFrame([(seed, 0)], "host string, hops bigint")
     if present == 0:
@@ -200,7 +216,7 @@ def reachable_hosts(graph: DataFrame, seed: str, max_hops: int | None = None) ->
             .join(visited.select("host"), "host", "left_anti")
             .select("host", F.lit(hops).cast("bigint").alias("hops"))
         )
-        nxt = _checkpoint(nxt)
+        nxt = _checkpoint(nxt, m)
         if nxt.limit(1).count() == 0:
             break
         levels.append(nxt)
