@@ -46,17 +46,24 @@ def local_path(path: str) -> str:
     return path
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
+ROWS_PER_PARTITION = 1_000_000
+
+
+def checkpointed(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
 
-    The rows are cached while the checkpoint is written: an eager checkpoint
-    first counts the rows and then writes them, and without the cache both
-    passes would recompute the whole plan.
+    The rows are cached and counted first, so the plan runs once however many
+    passes follow. The stored result is narrowed to about
+    ``rows_per_partition`` rows per partition: a result read from a shuffle
+    would otherwise keep every shuffle partition, mostly empty when the
+    result is small, and every later stage would pay one task for each.
     """
     shared_root(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return cached.checkpoint(eager=True)
+        rows = cached.count()
+        parts = max(1, -(-rows // rows_per_partition))
+        return cached.coalesce(parts).checkpoint(eager=True)
     finally:
         cached.unpersist()
 
