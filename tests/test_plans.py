@@ -55,3 +55,13 @@ def test_late_rows_window_is_partitioned(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     text = plan(link_ops.late_link_rows(tables.links(spark, folder)))
     assert "hashpartitioning(_block" in text
+
+
+def test_stored_results_are_sized_by_rows(spark):
+    from linkloom.config import checkpointed
+
+    small = spark.range(1000).repartition(40)
+    assert checkpointed(small).rdd.getNumPartitions() == 1
+    wide = spark.range(2500).repartition(40)
+    assert checkpointed(wide, rows_per_partition=1000).rdd.getNumPartitions() == 3
+    assert checkpointed(wide, rows_per_partition=1000).count() == 2500
