@@ -68,6 +68,18 @@ def checkpointed(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) ->
         cached.unpersist()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once into the shared folder and return it as read back.
+
+    The plan runs once however often the result is used, a lost executor costs
+    a re-read instead of a recomputation, and joins see the real size of the
+    files when Spark picks between broadcasting and shuffling.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def settings_for_input(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Session settings sized for a run over ``input_bytes`` of link or archive data.
 
