@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from linkloom.llm.pretokens import PairTable, PieceCodes, every_second, text_batches
 
 #: Distinct pieces that a task remembers between batches of texts.
-CACHE_SIZE = 1_000_000
+CACHE_SIZE = 500_000
 #: Characters of text that are encoded together.
-BATCH_CHARS = 32_000_000
+BATCH_CHARS = 4_000_000
+#: Symbols that are queued together at the start.
+SYMBOL_BLOCK = 500_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -80,7 +82,7 @@ class Encoder:
         ]
         left, right, made = np.array(splits, dtype=np.int64).reshape(-1, 3).T
         self.pair_rank = PairTable(left, right, made, max(ranks.values()) + 1, -1)
-        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
 
     def encode(self, pieces: list[bytes]) -> list[bytes]:
         """Ids of each piece, packed as little-endian unsigned 32-bit integers."""
@@ -96,13 +98,13 @@ class Encoder:
             return []
         symbol = self.bytes[np.frombuffer(b"".join(pieces), dtype=np.uint8)]
         n = len(symbol)
-        owner = np.repeat(np.arange(len(pieces)), np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces)))
-        owner = np.r_[owner, -1, -1]  # so that the ends of the list belong to no piece
-        after, before = np.arange(1, n + 2), np.arange(-1, n)
-        symbol = np.r_[symbol, 0]
+        owner = np.repeat(np.arange(len(pieces), dtype=np.int32), np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces)))
+        owner = np.append(owner, np.int32([-1, -1]))  # so that the ends of the list belong to no piece
+        after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
+        symbol = np.append(symbol, np.int32(0))
         alive = np.ones(n, dtype=bool)
         # The rank at which the pair starting at a position now waits; an entry with another rank is stale.
-        due = np.full(n + 1, -1)
+        due = np.full(n + 1, -1, dtype=np.int32)
         queue = RankQueue()
 
         def wait(at: np.ndarray) -> None:
@@ -111,7 +113,8 @@ class Encoder:
             due[at] = ranks
             queue.push(ranks[ranks >= 0], at[ranks >= 0])
 
-        wait(np.arange(n))
+        for start in range(0, n, SYMBOL_BLOCK):
+            wait(np.arange(start, min(n, start + SYMBOL_BLOCK), dtype=np.int32))
         while queue.top:
             rank, at = queue.pop()
             at = np.sort(at[due[at] == rank])
@@ -178,23 +181,38 @@ def decoder(ranks: dict[bytes, int]) -> Callable[[list[bytes]], Iterator[bytes]]
     return lambda packed: (b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist())) for ids in packed)
 
 
-def _by_batch(make: Callable, values: Column) -> Column:
-    """Apply the function that ``make()`` returns to batches of values; each task makes it once."""
+def encode(text: Column, ranks: dict[bytes, int]) -> Column:
+    """Token ids of each text, packed as little-endian unsigned 32-bit integers; null texts count as empty."""
 
     @F.pandas_udf("binary")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        convert = make()
-        for batch in batches:
-            yield pd.Series(list(convert(batch)), dtype=object)
+        encode_texts = encoder(ranks)
+        for texts in batches:
+            yield pd.Series(list(encode_texts(texts)), dtype=object)
 
-    return run(values)
-
-
-def encode(text: Column, ranks: dict[bytes, int]) -> Column:
-    """Token ids of each text, packed as little-endian unsigned 32-bit integers; null texts count as empty."""
-    return _by_batch(lambda: encoder(ranks), F.coalesce(text, F.lit("")))
+    return run(F.coalesce(text, F.lit("")))
 
 
 def decode(packed: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that packed token ids stand for; null ids count as none."""
-    return _by_batch(lambda: decoder(ranks), F.coalesce(packed, F.lit(b"")))
+
+    @F.pandas_udf("binary")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        decode_ids = decoder(ranks)
+        for ids in batches:
+            yield pd.Series(list(decode_ids(ids)), dtype=object)
+
+    return run(F.coalesce(packed, F.lit(b"")))
+
+
+def round_trip(text: Column, ranks: dict[bytes, int]) -> Column:
+    """``ids`` and the ``bytes`` decoded from them, as ``encode`` and ``decode`` give them, with one Python process per task."""
+
+    @F.pandas_udf("ids binary, bytes binary")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encode_texts, decode_ids = encoder(ranks), decoder(ranks)
+        for texts in batches:
+            ids = list(encode_texts(texts))
+            yield pd.DataFrame({"ids": ids, "bytes": list(decode_ids(ids))}, dtype=object)
+
+    return run(F.coalesce(text, F.lit("")))

@@ -87,7 +87,7 @@ class PairTable:
         # One pair per slot; those that find theirs taken are kept sorted beside the table.
         _, first = np.unique(slots, return_index=True)
         self.keys = np.full(1 << (64 - int(self.shift)), -1, dtype=np.int64)
-        self.values = np.full(len(self.keys), missing, dtype=np.int64)
+        self.values = np.full(len(self.keys), missing, dtype=np.int32)
         self.keys[slots[first]], self.values[slots[first]] = keys[first], values[first]
         rest = np.setdiff1d(np.arange(len(keys)), first)
         rest = rest[np.argsort(keys[rest])]

@@ -49,19 +49,13 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.select("page_id", "url", main_text.main_text_column(F.col("html")).alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def _encoded(spark: SparkSession, text: Column) -> tuple[Column, dict[bytes, int]]:
-    ranks = bpe.read_ranks(spark, _tokenizer_file("byte_bpe_50k.tiktoken"))
-    return bpe.encode(text, ranks), ranks
-
-
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes decoded from them."""
-    ids, ranks = _encoded(spark, F.col("text"))
-    coded = _table(spark, tables_dir, "documents").select("doc_id", ids.alias("ids"))
-    decoded = coded.select("doc_id", "ids", bpe.decode(F.col("ids"), ranks).alias("bytes"))
-    return decoded.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"),
+    ranks = bpe.read_ranks(spark, _tokenizer_file("byte_bpe_50k.tiktoken"))
+    coded = _table(spark, tables_dir, "documents").select("doc_id", bpe.round_trip(F.col("text"), ranks).alias("coded"))
+    return coded.select(
+        "doc_id", (F.octet_length("coded.ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"), F.sha2("coded.bytes", 256).alias("decoded_sha256"),
     )
 
 
@@ -125,5 +119,5 @@ def keep_clean_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def encode_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with their token ids, packed as little-endian unsigned 32-bit integers, and how many there are."""
-    ids, _ = _encoded(spark, F.col("text"))
-    return docs.withColumn("ids", ids).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("bigint"))
+    ranks = bpe.read_ranks(spark, _tokenizer_file("byte_bpe_50k.tiktoken"))
+    return docs.withColumn("ids", bpe.encode(F.col("text"), ranks)).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("bigint"))

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from linkloom.llm.pretokens import PairTable, PieceCodes, every_second, text_batches
 
 #: Characters of text that are counted together.
-BATCH_CHARS = 32_000_000
+BATCH_CHARS = 8_000_000
 #: Distinct pieces that a task remembers between batches of texts.
-CACHE_SIZE = 1_000_000
+CACHE_SIZE = 500_000
 
 
 def byte_symbols() -> list[str]:
@@ -45,7 +45,7 @@ class MergeRules:
         left, right, self.made = (np.array([vocabulary[x] for x in own], dtype=np.int64) for own in (*zip(*pairs), map("".join, pairs)))
         self.never = len(pairs)
         self.ranks = PairTable(left, right, np.arange(len(pairs)), max(vocabulary.values()) + 1, self.never)
-        self.bytes = np.array([vocabulary[c] for c in byte_symbols()], dtype=np.int64)
+        self.bytes = np.array([vocabulary[c] for c in byte_symbols()], dtype=np.int32)
 
 
 def count_symbols(pieces: list[bytes], rules: MergeRules) -> np.ndarray:
@@ -55,9 +55,9 @@ def count_symbols(pieces: list[bytes], rules: MergeRules) -> np.ndarray:
         return counts
     lengths = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces))
     symbols = rules.bytes[np.frombuffer(b"".join(pieces), dtype=np.uint8)]
-    owner = np.repeat(np.arange(len(pieces)), lengths)
+    owner = np.repeat(np.arange(len(pieces), dtype=np.int32), lengths)
     # The rank of the pair that starts at each symbol; a piece's last symbol starts none.
-    rank = np.full(len(symbols), rules.never)
+    rank = np.full(len(symbols), rules.never, dtype=np.int32)
     inner = np.flatnonzero(owner[:-1] == owner[1:])
     rank[inner] = rules.ranks(symbols[inner], symbols[inner + 1])
     while len(symbols):

@@ -40,10 +40,12 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, ranks):
     library = tiktoken.Encoding("own", pat_str=pretokens.PATTERN, mergeable_ranks=ranks, special_tokens={})
     docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, None])], "doc_id int, text string")
     coded = docs.select("doc_id", bpe.encode(F.col("text"), ranks).alias("ids"))
+    both = docs.select(bpe.round_trip(F.col("text"), ranks).alias("r")).select("r.ids", "r.bytes")
     rows = coded.select("doc_id", "ids", bpe.decode(F.col("ids"), ranks).alias("bytes")).orderBy("doc_id").collect()
     for row, text in zip(rows, [*texts, ""], strict=True):
         assert np.frombuffer(row["ids"], "<u4").tolist() == library.encode_ordinary(text)
         assert bytes(row["bytes"]) == text.encode()
+    assert sorted(map(tuple, both.collect())) == sorted((r["ids"], r["bytes"]) for r in rows)
 
 
 def test_a_merge_that_lets_a_lower_rank_in_goes_before_the_next_equal_pair():
