@@ -9,7 +9,6 @@ last one wins. ``<link>`` and ``<area>`` are not anchors.
 
 from __future__ import annotations
 
-import codecs
 import re
 from html.parser import HTMLParser
 
@@ -43,16 +42,18 @@ class _AnchorCollector(HTMLParser):
 
 
 def decode_body(payload: bytes, content_type: str | None) -> str:
-    """Decode by the charset the content type declares, else UTF-8; bad bytes are replaced."""
-    encoding = "utf-8"
-    if content_type:
-        m = _CHARSET.search(content_type)
-        if m:
-            try:
-                encoding = codecs.lookup(m.group(1)).name
-            except LookupError:
-                encoding = "utf-8"
-    return payload.decode(encoding, errors="replace")
+    """Decode by the charset the content type declares, else UTF-8; bad bytes are replaced.
+
+    Names that are no text encoding (``hex``), or one that cannot decode pages
+    (``undefined``, ``idna``), count as undeclared.
+    """
+    declared = _CHARSET.search(content_type or "")
+    if declared:
+        try:
+            return payload.decode(declared.group(1), errors="replace")
+        except (LookupError, ValueError):
+            pass
+    return payload.decode("utf-8", errors="replace")
 
 
 def anchor_hrefs_of(payload: bytes | None, content_type: str | None) -> list[str] | None:

@@ -6,7 +6,7 @@ gzipped one record per gzip member; Python's gzip reader walks the members
 as one stream, so the whole file is never held in memory. For records whose
 block is an HTTP message (``application/http``) the payload is the body
 after the HTTP headers, with chunked transfer and gzip/deflate content
-encoding undone. A record marked ``WARC-Truncated`` with no body bytes has a
+encoding undone; a body that is wrongly marked as encoded stays as sent. A record marked ``WARC-Truncated`` with no body bytes has a
 NULL payload.
 """
 
@@ -26,6 +26,10 @@ except ImportError:  # optional: zstd-encoded bodies are then left as stored
     zstandard = None
 
 
+#: What decompressing a body that is not compressed, or cut off, can raise.
+_BAD_BODY = (OSError, EOFError, zlib.error) + ((zstandard.ZstdError,) if zstandard else ())
+
+
 class ArchiveError(Exception):
     """A file that cannot be read to its end."""
 
@@ -83,17 +87,43 @@ def iter_records(stream: BinaryIO) -> Iterator[tuple[dict, bytes]]:
 
 
 def _dechunk(body: bytes) -> bytes:
+    """Join the chunks of a body; ValueError if it is not chunked. A body cut off in a chunk keeps its rest."""
     out = bytearray()
     pos = 0
-    while True:
+    while pos < len(body):
         end = body.find(b"\r\n", pos)
-        if end < 0:
-            return bytes(out)
-        size = int(body[pos:end].split(b";")[0].strip() or b"0", 16)
+        digits = body[pos:end].split(b";")[0].strip() if end >= 0 else b""
+        if not digits or digits.strip(b"0123456789abcdefABCDEF"):
+            raise ValueError("no chunk size")
+        size = int(digits, 16)
         if size == 0:
-            return bytes(out)
+            break
         out += body[end + 2 : end + 2 + size]
         pos = end + 2 + size + 2
+    return bytes(out)
+
+
+def _decompress(body: bytes, encoding: str) -> bytes:
+    if encoding in ("gzip", "x-gzip"):
+        return gzip.decompress(body)
+    if encoding == "deflate":
+        return _inflate(body)
+    if encoding == "zstd" and zstandard is not None:
+        return zstandard.ZstdDecompressor().decompressobj().decompress(body)
+    return body
+
+
+def decoded_body(body: bytes, headers: dict) -> bytes:
+    """Undo the transfer and content encoding the headers name; a body not encoded that way stays as sent."""
+    if "chunked" in headers.get("transfer-encoding", "").lower():
+        try:
+            body = _dechunk(body)
+        except ValueError:
+            pass
+    try:
+        return _decompress(body, headers.get("content-encoding", "").lower())
+    except _BAD_BODY:
+        return body
 
 
 def http_body(block: bytes) -> tuple[dict, bytes, int | None]:
@@ -111,16 +141,7 @@ def http_body(block: bytes) -> tuple[dict, bytes, int | None]:
     for h in lines[1:]:
         name, _, value = h.partition(":")
         headers[name.strip().lower()] = value.strip()
-    if "chunked" in headers.get("transfer-encoding", "").lower():
-        body = _dechunk(body)
-    encoding = headers.get("content-encoding", "").lower()
-    if encoding in ("gzip", "x-gzip"):
-        body = gzip.decompress(body)
-    elif encoding == "deflate":
-        body = _inflate(body)
-    elif encoding == "zstd" and zstandard is not None:
-        body = zstandard.ZstdDecompressor().decompressobj().decompress(body)
-    return headers, body, status
+    return headers, decoded_body(body, headers), status
 
 
 def _inflate(body: bytes) -> bytes:
@@ -132,10 +153,13 @@ def _inflate(body: bytes) -> bytes:
 
 
 def parse_warc_date(text: str | None) -> datetime | None:
+    """The date in UTC; None when it is missing or malformed."""
     if not text:
         return None
-    t = text.strip().replace("Z", "+00:00")
-    return datetime.fromisoformat(t).astimezone(timezone.utc)
+    try:
+        return datetime.fromisoformat(text.strip().replace("Z", "+00:00")).astimezone(timezone.utc)
+    except (ValueError, OverflowError):
+        return None
 
 
 def record_row(headers: dict, block: bytes) -> dict:

@@ -119,14 +119,15 @@ def archive_link_counts(records: DataFrame, max_length: int = MAX_URL_LENGTH) ->
     per_record = slim.select(
         "path",
         "record_type",
-        F.array_distinct(F.filter(hrefs, is_absolute_link)).alias("links"),
+        # The size of a NULL array depends on session settings, that of an empty one does not.
+        F.coalesce(F.array_distinct(F.filter(hrefs, is_absolute_link)), F.array().cast("array<string>")).alias("links"),
     )
-    n_links = F.coalesce(F.size(F.filter("links", lambda u: F.length(u) <= max_length)), F.lit(0))
-    n_rejected = F.coalesce(F.size(F.filter("links", lambda u: F.length(u) > max_length)), F.lit(0))
+    n_links = F.size(F.filter("links", lambda u: F.length(u) <= max_length))
+    n_rejected = F.size(F.filter("links", lambda u: F.length(u) > max_length))
     return per_record.groupBy("path").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("record_type") == "response").alias("responses"),
-        F.count_if(F.coalesce(F.size("links"), F.lit(0)) > 0).alias("linking_pages"),
+        F.count_if(F.size("links") > 0).alias("linking_pages"),
         F.sum(n_links).cast("bigint").alias("links"),
         F.sum(n_rejected).cast("bigint").alias("rejected"),
     )

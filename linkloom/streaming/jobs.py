@@ -27,9 +27,6 @@ from linkloom.sources import archives
 
 log = logging.getLogger(__name__)
 
-DEFAULT_LATENESS = "3 days"
-
-
 # --- sources ---------------------------------------------------------------
 
 
@@ -109,33 +106,33 @@ def read_host_frequency(spark: SparkSession, table: str) -> DataFrame:
 # --- hourly windows ----------------------------------------------------------
 
 
-def hourly_link_stream(links: DataFrame, table: str, checkpoint: str, lateness: str = DEFAULT_LATENESS) -> None:
+def hourly_link_stream(links: DataFrame, table: str, checkpoint: str) -> None:
     """Per UTC hour of load time and host: rows and https rows.
 
-    The watermark keeps an hour's state open for ``lateness`` behind the
-    latest load time seen, so rows arriving that late still count; older
-    state is dropped. Updated (hour, host) rows are appended to ``table``.
+    Each batch writes the counts of its own rows as one partition, which a
+    replayed batch overwrites. Counts are added up on reading, so a row counts
+    however late it arrives and no state is kept between batches.
     """
-    rows = links.where(F.col("crawled_at").isNotNull()).withWatermark("crawled_at", lateness)
-    agg = rows.groupBy(
-        F.window("crawled_at", "1 hour").alias("w"), url_host(F.col("url")).alias("host")
-    ).agg(
-        F.count(F.lit(1)).alias("links"),
-        F.count_if(F.col("url").startswith("https://")).alias("https_links"),
-    )
-    out = agg.select(F.col("w.start").alias("window_start"), "host", "links", "https_links")
-    run_until_caught_up(out, lambda df, n: _write_partition(df, table, n), checkpoint, output_mode="update")
+
+    def write_counts(df: DataFrame, batch_id: int) -> None:
+        counts = df.where(F.col("crawled_at").isNotNull()).groupBy(
+            F.window("crawled_at", "1 hour")["start"].alias("window_start"), url_host(F.col("url")).alias("host")
+        ).agg(
+            F.count(F.lit(1)).alias("links"),
+            F.count_if(F.col("url").startswith("https://")).alias("https_links"),
+        )
+        _write_partition(counts, table, batch_id)
+
+    run_until_caught_up(links, write_counts, checkpoint)
 
 
 def read_hourly_link_counts(spark: SparkSession, table: str) -> DataFrame:
-    """``window_start, links, https_links, hosts`` from the latest value of each (hour, host)."""
-    log_rows = spark.read.schema(
+    """``window_start, links, https_links, hosts`` over the counts of all batches."""
+    counts = spark.read.schema(
         "window_start timestamp, host string, links bigint, https_links bigint, batch_id bigint"
     ).parquet(table)
-    latest = log_rows.groupBy("window_start", "host").agg(
-        F.max("links").alias("links"), F.max("https_links").alias("https_links")
-    )
-    return latest.groupBy("window_start").agg(
+    by_host = counts.groupBy("window_start", "host").agg(F.sum("links").alias("links"), F.sum("https_links").alias("https_links"))
+    return by_host.groupBy("window_start").agg(
         F.sum("links").cast("bigint").alias("links"),
         F.sum("https_links").cast("bigint").alias("https_links"),
         F.count("host").alias("hosts"),

@@ -3,8 +3,9 @@
 import gzip
 import os
 
-
+from linkloom.functions import warc
 from linkloom.functions.html import anchor_hrefs_of
+from linkloom.operators.pages import archive_link_counts
 from linkloom.plans import jobs
 from linkloom.sources import archives, listing, tables
 
@@ -162,3 +163,44 @@ def test_http_content_encodings():
     assert http_body(b"HTTP/1.1 200 OK\r\nContent-Encoding: deflate\r\n\r\n" + raw)[1] == body
     _, plain, status = http_body(b"HTTP/1.1 404 Not Found\r\n\r\n" + body)
     assert plain == body and status == 404
+
+
+def test_bodies_wrongly_marked_as_encoded_stay_as_sent():
+    page = b'<a href="http://a.example/">x</a>'
+
+    def body(headers, sent):
+        return warc.http_body(b"HTTP/1.1 200 OK\r\n" + headers + b"\r\n\r\n" + sent)[1]
+
+    chunked, gzipped = b"Transfer-Encoding: chunked", b"Content-Encoding: gzip"
+    assert body(gzipped, page) == page
+    assert body(chunked, page) == page
+    assert body(chunked + b"\r\n" + gzipped, page) == page
+    assert body(gzipped, gzip.compress(page)[:-9]) == gzip.compress(page)[:-9]
+    packed = gzip.compress(page)
+    assert body(chunked + b"\r\n" + gzipped, b"%x\r\n%s\r\n0\r\n\r\n" % (len(packed), packed)) == page
+    assert body(chunked, b"4\r\nwell\r\n5\r\ncut") == b"wellcut"
+    assert body(chunked, b"0\r\n\r\n") == b""
+
+
+def test_malformed_dates_are_null():
+    assert warc.parse_warc_date("2026-13-45T99:00:00Z") is None
+    assert warc.parse_warc_date("yesterday") is None
+    assert warc.parse_warc_date("2026-09-01T00:00:00Z").year == 2026
+
+
+def test_manifest_keeps_spaces_of_paths(spark, scratch):
+    paths = [" a.warc", "b.warc ", "c d.warc", 'e"f.warc']
+    listing.write_manifest(spark.createDataFrame([(p,) for p in paths], "path string"), f"{scratch}/spaces")
+    assert sorted(r["path"] for r in listing.read_manifest(spark, f"{scratch}/spaces").collect()) == sorted(paths)
+
+
+def test_link_counts_do_not_depend_on_ansi_mode(spark, data_dir):
+    counts = []
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            counts.append(sorted(map(tuple, archive_link_counts(tables.warc_records(spark, f"{data_dir}/sf0.001")).collect())))
+        finally:
+            spark.conf.set("spark.sql.ansi.enabled", before)
+    assert counts[0] == counts[1]

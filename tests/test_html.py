@@ -41,3 +41,9 @@ def test_declared_charset_is_used():
     assert anchor_hrefs_of(body, "text/html; charset=iso-8859-1") == ["http://café.example/"]
     assert decode_body(b"\xff<a>", "text/html; charset=UTF-8") == "�<a>"
     assert decode_body(b"abc", "text/html; charset=no-such-charset") == "abc"
+
+
+def test_unusable_charset_names_fall_back_to_utf8():
+    body = '<a href="/é">x</a>'.encode()
+    for name in ("undefined", "hex", "idna", "base64", "no-such-charset", "unicode\x00"):
+        assert anchor_hrefs_of(body, f"text/html; charset={name}") == ["/é"], name

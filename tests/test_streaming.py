@@ -13,7 +13,7 @@ from linkloom.streaming import jobs as S
 T0 = datetime(2026, 9, 1)
 ROWS = [
     (i, None if i % 17 == 0 else f"{'https' if i % 3 else 'http'}://h{i % 7}.example/{i % 5}",
-     None if i % 23 == 0 else T0 + timedelta(minutes=37 * i) - (timedelta(hours=40) if i % 11 == 0 else timedelta(0)))
+     None if i % 23 == 0 else T0 + timedelta(minutes=37 * i) - (timedelta(hours=400 if i % 3 else 40) if i % 11 == 0 else timedelta(0)))
     for i in range(1, 400)
 ]
 
