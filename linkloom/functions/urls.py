@@ -105,12 +105,6 @@ def utc_day(ts) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
 
 
-def utc_hour_start(ts) -> Column:
-    """Start of the UTC hour holding a timestamp."""
-    micros = F.unix_micros(_col(ts))
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
-
-
 def trim_whitespace(c) -> Column:
     """Strip spaces, tabs, carriage returns and other white space at both ends."""
     return F.regexp_replace(_col(c), r"^\s+|\s+\z", "")

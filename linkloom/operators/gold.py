@@ -17,7 +17,6 @@ from linkloom.functions.urls import normalize_host, url_host
 from linkloom.config import checkpointed
 from linkloom.operators.geo import country_by_tld, geo_country, prepared_lookup_sides
 from linkloom.operators.lookups import ad_host_list, category_per_host
-from linkloom.schemas import GOLD_COLUMNS
 
 
 def host_frequency(links: DataFrame, host_fn=None) -> DataFrame:
@@ -145,7 +144,3 @@ def build_gold_from(lookups, links: DataFrame, normalize: bool = False, keep_sou
         normalize=normalize,
         keep_source=keep_source,
     )
-
-
-def gold_columns(df: DataFrame) -> DataFrame:
-    return df.select(*GOLD_COLUMNS)

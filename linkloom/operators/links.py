@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.config import checkpointed
+from linkloom.config import checkpointed, stored
 from linkloom.functions.urls import is_homepage, url_host, utc_day
 
 MAX_URL_LENGTH = 500
@@ -92,23 +92,18 @@ def top_hosts_by_links(links: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
-def late_link_rows(links: DataFrame, rows_per_block: int = 2_000_000) -> DataFrame:
+def late_link_rows(links: DataFrame) -> DataFrame:
     """Rows whose load time is earlier than that of some row with a smaller id:
     ``id, url, crawled_at, lateness_seconds``.
 
     A plain running max over all rows ordered by id would run in one task. The
-    ids are cut into contiguous blocks instead: each block's max load time is
-    aggregated in parallel, a running max over the (few) block rows gives each
+    rows are range-partitioned by id instead, into blocks of about equal size
+    however the ids are spread: each block's max load time is aggregated in parallel, a running max over the (few) block rows gives each
     block the max of all earlier blocks, and a running max within each block,
     partitioned by block, finishes the job.
     """
-    stats = links.agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["n"] == 0:
-        return links.select("id", "url", "crawled_at", F.lit(None).cast("double").alias("lateness_seconds")).limit(0)
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    blocks = max(1, -(-n // rows_per_block))
-    width = max(1, -(-(hi - lo + 1) // blocks))
-    with_block = links.withColumn("_block", F.floor((F.col("id") - F.lit(lo)) / F.lit(width)).cast("long"))
+    ranged = links.select("id", "url", "crawled_at").repartitionByRange("id").withColumn("_block", F.spark_partition_id())
+    with_block = stored(ranged, "links_by_id")
 
     block_max = with_block.groupBy("_block").agg(F.max("crawled_at").alias("_bmax"))
     carry = block_max.select(
@@ -116,6 +111,7 @@ def late_link_rows(links: DataFrame, rows_per_block: int = 2_000_000) -> DataFra
         F.max("_bmax").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
     )
     within = Window.partitionBy("_block").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition of the range, so the broadcast stays small.
     prior = with_block.withColumn("_prior", F.max("crawled_at").over(within)).join(
         F.broadcast(carry), "_block", "left"
     )

@@ -30,7 +30,7 @@ def category_per_host(categories: DataFrame, host_fn=None) -> DataFrame:
     ties by URL then category ascending, NULL category last. Hosts from URLs
     without '://' are dropped; an empty host is kept.
 
-    A min over a struct is a hash aggregate with map-side partial aggregation,
+    A min over a struct is aggregated on the map side before the shuffle,
     so a host with very many labelled URLs never gathers in one task.
     Output: ``primary_link, url, category``.
     """
