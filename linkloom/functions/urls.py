@@ -43,6 +43,11 @@ def is_homepage(url, allow_trailing_slash: bool = False) -> Column:
     return flag
 
 
+def without_fragment(url) -> Column:
+    """The URL up to its first '#'."""
+    return F.substring_index(_col(url), "#", 1)
+
+
 def host_tld(host) -> Column:
     """'.' plus the text after the host's last '.', the whole host when it has
     none: 'a.co.uk' gives '.uk', 'a.de:8080' gives '.de:8080', 'a.de.' gives '.'."""

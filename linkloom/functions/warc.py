@@ -6,8 +6,8 @@ gzipped one record per gzip member; Python's gzip reader walks the members
 as one stream, so the whole file is never held in memory. For records whose
 block is an HTTP message (``application/http``) the payload is the body
 after the HTTP headers, with chunked transfer and gzip/deflate content
-encoding undone; a body that is wrongly marked as encoded stays as sent. A record marked ``WARC-Truncated`` with no body bytes has a
-NULL payload.
+encoding undone; a body that is wrongly marked as encoded stays as sent. A
+record marked ``WARC-Truncated`` with no body bytes has a NULL payload.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ except ImportError:  # optional: zstd-encoded bodies are then left as stored
 
 
 #: What decompressing a body that is not compressed, or cut off, can raise.
-_BAD_BODY = (OSError, EOFError, zlib.error) + ((zstandard.ZstdError,) if zstandard else ())
+BAD_BODY = (OSError, EOFError, zlib.error) + ((zstandard.ZstdError,) if zstandard else ())
 
 
 class ArchiveError(Exception):
@@ -47,16 +47,18 @@ def open_archive(path: str) -> Iterator[BinaryIO]:
     else:
         raw = open(p, "rb")
     try:
-        head = raw.peek(2)[:2] if hasattr(raw, "peek") else b""
-        if head == b"\x1f\x8b":
-            with gzip.GzipFile(fileobj=raw, mode="rb") as unzipped:
-                yield unzipped
-        else:
-            yield raw
+        yield unzipped(raw)
     finally:
         raw.close()
 
 
+def unzipped(raw: BinaryIO) -> BinaryIO:
+    """The stream itself, or its unpacked bytes when it starts like a gzip file."""
+    head = raw.read(2)
+    raw.seek(0)
+    return gzip.GzipFile(fileobj=raw, mode="rb") if head == b"\x1f\x8b" else raw
+
+
 def iter_records(stream: BinaryIO) -> Iterator[tuple[dict, bytes]]:
     """Yield ``(headers, block)`` per record; headers have lower-case names."""
     while True:
@@ -80,6 +82,8 @@ def iter_records(stream: BinaryIO) -> Iterator[tuple[dict, bytes]]:
             length = int(headers.get("content-length", "0"))
         except ValueError as e:
             raise ArchiveError("bad Content-Length") from e
+        if length < 0:
+            raise ArchiveError("bad Content-Length")
         block = stream.read(length)
         if len(block) < length:
             raise ArchiveError(f"file ends inside a record block ({len(block)} of {length} bytes)")
@@ -113,21 +117,23 @@ def _decompress(body: bytes, encoding: str) -> bytes:
     return body
 
 
-def decoded_body(body: bytes, headers: dict) -> bytes:
-    """Undo the transfer and content encoding the headers name; a body not encoded that way stays as sent."""
+def undo_encodings(body: bytes, headers: dict) -> tuple[bytes, bool]:
+    """The body without the transfer and content encoding its headers name, and
+    whether it had them. An encoding that the body does not have is skipped."""
+    fits = True
     if "chunked" in headers.get("transfer-encoding", "").lower():
         try:
             body = _dechunk(body)
         except ValueError:
-            pass
+            fits = False
     try:
-        return _decompress(body, headers.get("content-encoding", "").lower())
-    except _BAD_BODY:
-        return body
+        return _decompress(body, headers.get("content-encoding", "").lower()), fits
+    except BAD_BODY:
+        return body, False
 
 
-def http_body(block: bytes) -> tuple[dict, bytes, int | None]:
-    """Split an HTTP message into (headers, decoded body, status)."""
+def http_message(block: bytes) -> tuple[dict, bytes, int | None]:
+    """Split an HTTP message into (headers, body as sent, status)."""
     split = block.find(b"\r\n\r\n")
     if split < 0:
         return {}, b"", None
@@ -141,7 +147,13 @@ def http_body(block: bytes) -> tuple[dict, bytes, int | None]:
     for h in lines[1:]:
         name, _, value = h.partition(":")
         headers[name.strip().lower()] = value.strip()
-    return headers, decoded_body(body, headers), status
+    return headers, body, status
+
+
+def http_body(block: bytes) -> tuple[dict, bytes, int | None]:
+    """Split an HTTP message into (headers, decoded body, status)."""
+    headers, body, status = http_message(block)
+    return headers, undo_encodings(body, headers)[0], status
 
 
 def _inflate(body: bytes) -> bytes:

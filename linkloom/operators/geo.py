@@ -7,7 +7,8 @@ is looked up once per job rather than once per row.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from threading import Thread
+from time import monotonic
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -50,6 +51,18 @@ def country_by_tld(hosts: DataFrame, tlds: DataFrame, host_col: str = "primary_l
     return with_tld.join(mapping, with_tld["tld"] == mapping["_tld"], "left").drop("_tld")
 
 
+def tld_countries_of_hosts(host_counts: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Per top-level domain of the counted hosts: ``tld, country_code, country,
+    hosts, links``; NULL where ``mapping`` (``tld, country_code, country``, one
+    row per TLD) does not hold it."""
+    per_tld = (
+        host_counts.where(F.col("primary_link").isNotNull())
+        .groupBy(host_tld("primary_link").alias("tld"))
+        .agg(F.count(F.lit(1)).alias("hosts"), F.sum("frequency").alias("links"))
+    )
+    return per_tld.join(mapping, "tld", "left").select("tld", "country_code", "country", "hosts", "links")
+
+
 def valid_answers(dns: DataFrame, host_fn=None) -> DataFrame:
     """DNS rows whose trimmed address is valid dotted IPv4: ``host, ip_value``."""
     host = F.col("host") if host_fn is None else host_fn(F.col("host"))
@@ -151,19 +164,30 @@ def resolve_hosts(hosts: DataFrame, dns: DataFrame, ranges: DataFrame, names: Da
 RESOLVED_SCHEMA = "host string, ip string, country_code string, country string, error string"
 
 
+def _answer(resolver, host: str, answers: dict) -> None:
+    try:
+        answers[host] = (*resolver(host), None)
+    except Exception as e:  # one failing lookup becomes an error row, not a failed task
+        answers[host] = (None, None, None, f"{type(e).__name__}: {e}")
+
+
 def _resolve_batches(resolver, workers: int, timeout_s: float):
+    late = (None, None, None, f"TimeoutError: no answer within {timeout_s} s")
+
     def run(frames):
-        with ThreadPoolExecutor(max_workers=workers) as pool:
-            for frame in frames:
-                hosts = list(frame["host"])
-                futures = [pool.submit(resolver, h) for h in hosts]
-                rows = []
-                for h, fut in zip(hosts, futures):
-                    try:
-                        ip, code, name = fut.result(timeout=timeout_s)
-                        rows.append((h, ip, code, name, None))
-                    except Exception as e:  # one failing lookup becomes an error row, not a failed task
-                        rows.append((h, None, None, None, f"{type(e).__name__}: {e}"))
+        for frame in frames:
+            hosts = list(frame["host"])
+            for start in range(0, len(hosts), workers):
+                group = hosts[start : start + workers]
+                answers: dict[str, tuple] = {}
+                # Daemon threads: a lookup that never returns holds up neither the task nor its end.
+                threads = [Thread(target=_answer, args=(resolver, h, answers), daemon=True) for h in group]
+                for t in threads:
+                    t.start()
+                deadline = monotonic() + timeout_s
+                for t in threads:
+                    t.join(max(0.0, deadline - monotonic()))
+                rows = [(h, *answers.get(h, late)) for h in group]
                 yield pd.DataFrame(rows, columns=["host", "ip", "country_code", "country", "error"])
 
     return run

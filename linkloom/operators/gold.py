@@ -53,9 +53,10 @@ class HostLabeler:
         if materialize:
             self.cats, self.ads, self.geo = (checkpointed(d) for d in (self.cats, self.ads, self.geo))
 
-    def label(self, host_counts: DataFrame, keep_source: bool = False) -> DataFrame:
+    def label(self, host_counts: DataFrame, keep_source: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
         """``primary_link, country, frequency, category, is_ad`` (and
-        ``country_source``: 'tld', 'geo', 'unknown' or 'none' on request)."""
+        ``country_source``: 'tld', 'geo', 'unknown' or 'none' on request),
+        then the columns of ``host_counts`` named in ``carry``."""
         hosts = (
             host_counts.join(self.cats, host_counts["primary_link"] == self.cats["_cat_host"], "left")
             .join(self.ads, F.col("primary_link") == self.ads["_ad_host"], "left")
@@ -70,6 +71,7 @@ class HostLabeler:
             F.col("frequency").cast("bigint").alias("frequency"),
             F.col("category"),
             is_ad.alias("is_ad"),
+            *carry,
         ]
         if keep_source:
             cols.append(
@@ -99,6 +101,18 @@ def label_hosts(
     return labeler.label(host_counts, keep_source)
 
 
+def host_countries(hosts: DataFrame, lookups) -> DataFrame:
+    """``primary_link, country`` of distinct hosts, by the same rule as gold:
+    one row per mapping row of the host's TLD, else the country of its lowest
+    valid address, else NULL."""
+    tld_map, buckets, name_map = prepared_lookup_sides(lookups.tlds, lookups.ip_ranges, lookups.country_names)
+    geo = geo_country(lookups.dns, lookups.ip_ranges, lookups.country_names, None, buckets, name_map)
+    located = hosts.join(geo, hosts["primary_link"] == geo["host"], "left")
+    return country_by_tld(located, tld_map, prepared=True).select(
+        "primary_link", F.coalesce("tld_country", "geo_country").alias("country")
+    )
+
+
 def build_gold(
     links: DataFrame,
     tlds: DataFrame,

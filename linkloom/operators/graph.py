@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linkloom.config import checkpointed
 from linkloom.functions.urls import url_host
-from linkloom.operators.pages import page_links
+from linkloom.operators.pages import page_link_arrays
 
 
 def host_link_graph(records: DataFrame) -> DataFrame:
@@ -22,19 +22,21 @@ def host_link_graph(records: DataFrame) -> DataFrame:
     page's host, ``dst`` the link's; pairs with a NULL side are dropped and
     self pairs kept. ``pages`` counts distinct pages per pair.
 
-    Links are already distinct per page, so a first aggregate to
-    (src, dst, page) followed by a second to (src, dst) counts both figures
-    without a distinct aggregate.
+    Each page's link hosts are sorted, so a host's first link on the page can be
+    marked where the page is read; one aggregate then counts both figures.
     """
-    rows = page_links(records).select(
-        url_host(F.col("target_uri")).alias("src"),
-        url_host(F.col("url")).alias("dst"),
-        "path",
-        "record_index",
-    ).where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    per_page = rows.groupBy("src", "dst", "path", "record_index").agg(F.count(F.lit(1)).alias("n"))
-    return per_page.groupBy("src", "dst").agg(
-        F.sum("n").cast("bigint").alias("links"), F.count(F.lit(1)).alias("pages")
+    hosts = page_link_arrays(records).select(
+        url_host(F.col("target_uri")).alias("src"), F.array_sort(F.transform("links", url_host)).alias("hosts")
+    )
+    marked = F.transform(
+        "hosts", lambda h, i: F.struct(h.alias("dst"), (~h.eqNullSafe(F.get("hosts", i - 1))).alias("first"))
+    )
+    return (
+        hosts.where(F.col("src").isNotNull())
+        .select("src", F.inline(marked))
+        .where(F.col("dst").isNotNull())
+        .groupBy("src", "dst")
+        .agg(F.count(F.lit(1)).alias("links"), F.count_if("first").alias("pages"))
     )
 
 

@@ -39,11 +39,16 @@ def invalid_links(links: DataFrame, max_length: int = MAX_URL_LENGTH) -> DataFra
 
 
 def links_per_day(links: DataFrame) -> DataFrame:
-    """``day, rows, distinct_urls, distinct_hosts`` per UTC day; NULL times form a NULL day."""
-    return links.groupBy(utc_day("crawled_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("url").alias("distinct_urls"),
-        F.count_distinct(url_host(F.col("url"))).alias("distinct_hosts"),
+    """``day, rows, distinct_urls, distinct_hosts`` per UTC day; NULL times form a NULL day.
+
+    Counted in steps, as a URL has one host: rows per URL, URLs per host, hosts per day.
+    """
+    per_url = links.groupBy(utc_day("crawled_at").alias("day"), "url").agg(F.count(F.lit(1)).alias("rows"))
+    per_host = per_url.groupBy("day", url_host(F.col("url")).alias("host")).agg(
+        F.sum("rows").alias("rows"), F.count("url").alias("urls")
+    )
+    return per_host.groupBy("day").agg(
+        F.sum("rows").alias("rows"), F.sum("urls").alias("distinct_urls"), F.count("host").alias("distinct_hosts")
     )
 
 
@@ -74,6 +79,29 @@ def homepage_share_by_host(links: DataFrame) -> DataFrame:
     )
 
 
+def site_sections(links: DataFrame) -> DataFrame:
+    """``primary_link, section, links, distinct_urls, share`` per host and first
+    path segment, '' when the URL has none; ``share`` is the percentage of the
+    host's rows.
+
+    Rows are first counted per URL, which spreads a large host over all tasks
+    and leaves one row per distinct URL to count.
+    """
+    host = url_host(F.col("url"))
+    path = F.col("url").substr(F.instr("url", "://") + 3 + F.length(host), F.lit(1 << 30))
+    per_url = links.where(host.isNotNull()).groupBy("url").agg(F.count(F.lit(1)).alias("n"))
+    sections = stored(
+        per_url.groupBy(host.alias("primary_link"), F.regexp_extract(path, "^/([^/?#]*)", 1).alias("section")).agg(
+            F.sum("n").alias("links"), F.count(F.lit(1)).alias("distinct_urls")
+        ),
+        "site_sections",
+    )
+    totals = sections.groupBy("primary_link").agg(F.sum("links").alias("_all"))
+    return sections.join(totals, "primary_link").select(
+        "primary_link", "section", "links", "distinct_urls", (F.col("links") * 100.0 / F.col("_all")).alias("share")
+    )
+
+
 def top_hosts_by_links(links: DataFrame, k: int = 100) -> DataFrame:
     """The k hosts with most link rows: ``rank, primary_link, links, share``;
     share is of all rows, NULL hosts included. Per-host counts are stored once;

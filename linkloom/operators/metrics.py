@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.config import checkpointed
-from linkloom.functions.urls import url_host
+from linkloom.config import checkpointed, stored
+from linkloom.functions.urls import url_host, utc_day
+from linkloom.operators.gold import HostLabeler
 
 
 def country_category_counts(gold: DataFrame) -> DataFrame:
@@ -297,3 +298,38 @@ def host_rank_report(ranks: DataFrame, gold: DataFrame, k: int = 10) -> DataFram
         .where(F.col("position") <= k)
         .select("country", "position", "host", "rank", "frequency", "category", "is_ad")
     )
+
+
+def country_metrics_history(links: DataFrame, labeler: HostLabeler) -> DataFrame:
+    """Gold's metrics per country as they stood at the end of each UTC day with
+    a load: ``day, country, domains, ad_domains, ad_percentage``.
+
+    A host counts from the day of its first load on, so each host is labelled
+    once and adds to one day; running sums over the days of a country do the
+    rest. Rows without a load time are left out.
+    """
+    loads = stored(
+        links.where(F.col("crawled_at").isNotNull())
+        .groupBy(url_host(F.col("url")).alias("primary_link"), utc_day("crawled_at").alias("day"))
+        .agg(F.count(F.lit(1)).alias("frequency")),
+        "host_loads_per_day",
+    )
+    hosts = loads.groupBy("primary_link").agg(F.sum("frequency").alias("frequency"), F.min("day").alias("day"))
+    added = (
+        labeler.label(hosts, carry=("day",))
+        .groupBy("country", "day")
+        .agg(F.count(F.lit(1)).alias("domains"), F.count_if("is_ad").alias("ad_domains"))
+    )
+    # Days are numbered, so that a country's figures can be repeated on the days it gained nothing.
+    days = loads.select("day").distinct().select("day", F.row_number().over(Window.orderBy("day")).alias("n"))
+    last = days.select(F.max("n")).scalar()
+    by_day = Window.partitionBy("country").orderBy("n")
+    standing = added.join(days, "day").select(
+        "country",
+        F.sum("domains").over(by_day).alias("domains"),
+        F.sum("ad_domains").over(by_day).alias("ad_domains"),
+        F.sequence("n", F.coalesce(F.lead("n").over(by_day) - 1, last)).alias("on_days"),
+    )
+    return standing.withColumn("n", F.explode("on_days")).join(days, "n").select(
+        "day", "country", "domains", "ad_domains", (F.col("ad_domains") * 100.0 / F.col("domains")).alias("ad_percentage")
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.html import anchor_hrefs
-from linkloom.functions.urls import file_name, is_absolute_link, media_type, url_host
+from linkloom.functions.urls import file_name, is_absolute_link, media_type, url_host, utc_day, without_fragment
 from linkloom.operators.links import MAX_URL_LENGTH
 from linkloom.operators.sizing import spread_for_python
 
@@ -191,3 +191,87 @@ def rejected_links(records: DataFrame, max_length: int = MAX_URL_LENGTH) -> Data
         .where(F.length("url") > max_length)
         .select("path", "record_index", "url", F.length("url").alias("length"))
     )
+
+
+def rejected_link_lengths(records: DataFrame, max_length: int = MAX_URL_LENGTH) -> DataFrame:
+    """Per archive file and linked host, the links too long for a link table:
+    ``path, link_host, links, min_length, median_length, p90_length, max_length``
+    (lengths in characters, percentiles by nearest rank)."""
+    return (
+        rejected_links(records, max_length)
+        .groupBy("path", url_host(F.col("url")).alias("link_host"))
+        .agg(
+            F.count(F.lit(1)).alias("links"),
+            F.min("length").cast("bigint").alias("min_length"),
+            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY length)").cast("bigint").alias("median_length"),
+            F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY length)").cast("bigint").alias("p90_length"),
+            F.max("length").cast("bigint").alias("max_length"),
+        )
+    )
+
+
+def linked_page_status(records: DataFrame) -> DataFrame:
+    """What the crawl got for the pages that crawled pages link to:
+    ``url, status, fetched_at, broken, linking_pages``.
+
+    URLs are compared without their fragment. The latest fetch of a page
+    counts; pages that were never fetched are left out. Both sides are counted
+    per URL before they meet.
+    """
+    linked = (
+        page_link_arrays(records)
+        .select(F.explode(F.array_distinct(F.transform("links", without_fragment))).alias("url"))
+        .groupBy("url")
+        .agg(F.count(F.lit(1)).alias("linking_pages"))
+    )
+    latest = F.max(F.struct("warc_date", "path", "record_index", "http_status"))
+    fetched = (
+        records.where(
+            (F.col("record_type") == "response") & F.col("target_uri").isNotNull() & F.col("http_status").isNotNull()
+        )
+        .groupBy(without_fragment("target_uri").alias("url"))
+        .agg(latest.alias("f"))
+    )
+    return fetched.join(linked, "url").select(
+        "url",
+        F.col("f.http_status").alias("status"),
+        F.col("f.warc_date").alias("fetched_at"),
+        (F.col("f.http_status") >= 400).alias("broken"),
+        "linking_pages",
+    )
+
+
+def segment_growth(records: DataFrame) -> DataFrame:
+    """Crawl coverage over time, per segment and UTC day with a page:
+    ``segment, day, pages, new_hosts, new_to_crawl``.
+
+    ``new_hosts`` are hosts whose first page within the segment is of that
+    day, ``new_to_crawl`` those whose first page of all is (equal times go to
+    the smallest segment).
+    """
+    fetched = records.where(F.col("record_type") == "response")
+    zero = F.lit(0).cast("bigint")
+    one = F.lit(1).cast("bigint")
+    pages = fetched.groupBy("segment", utc_day("warc_date").alias("day")).agg(F.count(F.lit(1)).alias("pages"))
+    first_in_segment = (
+        fetched.groupBy("segment", url_host(F.col("target_uri")).alias("host"))
+        .agg(F.min("warc_date").alias("at"))
+        .where(F.col("host").isNotNull())
+    )
+    first_of_all = first_in_segment.groupBy("host").agg(F.min(F.struct("at", "segment")).alias("f"))
+    parts = (
+        pages.select("segment", "day", "pages", zero.alias("new_hosts"), zero.alias("new_to_crawl"))
+        .unionByName(
+            first_in_segment.select(
+                "segment", utc_day("at").alias("day"), zero.alias("pages"), one.alias("new_hosts"),
+                zero.alias("new_to_crawl"),
+            )
+        )
+        .unionByName(
+            first_of_all.select(
+                "f.segment", utc_day("f.at").alias("day"), zero.alias("pages"), zero.alias("new_hosts"),
+                one.alias("new_to_crawl"),
+            )
+        )
+    )
+    return parts.groupBy("segment", "day").agg(*[F.sum(c).alias(c) for c in ("pages", "new_hosts", "new_to_crawl")])

@@ -16,15 +16,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.config import checkpointed, run_dir
+from linkloom.config import checkpointed, run_dir, stored
 from linkloom.functions.urls import ipv4_text, url_host
-from linkloom.operators import approx, geo, graph, links as link_ops, lookups as lookup_ops, metrics, pages, quality
-from linkloom.operators.gold import build_gold_from, host_frequency, label_hosts
+from linkloom.operators import approx, flows, geo, graph, links as link_ops, lookups as lookup_ops, metrics, pages, quality
+from linkloom.operators.gold import HostLabeler, build_gold_from, host_countries, host_frequency, label_hosts
 from linkloom.operators.model import host_category_model as _train_category_model
 from linkloom.plans import jobs
 from linkloom.plans.refresh import scheduled_refresh_from_tables
 from linkloom.sources import listing as listing_ops
-from linkloom.sources import tables
+from linkloom.sources import archives, tables
+from linkloom.sources.countries import default_tld_mapping
 
 log = logging.getLogger(__name__)
 
@@ -472,3 +473,61 @@ def country_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.geo_country(lk.dns, lk.ip_ranges, lk.country_names).select(
         "host", ipv4_text(F.col("ip_value")).alias("ip"), "country_code", F.col("geo_country").alias("country")
     )
+
+
+# --- reports on growth, damage and where links lead --------------------------
+
+
+def archive_damage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each downloaded archive file still yields, and whether it must be fetched again."""
+    return archives.damage_report(tables.archive_files(spark, tables_dir))
+
+
+def _edges_between_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flows.between_hosts(graph.host_link_graph(tables.warc_records(spark, tables_dir)))
+
+
+def country_link_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which countries' sites link to which other countries' sites."""
+    edges = stored(_edges_between_hosts(spark, tables_dir), "edges_between_hosts")
+    countries = stored(host_countries(flows.edge_hosts(edges), _lookups(spark, tables_dir)), "host_countries")
+    return flows.country_link_flows(edges, countries)
+
+
+def site_ad_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each crawled site's outbound linking goes to ad hosts."""
+    return flows.site_ad_links(
+        _edges_between_hosts(spark, tables_dir), _ad_hosts(spark, tables_dir), category_per_host(spark, tables_dir)
+    )
+
+
+def country_metrics_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Domains and ad share per country as they stood at the end of each day of loads."""
+    lk = _lookups(spark, tables_dir)
+    labeler = HostLabeler(lk.tlds, lk.dns, lk.ip_ranges, lk.country_names, lk.categories, lk.ad_lines)
+    return metrics.country_metrics_history(tables.links(spark, tables_dir), labeler)
+
+
+def default_tld_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linked hosts and links per top-level domain, with the country of the built-in table."""
+    return geo.tld_countries_of_hosts(host_frequency(tables.links(spark, tables_dir)), default_tld_mapping(spark))
+
+
+def link_rejects_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per archive file and linked host: links too long for the link table, and their lengths."""
+    return pages.rejected_link_lengths(tables.warc_records(spark, tables_dir))
+
+
+def linked_page_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the crawl got for the pages that crawled pages link to, to find broken links."""
+    return pages.linked_page_status(tables.warc_records(spark, tables_dir))
+
+
+def segment_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crawl segment and day: pages fetched, and hosts first seen in the segment and the crawl."""
+    return pages.segment_growth(tables.warc_records(spark, tables_dir))
+
+
+def site_section_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per linked host and first path segment: links, distinct URLs and share of the host's links."""
+    return link_ops.site_sections(tables.links(spark, tables_dir))

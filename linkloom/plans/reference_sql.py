@@ -388,6 +388,93 @@ SELECT b.host, {_ip_text('b.v')} AS ip, r.country_code, coalesce(cc.country, 'Un
 FROM best b LEFT JOIN ip_ranges r ON b.v BETWEEN r.ip_lo AND r.ip_hi
 LEFT JOIN country_codes cc ON cc.country_code = r.country_code"""
 
+SITE_SECTION_METRICS = f"""WITH
+cut AS (
+  SELECT url, {_host('url')} AS primary_link, substr(url, strpos(url, '://') + 3) AS rest FROM crawled_links
+),
+sections AS (
+  SELECT url, primary_link, regexp_extract(substr(rest, length(primary_link) + 1), '^/([^/?#]*)', 1) AS section
+  FROM cut WHERE primary_link IS NOT NULL
+)
+SELECT primary_link, section, count(*) AS links, count(DISTINCT url) AS distinct_urls,
+       100.0 * count(*) / sum(count(*)) OVER (PARTITION BY primary_link) AS share
+FROM sections GROUP BY primary_link, section"""
+
+COUNTRY_METRICS_HISTORY = f"""WITH {GOLD_CTES},
+loads AS (
+  SELECT {_host('url')} AS primary_link, CAST(crawled_at AS DATE) AS day FROM crawled_links
+  WHERE crawled_at IS NOT NULL
+),
+first_loads AS (SELECT primary_link, min(day) AS first_day FROM loads GROUP BY 1)
+SELECT d.day, g.country, count(*) AS domains, count(*) FILTER (g.is_ad) AS ad_domains,
+       100.0 * count(*) FILTER (g.is_ad) / count(*) AS ad_percentage
+FROM (SELECT DISTINCT day FROM loads) d
+JOIN first_loads f ON f.first_day <= d.day
+JOIN gold g ON g.primary_link IS NOT DISTINCT FROM f.primary_link
+GROUP BY d.day, g.country"""
+
+SEGMENT_GROWTH = f"""WITH
+fetched AS (
+  SELECT segment, CAST(warc_date AS DATE) AS day, warc_date, {_host('target_uri')} AS host
+  FROM warc_records WHERE record_type = 'response'
+),
+firsts AS (
+  SELECT segment, day, row_number() OVER (PARTITION BY segment, host ORDER BY warc_date) AS in_segment,
+         row_number() OVER (PARTITION BY host ORDER BY warc_date, segment) AS in_crawl
+  FROM fetched WHERE host IS NOT NULL
+),
+new AS (
+  SELECT segment, day, count(*) FILTER (in_segment = 1) AS new_hosts, count(*) FILTER (in_crawl = 1) AS new_to_crawl
+  FROM firsts GROUP BY segment, day
+)
+SELECT p.segment, p.day, p.pages, coalesce(new_hosts, 0), coalesce(new_to_crawl, 0)
+FROM (SELECT segment, day, count(*) AS pages FROM fetched GROUP BY segment, day) p
+LEFT JOIN new USING (segment, day)"""
+
+# The queries below also read page_links (path, record_index, url): each crawled page's distinct absolute links.
+
+LINK_REJECTS_SUMMARY = f"""
+SELECT path, {_host('url')} AS link_host, count(*) AS links, min(length(url)) AS min_length,
+       list_sort(list(length(url)))[CAST(ceil(count(*) * 5 / 10) AS BIGINT)] AS median_length,
+       list_sort(list(length(url)))[CAST(ceil(count(*) * 9 / 10) AS BIGINT)] AS p90_length,
+       max(length(url)) AS max_length
+FROM page_links WHERE length(url) > 500 GROUP BY 1, 2"""
+
+LINKED_PAGE_STATUS = """WITH
+fetched AS (
+  SELECT split_part(target_uri, '#', 1) AS url, http_status, warc_date,
+         row_number() OVER (PARTITION BY split_part(target_uri, '#', 1)
+           ORDER BY warc_date DESC, path DESC, record_index DESC) AS n
+  FROM warc_records WHERE record_type = 'response' AND target_uri IS NOT NULL AND http_status IS NOT NULL
+),
+linked AS (
+  SELECT split_part(url, '#', 1) AS url, count(DISTINCT (path, record_index)) AS linking_pages
+  FROM page_links GROUP BY 1
+)
+SELECT url, http_status AS status, warc_date AS fetched_at, http_status >= 400 AS broken, linking_pages
+FROM fetched JOIN linked USING (url) WHERE n = 1"""
+
+_EDGES_CTE = f"""edges AS (
+  SELECT {_host('r.target_uri')} AS src, {_host('l.url')} AS dst, count(*) AS links
+  FROM page_links l JOIN warc_records r USING (path, record_index) GROUP BY 1, 2 HAVING src <> dst
+)"""
+
+SITE_AD_LINKS = f"""WITH {GOLD_CTES}, {_EDGES_CTE},
+ads AS (SELECT host FROM listed WHERE host NOT IN (SELECT primary_link FROM cat WHERE category IS NOT NULL))
+SELECT src, sum(links) AS links, coalesce(sum(links) FILTER (host IS NOT NULL), 0) AS ad_links,
+       count(host) AS ad_hosts, 100.0 * coalesce(sum(links) FILTER (host IS NOT NULL), 0) / sum(links) AS ad_share
+FROM edges LEFT JOIN ads ON host = dst GROUP BY src"""
+
+COUNTRY_LINK_FLOWS = f"""WITH {GOLD_CTES}, {_EDGES_CTE},
+ends AS (SELECT src AS host FROM edges UNION SELECT dst FROM edges),
+placed AS (
+  SELECT e.host, coalesce(t.country, g.geo_country) AS country
+  FROM ends e LEFT JOIN tld_countries t ON t.tld = {_tld('e.host')} LEFT JOIN geo g ON g.host = e.host
+)
+SELECT s.country AS src_country, d.country AS dst_country, count(*) AS host_pairs, sum(links) AS links,
+       100.0 * sum(links) / sum(sum(links)) OVER (PARTITION BY s.country) AS share
+FROM edges JOIN placed s ON s.host = src JOIN placed d ON d.host = dst GROUP BY s.country, d.country"""
+
 BY_QUERY = {
     "country_by_tld": COUNTRY_BY_TLD,
     "host_ip": HOST_IP,
@@ -430,4 +517,11 @@ BY_QUERY = {
     "top_category_by_country": TOP_CATEGORY_BY_COUNTRY,
     "pending_files": PENDING_FILES,
     "country_name": COUNTRY_NAME,
+    "site_section_metrics": SITE_SECTION_METRICS,
+    "country_metrics_history": COUNTRY_METRICS_HISTORY,
+    "segment_growth": SEGMENT_GROWTH,
+    "link_rejects_summary": LINK_REJECTS_SUMMARY,
+    "linked_page_status": LINKED_PAGE_STATUS,
+    "site_ad_links": SITE_AD_LINKS,
+    "country_link_flows": COUNTRY_LINK_FLOWS,
 }

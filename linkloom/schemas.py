@@ -76,7 +76,10 @@ GOLD_COLUMNS = ["primary_link", "country", "frequency", "category", "is_ad"]
 
 MANIFEST = _schema(("path", StringType()))
 
+ARCHIVE_FILES = _schema(("path", StringType()), ("content", BinaryType()))
+
 TABLES = {
+    "archive_files": ARCHIVE_FILES,
     "crawled_links": LINKS,
     "warc_records": WARC_RECORDS,
     "crawl_listing": CRAWL_LISTING,

@@ -20,6 +20,10 @@ def warc_records(spark, tables_dir):
     return read_table(spark, tables_dir, "warc_records")
 
 
+def archive_files(spark, tables_dir):
+    return read_table(spark, tables_dir, "archive_files")
+
+
 def crawl_listing(spark, tables_dir):
     return read_table(spark, tables_dir, "crawl_listing")
 

@@ -1,5 +1,6 @@
 """Each query that plain SQL can state must return exactly the rows of its DuckDB reference."""
 
+import functools
 import os
 
 import duckdb
@@ -20,6 +21,12 @@ def _duck(folder):
     return con
 
 
+@functools.cache
+def _page_links(spark, folder):
+    """The links of the crawled pages, which SQL cannot read out of HTML."""
+    return queries.page_distinct_links(spark, folder).toPandas()
+
+
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", sorted(reference_sql.BY_QUERY))
 def test_query_matches_reference_sql(spark, data_dir, dataset, name):
@@ -27,7 +34,10 @@ def test_query_matches_reference_sql(spark, data_dir, dataset, name):
     if not os.path.isdir(folder):
         pytest.skip(f"no {dataset} tables")
     got = [tuple(r) for r in getattr(queries, name)(spark, folder).collect()]
-    want = _duck(folder).execute(reference_sql.BY_QUERY[name]).fetchall()
+    con = _duck(folder)
+    if "page_links" in reference_sql.BY_QUERY[name]:
+        con.register("page_links", _page_links(spark, folder))
+    want = con.execute(reference_sql.BY_QUERY[name]).fetchall()
     only_spark, only_sql, n_spark, n_sql = diff(got, want)
     assert (n_spark, n_sql) == (0, 0), f"spark-only {only_spark} sql-only {only_sql}"
     assert got or name in {"tld_fan_out", "ad_list_conflicts"}, "an empty match proves nothing"
