@@ -10,7 +10,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -46,34 +45,13 @@ def local_path(path: str) -> str:
     return path
 
 
-ROWS_PER_PARTITION = 1_000_000
-
-
-def checkpointed(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
-
-    The rows are cached and counted first, so the plan runs once however many
-    passes follow. The stored result is narrowed to about
-    ``rows_per_partition`` rows per partition: a result read from a shuffle
-    would otherwise keep every shuffle partition, mostly empty when the
-    result is small, and every later stage would pay one task for each.
-    """
-    shared_root(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = cached.count()
-        parts = max(1, -(-rows // rows_per_partition))
-        return cached.coalesce(parts).checkpoint(eager=True)
-    finally:
-        cached.unpersist()
-
-
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once into the shared folder and return it as read back.
 
     The plan runs once however often the result is used, a lost executor costs
     a re-read instead of a recomputation, and joins see the real size of the
-    files when Spark picks between broadcasting and shuffling.
+    files when Spark picks between broadcasting and shuffling. Adaptive
+    execution sizes the written partitions by their bytes.
     """
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)

@@ -9,12 +9,9 @@ exact.
 
 from __future__ import annotations
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.config import checkpointed
 from linkloom.functions.urls import url_host, utc_day
 
 
@@ -71,52 +68,23 @@ def host_frequency_quantiles(
     )
 
 
-def _misra_gries(batches, capacity: int):
-    """Per task: a Misra-Gries summary of the ``host`` column with at most
-    ``capacity`` counters (each count low by at most rows / (capacity + 1)),
-    plus the task's row count on a marker row."""
-    summary = pd.Series(dtype="int64")
-    rows = 0
-    for batch in batches:
-        rows += batch.num_rows
-        hosts = batch.column("host").to_pandas()
-        counts = hosts.dropna().value_counts()
-        summary = summary.add(counts, fill_value=0)
-        if len(summary) > capacity:
-            cut = summary.nlargest(capacity + 1).iloc[-1]
-            summary = summary[summary > cut] - cut
-    yield pa.RecordBatch.from_pandas(
-        pd.DataFrame(
-            {
-                "host": pd.Series(list(summary.index) + [None], dtype=object),
-                "count": pd.Series(list(summary.astype("int64").values) + [0], dtype="int64"),
-                "rows": pd.Series([0] * len(summary) + [rows], dtype="int64"),
-            }
-        ),
-        preserve_index=False,
-    )
-
-
-def heavy_hitter_hosts(links: DataFrame, min_share: float = 0.01, slack: float = 0.0005, capacity: int = 10_000) -> DataFrame:
+def heavy_hitter_hosts(
+    links: DataFrame, min_share: float = 0.01, slack: float = 0.0005, capacity: int = 10_000
+) -> DataFrame:
     """Hosts with at least ``min_share`` of all link rows: ``primary_link, links, share``.
 
-    Each task keeps a Misra-Gries summary of at most ``capacity`` counters
-    (bounded memory, one pass); summaries are summed per host. Every estimate
-    is low by at most rows / (capacity + 1), so keeping estimates of at least
-    ``(min_share - slack) * rows`` returns every true heavy hitter and no host
-    below ``min_share - slack``.
+    ``approx_top_k`` keeps a mergeable summary of at most ``capacity`` hosts
+    per task, so one pass in bounded memory is enough. Its counts are off by a
+    few rows in ``capacity``, so keeping those of at least ``min_share -
+    slack`` returns every true heavy hitter.
     """
-    hosts = links.select(url_host(F.col("url")).alias("host"))
-    schema = "host string, count bigint, rows bigint"
-    summaries = hosts.mapInArrow(lambda it: _misra_gries(it, capacity), schema)
-    merged = checkpointed(
-        summaries.groupBy("host").agg(F.sum("count").alias("links"), F.sum("rows").alias("rows"))
+    most = int(1 / (min_share - slack))
+    summary = links.select(url_host(F.col("url")).alias("host")).agg(
+        F.expr(f"approx_top_k(host, {min(most + 1, capacity)}, {capacity})").alias("top"), F.count(F.lit(1)).alias("total")
     )
-    total = merged.select(F.sum("rows")).scalar()
-    return merged.where(
-        F.col("host").isNotNull() & (F.col("links") >= F.lit(min_share - slack) * total)
-    ).select(
-        F.col("host").alias("primary_link"),
-        F.col("links").cast("bigint").alias("links"),
-        (F.col("links") * 100.0 / total).alias("share"),
+    share = F.col("count") / F.col("total")
+    return (
+        summary.select("total", F.inline("top"))
+        .where(F.col("item").isNotNull() & (share >= min_share - slack))
+        .select(F.col("item").alias("primary_link"), F.col("count").alias("links"), (share * 100.0).alias("share"))
     )

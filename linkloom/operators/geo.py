@@ -15,38 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.urls import host_tld, ipv4_text, ipv4_value
-from linkloom.operators.sizing import bounded_broadcast, bounded_broadcast_all
 
 # A range table grows by at most one bucket row per /16 block it covers; ranges
 # never overlap, so the exploded table stays under 65,536 + ranges rows.
 RANGE_BUCKET_SHIFT = 16
-MAX_BROADCAST_ROWS = 2_000_000
 
 
-def _tld_side(tlds: DataFrame) -> DataFrame:
-    return tlds.select(F.col("tld").alias("_tld"), F.col("country").alias("tld_country"))
-
-
-def _name_side(names: DataFrame) -> DataFrame:
-    return names.select(F.col("country_code").alias("_code"), F.col("country").alias("_name"))
-
-
-def tld_mapping(tlds: DataFrame) -> DataFrame:
-    """The TLD map as a join side ``_tld, tld_country``, broadcast when small."""
-    return bounded_broadcast(_tld_side(tlds), MAX_BROADCAST_ROWS)
-
-
-def prepared_lookup_sides(tlds: DataFrame, ranges: DataFrame, names: DataFrame) -> tuple:
-    """TLD map, range buckets and country names as join sides, each broadcast
-    when a single counting job shows it holds at most ``MAX_BROADCAST_ROWS``."""
-    return tuple(bounded_broadcast_all([_tld_side(tlds), range_buckets(ranges), _name_side(names)], MAX_BROADCAST_ROWS))
-
-
-def country_by_tld(hosts: DataFrame, tlds: DataFrame, host_col: str = "primary_link", prepared: bool = False) -> DataFrame:
+def country_by_tld(hosts: DataFrame, tlds: DataFrame, host_col: str = "primary_link") -> DataFrame:
     """Adds ``tld`` and ``tld_country``: one row per matching mapping row, or
-    one row with NULL when no mapping row has the host's exact TLD.
-    ``prepared`` means ``tlds`` already is a ``tld_mapping``."""
-    mapping = tlds if prepared else tld_mapping(tlds)
+    one row with NULL when no mapping row has the host's exact TLD."""
+    mapping = tlds.select(F.col("tld").alias("_tld"), F.col("country").alias("tld_country"))
     with_tld = hosts.withColumn("tld", host_tld(F.col(host_col)))
     return with_tld.join(mapping, with_tld["tld"] == mapping["_tld"], "left").drop("_tld")
 
@@ -97,13 +75,10 @@ def range_buckets(ranges: DataFrame) -> DataFrame:
     )
 
 
-def country_code_of(addresses: DataFrame, ranges: DataFrame, value_col: str = "ip_value",
-                    buckets: DataFrame | None = None) -> DataFrame:
+def country_code_of(addresses: DataFrame, ranges: DataFrame, value_col: str = "ip_value") -> DataFrame:
     """Adds ``country_code``: that of the range holding the address (bounds
-    inclusive), NULL when it falls in a gap. Ranges must not overlap.
-    ``buckets`` may be a prepared ``range_buckets`` side."""
-    if buckets is None:
-        buckets = bounded_broadcast(range_buckets(ranges), MAX_BROADCAST_ROWS)
+    inclusive), NULL when it falls in a gap. Ranges must not overlap."""
+    buckets = range_buckets(ranges)
     left = addresses.withColumn("_b", F.shiftright(F.col(value_col), RANGE_BUCKET_SHIFT))
     cond = (
         (left["_b"] == buckets["_bucket"])
@@ -122,16 +97,12 @@ def ip_country_code(dns: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
-def geo_country(dns: DataFrame, ranges: DataFrame, names: DataFrame, host_fn=None,
-                buckets: DataFrame | None = None, name_map: DataFrame | None = None) -> DataFrame:
+def geo_country(dns: DataFrame, ranges: DataFrame, names: DataFrame, host_fn=None) -> DataFrame:
     """Per host with a valid address: the lowest address, its country code and
     the country's name, 'Unknown' when the code has no name (or no range).
-    Output: ``host, ip_value, country_code, geo_country``. ``buckets`` and
-    ``name_map`` may be prepared join sides (see ``prepared_lookup_sides``)."""
-    best = lowest_address(dns, host_fn)
-    coded = country_code_of(best, ranges, buckets=buckets)
-    if name_map is None:
-        name_map = bounded_broadcast(_name_side(names), MAX_BROADCAST_ROWS)
+    Output: ``host, ip_value, country_code, geo_country``."""
+    coded = country_code_of(lowest_address(dns, host_fn), ranges)
+    name_map = names.select(F.col("country_code").alias("_code"), F.col("country").alias("_name"))
     return coded.join(name_map, coded["country_code"] == name_map["_code"], "left").select(
         "host",
         "ip_value",

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.urls import normalize_host, url_host
-from linkloom.config import checkpointed
-from linkloom.operators.geo import country_by_tld, geo_country, prepared_lookup_sides
+from linkloom.config import stored
+from linkloom.operators.geo import country_by_tld, geo_country
 from linkloom.operators.lookups import ad_host_list, category_per_host
 
 
@@ -37,7 +37,7 @@ class HostLabeler:
     of the host's shortest labelled URL. is_ad: no category and the host is on
     the ad list exactly.
 
-    With ``materialize`` the host-level dimensions are stored once (checkpoint)
+    With ``materialize`` the host-level dimensions are stored once
     so that repeated labelling, such as one call per streaming micro-batch,
     only joins against them.
     """
@@ -46,12 +46,14 @@ class HostLabeler:
                  materialize: bool = False):
         self.cats = category_per_host(categories, host_fn).select(F.col("primary_link").alias("_cat_host"), "category")
         self.ads = ad_host_list(ad_lines, host_fn).select(F.col("host").alias("_ad_host"))
-        self.tld_map, buckets, name_map = prepared_lookup_sides(tlds, ip_ranges, country_names)
-        self.geo = geo_country(dns, ip_ranges, country_names, host_fn, buckets, name_map).select(
+        self.tlds = tlds
+        self.geo = geo_country(dns, ip_ranges, country_names, host_fn).select(
             F.col("host").alias("_geo_host"), "geo_country"
         )
         if materialize:
-            self.cats, self.ads, self.geo = (checkpointed(d) for d in (self.cats, self.ads, self.geo))
+            self.cats = stored(self.cats, "host_categories")
+            self.ads = stored(self.ads, "ad_hosts")
+            self.geo = stored(self.geo, "host_geo_countries")
 
     def label(self, host_counts: DataFrame, keep_source: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
         """``primary_link, country, frequency, category, is_ad`` (and
@@ -62,7 +64,7 @@ class HostLabeler:
             .join(self.ads, F.col("primary_link") == self.ads["_ad_host"], "left")
             .join(self.geo, F.col("primary_link") == self.geo["_geo_host"], "left")
         )
-        labelled = country_by_tld(hosts, self.tld_map, prepared=True)
+        labelled = country_by_tld(hosts, self.tlds)
         country = F.coalesce(F.col("tld_country"), F.col("geo_country"))
         is_ad = F.col("category").isNull() & F.col("_ad_host").isNotNull()
         cols = [
@@ -105,10 +107,9 @@ def host_countries(hosts: DataFrame, lookups) -> DataFrame:
     """``primary_link, country`` of distinct hosts, by the same rule as gold:
     one row per mapping row of the host's TLD, else the country of its lowest
     valid address, else NULL."""
-    tld_map, buckets, name_map = prepared_lookup_sides(lookups.tlds, lookups.ip_ranges, lookups.country_names)
-    geo = geo_country(lookups.dns, lookups.ip_ranges, lookups.country_names, None, buckets, name_map)
+    geo = geo_country(lookups.dns, lookups.ip_ranges, lookups.country_names)
     located = hosts.join(geo, hosts["primary_link"] == geo["host"], "left")
-    return country_by_tld(located, tld_map, prepared=True).select(
+    return country_by_tld(located, lookups.tlds).select(
         "primary_link", F.coalesce("tld_country", "geo_country").alias("country")
     )
 

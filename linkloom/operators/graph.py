@@ -1,18 +1,18 @@
 """The host-to-host link graph of crawled pages and iterative analyses on it.
 
 Iterative jobs (PageRank, components, reachability) run one DataFrame join
-and aggregate per round and cut their lineage with ``checkpoint()`` into the
-session's shared checkpoint folder, so a lost executor recomputes at most the
-rounds since the last checkpoint. Only scalars (counts, a convergence
-measure) ever reach the driver.
+and aggregate per round and store each round's node table in the session's
+shared folder, so a lost executor recomputes at most one round. Only scalars
+(counts, a convergence measure) ever reach the driver.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.config import checkpointed
+from linkloom.config import stored
 from linkloom.functions.urls import url_host
 from linkloom.operators.pages import page_link_arrays
 
@@ -48,79 +48,58 @@ def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("host")).union(edges.select(F.col("dst").alias("host"))).distinct()
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    return checkpointed(df)
-
-
-MAX_BROADCAST_NODES = 2_000_000
+def _kept_by(edges: DataFrame, key: str) -> DataFrame:
+    """Edges partitioned by their join key and kept between rounds, so that a
+    round moves only its node table; a lost partition is built again."""
+    return edges.repartition(key).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def pagerank(
-    graph: DataFrame,
-    damping: float = 0.85,
-    tol: float = 1e-6,
-    max_iter: int = 500,
-    check_every: int = 5,
+    graph: DataFrame, damping: float = 0.85, tol: float = 2e-5, max_iter: int = 500, stored_every: int = 4
 ) -> DataFrame:
     """PageRank over ``src <> dst`` edges weighted by ``links``: ``host, rank``.
 
     r(v) = (1-d)/N + d * (sum over u->v of r(u) * links(u,v) / out(u) + D/N),
-    D the rank held by nodes without out-links, so ranks sum to 1.
-
-    Each round is one shuffle: the rank vector is joined to the edges (as a
-    broadcast when the node count, which is counted, is at most
-    ``MAX_BROADCAST_NODES``; otherwise as a shuffle join), and the products
-    are summed per destination together with a zero row per node, so every
-    node keeps a row. D is a scalar read from the previous round's stored
-    ranks. Every round is checkpointed. Iteration stops once no rank moved by
-    more than ``tol`` (relative) in one round, checked every ``check_every``
-    rounds; the remaining error is then a few times ``tol``.
+    D the rank held by nodes without out-links, so ranks sum to 1. As D/N is the
+    same for all nodes, it only scales the ranks: the rounds leave it out, and
+    the result is divided by its sum.
+
+    Each round joins the ranks to the edges and sums the products per
+    destination together with a base row per node, so every node keeps a row.
+    Every ``stored_every`` rounds the ranks are stored and compared with those
+    stored before. Iteration stops once none moved by more than ``tol``
+    (relative) in between; the remaining error is about as small. Raises
+    RuntimeError if ``max_iter`` rounds are not enough.
     """
     edges = _edges(graph)
     out = edges.groupBy("src").agg(F.sum("links").alias("_out"))
-    nodes = _checkpoint(
-        _nodes(edges)
-        .join(out.select(F.col("src").alias("host"), F.lit(True).alias("has_out")), "host", "left")
-        .select("host", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-    )
-    n = nodes.count()
-    if n == 0:
-        return nodes.select("host", F.lit(None).cast("double").alias("rank"))
-    weighted = _checkpoint(
-        edges.join(out, "src").select("src", "dst", (F.col("links") / F.col("_out")).alias("w"))
-    )
-    zeros = nodes.select(F.col("host").alias("dst"), F.lit(0.0).alias("c"), "has_out")
-    base = (1.0 - damping) / n
-    small = n <= MAX_BROADCAST_NODES
-    ranks = _checkpoint(nodes.select("host", "has_out", F.lit(1.0 / n).alias("rank")))
-
-    def step(r: DataFrame) -> DataFrame:
-        dangling = r.where(~F.col("has_out")).select(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-        current = r.select(F.col("host").alias("src"), "rank")
-        if small:
-            current = F.broadcast(current)
-        sent = weighted.join(current, "src").select(
-            "dst", (F.col("rank") * F.col("w")).alias("c"), F.lit(None).cast("boolean").alias("has_out")
-        )
-        total = sent.unionByName(zeros).groupBy("dst").agg(F.sum("c").alias("c"), F.max("has_out").alias("has_out"))
-        rank = F.lit(base) + F.lit(damping) * (F.col("c") + F.lit(dangling / n))
-        return total.select(F.col("dst").alias("host"), "has_out", rank.alias("rank"))
-
-    done = 0
-    while done < max_iter:
-        for _ in range(check_every - 1):
-            ranks = _checkpoint(step(ranks))
-        previous = ranks
-        ranks = _checkpoint(step(previous))
-        done += check_every
-        delta = (
-            ranks.join(previous.select("host", F.col("rank").alias("prev")), "host")
-            .select(F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank")))
-            .first()[0]
+    weighted = _kept_by(edges.join(out, "src").select("src", "dst", (F.col("links") / F.col("_out")).alias("w")), "src")
+    start = stored(_nodes(edges).select("host", F.lit(1.0 - damping).alias("rank")), "graph_nodes")
+
+    def step(ranks: DataFrame) -> DataFrame:
+        sent = weighted.join(ranks.withColumnRenamed("host", "src"), "src").select(
+            F.col("dst").alias("host"), (F.lit(damping) * F.col("rank") * F.col("w")).alias("rank")
         )
-        if delta is None or delta < tol:
-            break
-    return ranks.select("host", "rank")
+        return sent.unionByName(start).groupBy("host").agg(F.sum("rank").alias("rank"))
+
+    ranks = start
+    try:
+        for _ in range(0, max_iter, stored_every):
+            latest = ranks
+            for _ in range(stored_every):
+                latest = step(latest)
+            latest = stored(latest, "ranks")
+            moved, total = (
+                latest.join(ranks.withColumnRenamed("rank", "before"), "host")
+                .select(F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank")), F.sum("rank"))
+                .first()
+            )
+            ranks = latest
+            if moved is None or moved < tol:  # None: a graph without edges
+                return ranks.select("host", (F.col("rank") / F.lit(total)).alias("rank"))
+    finally:
+        weighted.unpersist()
+    raise RuntimeError(f"ranks still move by more than {tol} after {max_iter} rounds")
 
 
 def connected_components(graph: DataFrame) -> DataFrame:
@@ -128,48 +107,42 @@ def connected_components(graph: DataFrame) -> DataFrame:
     is the smallest host name of the component (binary order).
 
     Min-label propagation with pointer jumping. Each round is one aggregate
-    per host over its own label and its neighbours' labels (the label table
-    is broadcast to the edges when the node count, which is counted, is at
-    most ``MAX_BROADCAST_NODES``), followed by a jump to the label's own
-    label. The same aggregate keeps the previous label, so spotting a change
-    is a scan of the checkpointed round. Rounds stop when no label changes.
+    per host over its own label and its neighbours' labels, followed by a jump
+    to the label's own label. The same aggregate keeps the previous label, so
+    spotting a change is a scan of the stored round. Rounds stop when no label
+    changes.
     """
     edges = _edges(graph)
-    both = _checkpoint(
+    both = _kept_by(
         edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
         .union(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-        .distinct()
+        .distinct(),
+        "b",
     )
-    labels = _checkpoint(
-        both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")).select(
-            F.col("a").alias("host"), "label"
-        )
+    labels = stored(
+        both.groupBy(F.col("a").alias("host")).agg(F.least(F.min("b"), F.first("a")).alias("label")), "labels"
     )
-    n = labels.count()
-    small = n <= MAX_BROADCAST_NODES
-
-    def maybe_broadcast(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
-    while True:
-        neighbour = maybe_broadcast(labels.select(F.col("host").alias("b"), F.col("label").alias("cand")))
+    changed = True
+    while changed:
+        neighbour = labels.select(F.col("host").alias("b"), F.col("label").alias("cand"))
         offers = both.join(neighbour, "b").select(
             F.col("a").alias("host"), "cand", F.lit(None).cast("string").alias("old")
         )
         own = labels.select("host", F.col("label").alias("cand"), F.col("label").alias("old"))
-        spread = offers.unionByName(own).groupBy("host").agg(
-            F.min("cand").alias("label"), F.max("old").alias("old")
+        spread = stored(
+            offers.unionByName(own).groupBy("host").agg(F.min("cand").alias("label"), F.max("old").alias("old")),
+            "spread_labels",
         )
-        hop = maybe_broadcast(spread.select(F.col("host").alias("_h"), F.col("label").alias("_l")))
-        jumped = _checkpoint(
+        hop = spread.select(F.col("host").alias("_h"), F.col("label").alias("_l"))
+        jumped = stored(
             spread.join(hop, spread["label"] == hop["_h"], "left").select(
                 "host", F.least(F.col("label"), F.col("_l")).alias("label"), "old"
-            )
+            ),
+            "labels",
         )
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        changed = not jumped.where(F.col("label") != F.col("old")).isEmpty()
         labels = jumped.select("host", "label")
-        if changed == 0:
-            break
+    both.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("host", F.col("label").alias("component"), "size")
 
@@ -180,12 +153,12 @@ def reachable_hosts(graph: DataFrame, seed: str, max_hops: int | None = None) ->
     one join per hop (adaptive execution broadcasts a small frontier at run
     time); unreachable hosts and an unknown seed give no rows."""
     spark = graph.sparkSession
-    edges = _checkpoint(_edges(graph).select("src", "dst").distinct())
+    edges = _kept_by(_edges(graph).select("src", "dst").distinct(), "src")
     present = edges.where((F.col("src") == seed) | (F.col("dst") == seed)).limit(1).count()
     start = spark.createDataFrame([(seed, 0)], "host string, hops bigint")
     if present == 0:
         return start.limit(0)
-    # Each hop's new hosts are checkpointed once; the visited set is the union
+    # Each hop's new hosts are stored once; the visited set is the union
     # of those stored frontiers, so its lineage stays one level deep.
     levels = [start]
     frontier = start
@@ -203,11 +176,12 @@ def reachable_hosts(graph: DataFrame, seed: str, max_hops: int | None = None) ->
             .join(visited.select("host"), "host", "left_anti")
             .select("host", F.lit(hops).cast("bigint").alias("hops"))
         )
-        nxt = _checkpoint(nxt)
+        nxt = stored(nxt, "frontier")
         if nxt.limit(1).count() == 0:
             break
         levels.append(nxt)
         frontier = nxt
+    edges.unpersist()
     out = levels[0]
     for level in levels[1:]:
         out = out.unionByName(level)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.config import checkpointed, stored
+from linkloom.config import stored
 from linkloom.functions.urls import is_homepage, url_host, utc_day
 
 MAX_URL_LENGTH = 500
@@ -106,8 +106,8 @@ def top_hosts_by_links(links: DataFrame, k: int = 100) -> DataFrame:
     """The k hosts with most link rows: ``rank, primary_link, links, share``;
     share is of all rows, NULL hosts included. Per-host counts are stored once;
     the total is a scalar over them, not a second scan of the links."""
-    counts = checkpointed(
-        links.groupBy(url_host(F.col("url")).alias("primary_link")).agg(F.count(F.lit(1)).alias("links"))
+    counts = stored(
+        links.groupBy(url_host(F.col("url")).alias("primary_link")).agg(F.count(F.lit(1)).alias("links")), "host_links"
     )
     total = counts.select(F.sum("links")).scalar()
     order = [F.col("links").desc(), F.col("primary_link").asc()]

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.config import checkpointed, stored
+from linkloom.config import stored
 from linkloom.functions.urls import url_host, utc_day
 from linkloom.operators.gold import HostLabeler
 
@@ -90,7 +90,7 @@ def ad_percentage_by_country(gold: DataFrame, null_country_as_zero: bool = False
 
 def metrics_report(gold: DataFrame) -> DataFrame:
     """The five metrics stacked as ``metric, country, category, value``."""
-    base = checkpointed(country_category_counts(gold))
+    base = stored(country_category_counts(gold), "country_categories")
     by_country = base.groupBy("country").agg(
         F.sum("domains").alias("domains"), F.sum("ad_domains").alias("ad_domains")
     )

@@ -1,37 +1,31 @@
-"""Size checks before broadcasting a join side."""
+"""Fitting joins and partitions to the size of the data."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 256 << 20
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after counting that it holds at most ``max_rows``.
-
-    The count reads at most ``max_rows + 1`` rows. A larger table is returned
-    unchanged, and Spark plans a shuffle join for it instead (with adaptive
-    execution splitting skewed keys).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
+def broadcast_names(names: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Broadcast a stored one-column table of texts if they hold at most ``max_bytes``.
 
-def bounded_broadcast_all(frames: list[DataFrame], max_rows: int) -> list[DataFrame]:
-    """``bounded_broadcast`` for several small tables with one counting job."""
-    tagged = [df.limit(max_rows + 1).select(F.lit(i).alias("_i")) for i, df in enumerate(frames)]
-    union = tagged[0]
-    for t in tagged[1:]:
-        union = union.unionByName(t)
-    counts = {r["_i"]: r["n"] for r in union.groupBy("_i").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return [F.broadcast(df) if counts.get(i, 0) <= max_rows else df for i, df in enumerate(frames)]
+    Meant for lists that select rows with large bodies, where Spark's own limit
+    would make it shuffle the bodies. Beyond ``max_bytes`` Spark picks the join.
+    """
+    held = names.select(F.sum(F.octet_length(names.columns[0]))).first()[0] or 0
+    return F.broadcast(names) if held <= max_bytes else names
 
 
 def spread_for_python(df: DataFrame) -> DataFrame:
     """Spread rows over all cores before a Python stage when the input has
     fewer partitions than the cluster has task slots (a file stored as one
     row group arrives as one partition). Inputs already split that finely
-    are left alone, so large scans pay no extra shuffle."""
+    are left alone, so large scans pay no extra shuffle.
+
+    ``df`` should be a scan with filters or joins to small stored tables, as
+    Spark runs any shuffle in it to tell its partitions."""
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= slots:
         return df

@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.config import checkpointed, run_dir, stored
+from linkloom.config import run_dir, stored
 from linkloom.functions.urls import ipv4_text, url_host
 from linkloom.operators import approx, flows, geo, graph, links as link_ops, lookups as lookup_ops, metrics, pages, quality
 from linkloom.operators.gold import HostLabeler, build_gold_from, host_countries, host_frequency, label_hosts
@@ -203,7 +203,7 @@ def ad_list_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scheme_share_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incoming http and https links per country; the link table is aggregated once."""
-    per_host = checkpointed(metrics.scheme_counts_per_host(tables.links(spark, tables_dir)))
+    per_host = stored(metrics.scheme_counts_per_host(tables.links(spark, tables_dir)), "scheme_counts")
     lk = _lookups(spark, tables_dir)
     gold = label_hosts(
         per_host.select(F.col("host").alias("primary_link"), F.col("rows").alias("frequency")),
@@ -322,8 +322,8 @@ def host_link_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stored_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The host graph, parsed once and checkpointed for the iterative jobs."""
-    return checkpointed(graph.host_link_graph(tables.warc_records(spark, tables_dir)))
+    """The host graph, parsed once and stored for the iterative jobs."""
+    return stored(graph.host_link_graph(tables.warc_records(spark, tables_dir)), "host_graph")
 
 
 def host_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -353,7 +353,7 @@ def host_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def host_rank_report(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The most central hosts of the crawl graph per country, with their gold labels."""
-    ranks = checkpointed(graph.pagerank(_stored_graph(spark, tables_dir)))
+    ranks = graph.pagerank(_stored_graph(spark, tables_dir))
     return metrics.host_rank_report(ranks, _gold(spark, tables_dir), k)
 
 

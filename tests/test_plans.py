@@ -57,11 +57,30 @@ def test_late_rows_window_is_partitioned(spark, data_dir):
     assert "hashpartitioning(_block" in text
 
 
-def test_stored_results_are_sized_by_rows(spark):
-    from linkloom.config import checkpointed
-
-    small = spark.range(1000).repartition(40)
-    assert checkpointed(small).rdd.getNumPartitions() == 1
-    wide = spark.range(2500).repartition(40)
-    assert checkpointed(wide, rows_per_partition=1000).rdd.getNumPartitions() == 3
-    assert checkpointed(wide, rows_per_partition=1000).count() == 2500
+def test_stored_results_are_sized_by_bytes(spark):
+    from linkloom.config import stored
+
+    rows = spark.range(1000).repartition(40)
+    assert stored(rows, "small").count() == 1000
+    assert len(stored(rows.groupBy("id").count(), "small").inputFiles()) < 8
+
+
+def test_rounds_leave_the_edges_where_they_are(spark):
+    """With broadcasts off, joining ranks to the kept edges must shuffle the ranks alone."""
+    from linkloom.operators.graph import _kept_by
+
+    edges = spark.range(1000).selectExpr("cast(id % 50 as string) src", "cast(id as string) dst")
+    ranks = spark.range(50).selectExpr("cast(id as string) src", "1.0d rank")
+    kept = _kept_by(edges, "src")
+    assert kept.count() == 1000
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = kept.join(ranks, "src")
+        assert joined.count() == 1000
+        text = plan(joined)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        kept.unpersist()
+    outside_cache = text.split("InMemoryRelation")[0]
+    assert outside_cache.count("Exchange hashpartitioning") <= 1, text
