@@ -36,6 +36,12 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/linkloom/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """A folder that later runs find again, in later sessions too if they set ``spark.checkpoint.dir``."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or shared_root(spark)
+    return f"{root.rstrip('/')}/linkloom/{name}"
+
+
 def local_path(path: str) -> str:
     """Turn a ``file:`` URI into a plain path for Python file APIs."""
     if path.startswith("file://"):

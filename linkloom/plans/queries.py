@@ -10,13 +10,15 @@ location.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import datetime, timezone
+from zlib import crc32
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.config import run_dir, stored
+from linkloom.config import lasting_dir, run_dir, stored
 from linkloom.functions.urls import ipv4_text, url_host
 from linkloom.operators import approx, flows, geo, graph, links as link_ops, lookups as lookup_ops, metrics, pages, quality
 from linkloom.operators.gold import HostLabeler, build_gold_from, host_countries, host_frequency, label_hosts
@@ -101,32 +103,43 @@ def dns_answer_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.dns_answer_validation(_lookups(spark, tables_dir).dns)
 
 
-def resolve_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def resolve_hosts(spark: SparkSession, tables_dir: str, answers: str | None = None) -> DataFrame:
     """Resolve hosts without a TLD country once and store the answers.
 
-    Hosts already in the answer table are skipped, so a second run over the
-    same links resolves nothing new. Returns the stored answers.
+    ``answers`` is the folder of the answer table; by default each folder of
+    tables has its own in the shared folder. Hosts that it holds are not looked
+    up again, so a second run over the same links resolves nothing. Returns the
+    answers for the hosts of these links.
     """
     lk = _lookups(spark, tables_dir)
-    answers = f"{run_dir(spark, 'resolved_hosts')}/answers"
+    if answers is None:
+        answers = lasting_dir(spark, f"resolved_hosts-{crc32(tables_dir.rstrip('/').encode()):08x}")
     hosts = geo.country_by_tld(_link_hosts(spark, tables_dir), lk.tlds).where(
         F.col("tld_country").isNull()
     ).select(F.col("primary_link").alias("host"))
-    return resolve_into(spark, hosts, lk, answers)
+    known = resolve_into(hosts, answers, lambda new: geo.resolve_hosts(new, lk.dns, lk.ip_ranges, lk.country_names))
+    return known.join(hosts, "host", "left_semi")
 
 
-def resolve_into(spark: SparkSession, hosts: DataFrame, lk, answers: str) -> DataFrame:
-    """Append answers for hosts not yet in the table at ``answers``; return the table."""
+def resolve_into(hosts: DataFrame, answers: str, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Append answers for hosts not yet in the table at ``answers``; return the table.
+
+    ``resolve`` gets the new hosts (``host``) and answers each with ``host, ip,
+    country_code, country, error``: from a snapshot (``geo.resolve_hosts``) or
+    by live lookups (``geo.resolve_hosts_with``).
+    """
+    spark = hosts.sparkSession
     schema = "host string, ip string, country_code string, country string, error string, resolved_at timestamp"
+    new = hosts.distinct()
     try:
-        known = spark.read.schema(schema).parquet(answers).select("host")
-        todo = hosts.distinct().join(known, "host", "left_anti")
+        new = new.join(spark.read.schema(schema).parquet(answers), "host", "left_anti")
     except AnalysisException:  # no answer table yet: every host is new
-        todo = hosts.distinct()
-    fresh = geo.resolve_hosts(todo, lk.dns, lk.ip_ranges, lk.country_names).withColumn(
-        "resolved_at", F.lit(datetime.now(timezone.utc)).cast("timestamp")
-    )
-    fresh.write.mode("append").parquet(answers)
+        pass
+    new = stored(new, "hosts_to_resolve")
+    if not new.isEmpty():
+        resolve(new).withColumn("resolved_at", F.lit(datetime.now(timezone.utc)).cast("timestamp")).write.mode(
+            "append"
+        ).parquet(answers)
     return spark.read.schema(schema).parquet(answers).select("host", "ip", "country_code", "country", "error")
 
 
