@@ -1,8 +1,9 @@
 """Removes the lines that a site repeats on many of its pages.
 
 A line is boilerplate on a host when the share of the host's pages that contain
-it exceeds a ratio. Exact copies of a page count once, in the line's count and
-in the host's total, so a page that was merely crawled often keeps its text.
+it exceeds a ratio; a host with few pages must have it on all of them. Exact
+copies of a page count once, in the line's count and in the host's total, so a
+page that was merely crawled often keeps its text.
 """
 
 from __future__ import annotations
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 
 from linkloom.config import stored
 
+#: On a host with few pages, a page of which repeated lines make up more than this is a near copy of another one.
+NEAR_COPY = 0.9
+
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
@@ -21,13 +25,15 @@ def _line_id(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text", max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
-    """``host, boilerplate``: per host, the ids of the lines on over ``max_ratio`` of its pages.
+def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text", max_ratio: float = 0.01, min_pages: int = 5) -> DataFrame:
+    """``host, few, boilerplate``: per host, the ids of the lines on over ``max_ratio`` of its pages.
 
-    A line must also occur on ``min_pages`` pages, so small hosts keep chance
-    repeats. A host has at most (lines per page / ``max_ratio``) such lines.
-    Lines are compared within a host only, which makes a clash of their 64-bit
-    hashes improbable even over trillions of lines. Null hosts form one host.
+    A line must also occur on ``min_pages`` pages, so that chance repeats stay.
+    Hosts with fewer pages are marked ``few``; there it must occur on all
+    pages, which are two at least. A host has at most (lines per page /
+    ``max_ratio``) such lines. Lines are compared within a host only, which
+    makes a clash of their 64-bit hashes improbable even over trillions of
+    lines. Null hosts form one host.
     """
     # Every page also gets a null line, whose count is the host's number of pages.
     lines = F.filter(_lines(F.col(text)), lambda line: F.trim(line) != "")
@@ -37,29 +43,34 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text",
         .select(F.col(host).alias("host"), F.xxhash64(text).alias("page"), F.explode(page_lines).alias("line"))
         .distinct()
         .groupBy("host", "line").count()
-        .where(F.col("count") >= min_pages)
+        .where(F.col("count") >= min(2, min_pages))
     )
     repeated = stored(counts, "repeated_lines")
     totals = repeated.where("line is null").select(F.col("host").alias("of_host"), F.col("count").alias("pages"))
     return (
         repeated.where("line is not null")
         .join(totals, F.col("host").eqNullSafe(F.col("of_host")))
-        .where(F.col("count") > max_ratio * F.col("pages"))
-        .groupBy("host").agg(F.collect_list("line").alias("boilerplate"))
+        .where((F.col("count") > max_ratio * F.col("pages")) & (F.col("count") >= F.least(F.lit(min_pages), F.col("pages"))))
+        .groupBy("host", (F.col("pages") < min_pages).alias("few")).agg(F.collect_list("line").alias("boilerplate"))
     )
 
 
-def drop_boilerplate(docs: DataFrame, host: str = "source", text: str = "text", max_ratio: float = 0.1, min_pages: int = 5, dropped: str | None = None) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, host: str = "source", text: str = "text", max_ratio: float = 0.01, min_pages: int = 5, dropped: str | None = None) -> DataFrame:
     """``docs`` with the boilerplate lines of each row's host taken out of its text.
 
     Every row stays, also one whose text becomes empty; null texts stay null
-    and blank lines stay in place. ``dropped`` names an optional new column for
-    the number of lines taken out.
+    and blank lines stay in place. On a host with fewer than ``min_pages``
+    pages, near copies of one text share nearly all lines; such pages are left
+    whole, as the text would be lost with its copies. ``dropped`` names an
+    optional new column for the number of lines taken out.
     """
     known = stored(boilerplate_lines(docs, host, text, max_ratio, min_pages), "boilerplate")
     own = docs.alias("docs").join(known.alias("known"), F.col(f"docs.`{host}`").eqNullSafe(F.col("known.host")), "left")
     listed, old = F.col("known.boilerplate"), F.col(f"docs.`{text}`")
     kept = F.filter(_lines(old), lambda line: ~F.array_contains(listed, _line_id(line)) | (F.trim(line) == ""))
+    # Only hosts with few pages have the lengths compared.
+    copied = F.col("known.few") & (F.length(F.array_join(kept, "\n")) < (1 - NEAR_COPY) * F.length(old))
+    kept = F.when(copied, _lines(old)).otherwise(kept)
     new = F.when(listed.isNull(), old).otherwise(F.array_join(kept, "\n"))
     columns = [new.alias(c) if c == text else F.col(f"docs.`{c}`") for c in docs.columns]
     if dropped:

@@ -38,7 +38,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines that its source repeats on over a tenth of its pages."""
+    """Every document without the lines that its source repeats on over a hundredth of its pages."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     return lines.drop_boilerplate(docs, dropped="dropped_lines")
 

@@ -35,6 +35,23 @@ def test_number_of_dropped_lines_and_clashing_columns(spark):
     assert sorted(rows_of(got)) == [(i, "h", str(i), i, "k", 2) for i in range(8)]
 
 
+def test_lines_on_few_pages_of_a_large_host_go_and_chance_repeats_stay(spark):
+    shares = {"on two in a hundred": 50, "on four in a hundred": 25, "on a tenth": 10}
+    docs = [(i, "h", "\n".join([f"text {i}", *(line for line, step in shares.items() if i % step == 0), *(["chance"] if i < 4 else [])])) for i in range(300)]
+    got = lines.drop_boilerplate(spark.createDataFrame(docs, "doc_id bigint, source string, text string"))
+    assert sorted(rows_of(got)) == [(i, "h", f"text {i}\nchance" if i < 4 else f"text {i}") for i in range(300)]
+
+
+def test_hosts_with_few_pages_lose_the_lines_of_all_their_pages(spark):
+    article = "\n".join(f"line {i} of an article that was saved twice" for i in range(20))
+    docs = [(i, "three", f"menu\ntext {i}" + "\non two" * (i < 2)) for i in range(3)] + [(10, "two", "menu\na"), (11, "two", "menu\nb")]
+    docs += [(20, "one", "menu\ntext"), (21, "one", "menu\ntext"), (30, "near copies", f"{article}\n10:15"), (31, "near copies", f"{article}\n10:16")]
+    want = [(0, "three", "text 0\non two"), (1, "three", "text 1\non two"), (2, "three", "text 2"), (10, "two", "a"), (11, "two", "b"), *docs[5:]]
+    got = lines.drop_boilerplate(spark.createDataFrame(docs, "doc_id bigint, source string, text string"), dropped="n")
+    assert sorted(r[:3] for r in rows_of(got)) == want
+    assert {r["doc_id"]: r["n"] for r in got.collect()} == {r[0]: int(r[0] < 20) for r in docs}
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id bigint, source string, text string")
     assert lines.drop_boilerplate(df).count() == 0
