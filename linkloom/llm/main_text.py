@@ -28,8 +28,13 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
-#: Tags that a new tag of the same kind, or a block around it, closes when the page forgets to.
-CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
+#: Tags that can stand in a head; any other one ends it.
+IN_HEAD = frozenset("base link meta title script style noscript template".split())
+#: Open tags that a new tag closes when the page leaves out their end; every new block closes an open ``p``.
+CLOSES = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"},
+    **dict.fromkeys(("thead", "tbody", "tfoot"), {"td", "th", "tr", "thead", "tbody", "tfoot"}), "option": {"option"},
+}
 #: Words in class, id and role that name page furniture.
 FURNITURE_WORDS = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs footer sidebar aside widget ad ads adv advert adverts advertisement advertising banner "
@@ -58,38 +63,70 @@ HINT = re.compile(r"[a-z]+")
 
 
 class _Blocks(HTMLParser):
-    """Collects ``(text, characters inside links, number of the article or 0)`` of every block outside page furniture."""
+    """Collects ``(text, characters inside links, number of the article or 0)`` of every block outside page furniture.
+
+    A link ends at its end tag, at the next ``a`` or with the element around
+    it. One that is never ended counts only in the block where it begins.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int]] = []
-        self.open: list[tuple[str, bool, bool, int]] = []  # tag, silent, furniture, article
-        self.silent, self.furniture, self.article = False, False, 0
-        self.links = self.articles = self.linked = 0
+        self.found: list[tuple[str, int, int, int, int]] = []  # text, characters in own links, in a link from before, that link, article
+        self.open: list[tuple[str, bool, bool, int, int]] = []  # tag, then silent, furniture, article and link around it
+        self.silent, self.furniture, self.article, self.link = False, False, 0, 0
+        self.articles = self.links = 0
+        self.over = 0  # links up to this number are over
+        self.ended: set[int] = set()  # links with an end tag
         self.parts: list[str] = []
+        self.first_link, self.linked, self.carried, self.carrier = 1, 0, 0, 0
+
+    @property
+    def blocks(self) -> list[tuple[str, int, int]]:
+        return [(text, linked + (carried if carrier in self.ended else 0), article) for text, linked, carried, carrier, article in self.found]
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text and not self.furniture:
-            self.blocks.append((text, self.linked, self.article))
+            self.found.append((text, self.linked, self.carried, self.carrier, self.article))
         self.parts.clear()
-        self.linked = 0
+        self.first_link, self.linked, self.carried, self.carrier = self.links + 1, 0, 0, 0
+
+    def close_open(self, tag: str) -> None:
+        """Leave the elements whose end tag is left out before ``tag``."""
+        closed, found = CLOSES.get(tag, ()), None
+        for at in range(len(self.open) - 1, -1, -1):
+            name = self.open[at][0]
+            if name == "p" or name in closed:
+                found = at
+            elif name not in INLINE:
+                break
+        if found is not None:
+            self.leave(found)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "a":
-            self.links += 1
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag in INLINE:
             if tag == "br":
                 self.parts.append(" ")
             if tag in VOID:
                 return
+            if tag == "a":
+                self.end_inline("a")
         else:
             self.end_block()
             if tag in VOID:
                 return
-            if tag in CLOSED_BY_NEXT and self.open and self.open[-1][0] == tag:
-                self.leave(len(self.open) - 1)
-        self.open.append((tag, self.silent, self.furniture, self.article))
+            if tag not in SILENT:
+                self.close_open(tag)
+        self.open.append((tag, self.silent, self.furniture, self.article, self.link))
+        if tag == "a":
+            self.over = self.links
+            names = {name for name, _ in attrs}
+            # With a name alone it is the target of links.
+            if "href" in names or not names & {"name", "id"}:
+                self.links += 1
+                self.link = self.links
         if tag in SILENT:
             self.silent = True
         elif tag in FURNITURE or tag == "header" and not self.article:
@@ -106,26 +143,45 @@ class _Blocks(HTMLParser):
                 self.furniture = True
 
     def leave(self, at: int) -> None:
-        _, self.silent, self.furniture, self.article = self.open[at]
+        _, self.silent, self.furniture, self.article, self.link = self.open[at]
         del self.open[at:]
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.leave(len(self.open) - 1)
+
+    def end_inline(self, tag: str) -> None:
+        for at in range(len(self.open) - 1, -1, -1):
+            if self.open[at][0] == tag:
+                self.leave(at)
+            if not self.open[at:] or self.open[at][0] not in INLINE:
+                break
+
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
-            self.links = max(0, self.links - 1)
-        if tag not in INLINE:
-            self.end_block()
+            if self.link > self.over:
+                self.ended.add(self.link)
+            self.over = self.links
+        if tag in INLINE:
+            self.end_inline(tag)
+            return
+        self.end_block()
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
                 self.leave(at)
                 break
-            if tag in INLINE and self.open[at][0] not in INLINE:
-                break
 
     def handle_data(self, data: str) -> None:
+        if self.silent and data.strip():
+            self.end_head()
         if not self.silent:
             self.parts.append(data)
-            if self.links:
-                self.linked += len(data.strip())
+            if self.link > self.over:
+                if self.link >= self.first_link:
+                    self.linked += len(data.strip())
+                else:
+                    self.carried += len(data.strip())
+                    self.carrier = self.link
 
 
 def decide(text: str, linked: int) -> bool | None:
@@ -167,8 +223,9 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    keep = inherit([decide(text, linked) for text, linked, _ in parser.blocks], [article for *_, article in parser.blocks])
-    return "\n".join(block[0] for block, good in zip(parser.blocks, keep) if good)
+    blocks = parser.blocks
+    keep = inherit([decide(text, linked) for text, linked, _ in blocks], [article for *_, article in blocks])
+    return "\n".join(block[0] for block, good in zip(blocks, keep) if good)
 
 
 def main_text_column(html: Column) -> Column:

@@ -20,6 +20,15 @@ PROSE = "It was the best of the days that they had seen, and all of it was on th
         ("<article><header><h1>Head</h1></header><p>x</article><aside>y</aside><header>z</header>", "Head\nx"),
         ("<article><p>a<form><input><label>Name</label></form><p hidden>b<p>c</article>", "a\nc"),
         ("</div></p><p>x</b></article>y", "x\ny"),
+        # End tags that may be left out, and links that are never ended.
+        (f"<html><head><meta charset=utf-8><title>T</title><body><p>{PROSE}", PROSE),
+        (f"<head><title>T</title><script>x</script><p>{PROSE}", PROSE),
+        (f"<head><title>T</title>{PROSE}", PROSE),
+        (f"<body><a name=top><article><h1>Head</h1><p>{PROSE}</article>", f"Head\n{PROSE}"),
+        (f"<article><p><a href=1>x<a href=2>y</a> {PROSE}<p>{PROSE}</article>", f"xy {PROSE}\n{PROSE}"),
+        (f"<article><a href=1>Up<p>{PROSE}<p>{PROSE}</article>", f"{PROSE}\n{PROSE}"),
+        (f"<article><p>{PROSE}</p><a href=1><div><p>{PROSE}</p></div></a></article>", PROSE),
+        (f"<p hidden><b>x<div>{PROSE}</div><table><tr><td hidden>y<tr><td>{PROSE}</table>", f"{PROSE}\n{PROSE}"),
     ],
 )
 def test_main_text(html, text):
