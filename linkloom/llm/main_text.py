@@ -1,7 +1,9 @@
 """Extracts the main text of web pages with two passes of block rules.
 
 A page is cut into blocks at its block-level tags; parts of the page marked as
-menus, notices, comments and the like are left out. The first pass decides each
+menus, notices, comments and the like are left out. Where only a class, id or
+role says so, the part stays if it holds most of the article, or if its id just
+repeats its headline. The first pass decides each
 block by itself: blocks made of links are bad, blocks with enough text and
 enough stop words are good, short or unusual ones stay open. The second pass
 gives each open block the label of its nearest decided neighbour. The edges of
@@ -12,7 +14,9 @@ keeps its headline and its one-word paragraphs.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column
@@ -35,7 +39,8 @@ CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"},
     **dict.fromkeys(("thead", "tbody", "tfoot"), {"td", "th", "tr", "thead", "tbody", "tfoot"}), "option": {"option"},
 }
-#: Words in class, id and role that name page furniture.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Words in class, id and role that hint at page furniture.
 FURNITURE_WORDS = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs footer sidebar aside widget ad ads adv advert adverts advertisement advertising banner "
     "sponsor sponsored promo promotion cookie cookies consent gdpr notice alert popup modal overlay newsletter subscribe signup login share sharing "
@@ -62,6 +67,16 @@ WORD = re.compile(r"[^\W\d_]+")
 HINT = re.compile(r"[a-z]+")
 
 
+class _Found(NamedTuple):
+    text: str
+    linked: int  # characters in links that begin in the block
+    carried: int  # characters in a link from before
+    carrier: int  # that link
+    article: int
+    inner: tuple[bool, int]  # the innermost article or main element: whether it is an article, and its number
+    hints: tuple[int, ...]  # the elements around it whose attributes hint at furniture
+
+
 class _Blocks(HTMLParser):
     """Collects ``(text, characters inside links, number of the article or 0)`` of every block outside page furniture.
 
@@ -71,10 +86,13 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[str, int, int, int, int]] = []  # text, characters in own links, in a link from before, that link, article
-        self.open: list[tuple[str, bool, bool, int, int]] = []  # tag, then silent, furniture, article and link around it
+        self.found: list[_Found] = []
+        self.open: list[tuple] = []  # tag, then silent, furniture, article, link, inner and hints around it
         self.silent, self.furniture, self.article, self.link = False, False, 0, 0
-        self.articles = self.links = 0
+        self.inner: tuple[bool, int] = (False, 0)
+        self.hints: tuple[int, ...] = ()
+        self.ids: list[list[str]] = []  # for each hint, the words of the id if it comes from the id alone
+        self.articles = self.inners = self.links = 0
         self.over = 0  # links up to this number are over
         self.ended: set[int] = set()  # links with an end tag
         self.parts: list[str] = []
@@ -82,12 +100,34 @@ class _Blocks(HTMLParser):
 
     @property
     def blocks(self) -> list[tuple[str, int, int]]:
-        return [(text, linked + (carried if carrier in self.ended else 0), article) for text, linked, carried, carrier, article in self.found]
+        furniture = self.hinted_furniture()
+        return [(b.text, b.linked + (b.carried if b.carrier in self.ended else 0), b.article) for b in self.found if furniture.isdisjoint(b.hints)]
+
+    def hinted_furniture(self) -> set[int]:
+        """The hints that hold: not those around most of the longest article, or else of the page, nor ids made from a headline."""
+        if not self.ids:
+            return set()
+        sizes, first = Counter(), {}
+        for block in self.found:
+            sizes[block.inner] += len(block.text)
+            for hint in block.hints:
+                first.setdefault(hint, block.text)
+        core = max(sizes, key=lambda inner: (inner[0], sizes[inner]), default=None)
+        whole = not core or not core[0]
+        inside = Counter()
+        for block in self.found:
+            if whole or block.inner == core:
+                inside.update(dict.fromkeys(block.hints, len(block.text)))
+        most = (sum(sizes.values()) if whole else sizes[core]) / 2
+        return {
+            hint for hint, words in enumerate(self.ids)
+            if inside[hint] <= most and (FURNITURE_WORDS.issuperset(words) or words != HINT.findall(first.get(hint, "").lower()))
+        }
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text and not self.furniture:
-            self.found.append((text, self.linked, self.carried, self.carrier, self.article))
+            self.found.append(_Found(text, self.linked, self.carried, self.carrier, self.article, self.inner, self.hints))
         self.parts.clear()
         self.first_link, self.linked, self.carried, self.carrier = self.links + 1, 0, 0, 0
 
@@ -119,7 +159,7 @@ class _Blocks(HTMLParser):
                 return
             if tag not in SILENT:
                 self.close_open(tag)
-        self.open.append((tag, self.silent, self.furniture, self.article, self.link))
+        self.open.append((tag, self.silent, self.furniture, self.article, self.link, self.inner, self.hints))
         if tag == "a":
             self.over = self.links
             names = {name for name, _ in attrs}
@@ -131,6 +171,9 @@ class _Blocks(HTMLParser):
             self.silent = True
         elif tag in FURNITURE or tag == "header" and not self.article:
             self.furniture = True
+        if tag in ARTICLE:
+            self.inners += 1
+            self.inner = (tag == "article", self.inners)
         if tag in ARTICLE and not self.article:
             self.articles += 1
             self.article = self.articles
@@ -138,12 +181,16 @@ class _Blocks(HTMLParser):
             values = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role", "hidden", "aria-hidden", "style")}
             if "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in values.get("style", "").replace(" ", ""):
                 self.silent = True
-            words = set(HINT.findall(" ".join(values.get(k, "") for k in ("class", "id", "role"))))
-            if words & FURNITURE_WORDS or "header" in words and not self.article:
-                self.furniture = True
+            if tag in HEADINGS:
+                return
+            named, others = HINT.findall(values.get("id", "")), HINT.findall(values.get("class", "") + " " + values.get("role", ""))
+            furniture = FURNITURE_WORDS if self.article else FURNITURE_WORDS | {"header"}
+            if not furniture.isdisjoint(named + others):
+                self.hints += (len(self.ids),)
+                self.ids.append(named if furniture.isdisjoint(others) else [])
 
     def leave(self, at: int) -> None:
-        _, self.silent, self.furniture, self.article, self.link = self.open[at]
+        _, self.silent, self.furniture, self.article, self.link, self.inner, self.hints = self.open[at]
         del self.open[at:]
 
     def end_head(self) -> None:

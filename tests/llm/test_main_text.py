@@ -29,6 +29,13 @@ PROSE = "It was the best of the days that they had seen, and all of it was on th
         (f"<article><a href=1>Up<p>{PROSE}<p>{PROSE}</article>", f"{PROSE}\n{PROSE}"),
         (f"<article><p>{PROSE}</p><a href=1><div><p>{PROSE}</p></div></a></article>", PROSE),
         (f"<p hidden><b>x<div>{PROSE}</div><table><tr><td hidden>y<tr><td>{PROSE}</table>", f"{PROSE}\n{PROSE}"),
+        # Names that only sound like page furniture.
+        (f"<article><h2 id=social-impact>Social impact</h2><p>{PROSE}<h2 id=search-results class=share>Results</h2><p>{PROSE}</article>", f"Social impact\n{PROSE}\nResults\n{PROSE}"),
+        (f"<div class='content right-sidebar'><article><p>{PROSE}</article></div>", PROSE),
+        (f"<main><div class='post no-comments'><h1>Head</h1><p>{PROSE}</div></main>", f"Head\n{PROSE}"),
+        (f"<div class='post no-comments'><h1>Head</h1><p>{PROSE}</div><div class=sidebar><p>{PROSE}</div>", f"Head\n{PROSE}"),
+        (f"<main><p>{PROSE}<p>{PROSE}<section id=related-work><h2>Related work</h2><p>{PROSE}</section></main>", f"{PROSE}\n{PROSE}\nRelated work\n{PROSE}"),
+        (f"<main><article><p>{PROSE}</article><div id=comments><h2>Comments</h2><p>{PROSE}<p>{PROSE}</div></main>", PROSE),
     ],
 )
 def test_main_text(html, text):
