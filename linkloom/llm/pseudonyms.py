@@ -18,9 +18,22 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
-MAIL = r"(?<![\w.+-])[\w.+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+#: Chinese, Japanese, Thai, Lao, Myanmar and Khmer have no spaces; a mail address can follow the word before it directly.
+UNSPACED = r"\u2E80-\u2FDF\u3005\u3007\u3040-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF"
+MAIL_CHAR = rf"[\p{{L}}\p{{M}}\p{{N}}_.+\-&&[^{UNSPACED}]]"
+MAIL = (
+    rf"(?:(?<!{MAIL_CHAR}){MAIL_CHAR}{{1,64}}+|(?=[^\x00-\x7F])(?<![{UNSPACED}])[{UNSPACED}]{{1,64}}+)"
+    r"@[\p{L}\p{M}\p{N}-]+(?:\.[\p{L}\p{M}\p{N}-]+)*\.[A-Za-z0-9-]+"
+)
 SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])"
-PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
+#: Area and exchange codes of North America start with 2 to 9 and do not end in 11.
+CODE = r"[2-9](?!11)\d{2}"
+PHONE = (
+    r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
+    rf"|(?<![\w(])\({CODE}\)[ .-]?{CODE}[ .-]?\d{{4}}(?!\d)"
+    # A leading 1 stays outside, so that the number is linked to its other forms.
+    rf"|(?=[2-9]\d\d[ .-])(?:(?<![\w.+-])|(?<=(?<![\w.+-])1[ .-])){CODE}[ .-]{CODE}[ .-]\d{{4}}(?![.-]?\d)"
+)
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![/.-]?\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
@@ -43,7 +56,7 @@ transform(transform(found, v -> named_struct('old', v, 'digits', regexp_replace(
   'kind', CASE
     WHEN v.old LIKE '%@%' THEN 'mail'
     WHEN v.old RLIKE '^[0-9a-fA-F]{{32,}}$' THEN 'secret'
-    WHEN v.old RLIKE '^[+(]' THEN 'phone'
+    WHEN v.old RLIKE '^[+(]|^[0-9]{{3}}[ .-][0-9]{{3}}[ .-][0-9]{{4}}$' THEN 'phone'
     WHEN v.layout IS NOT NULL THEN CASE WHEN datediff(try_to_date(v.old, v.layout), DATE'{FIRST_DAY}') BETWEEN 0 AND {DAY_PARTS[0] * DAY_PARTS[1] - 1} THEN 'date' END
     WHEN v.old LIKE '%.%' THEN CASE WHEN forall(split(v.old, '[.]'), o -> int(o) < 256) THEN 'address' END
     WHEN length(v.digits) = 9 THEN CASE WHEN NOT v.old RLIKE '^(?:000|666|9..)-|-00-|-0000$' THEN 'social' END

@@ -38,6 +38,26 @@ def test_values_keep_their_format_and_stay_linked(spark):
     assert texts(spark, ["2024-02-29"], "other") != texts(spark, ["2024-02-29"])
 
 
+def test_all_forms_of_a_national_phone_number_get_the_same_digits(spark):
+    forms = ["415-555-0132", "415.555.0132", "415 555 0132", "415 555-0132", "(415) 555 0132", "(415) 555-0132", "(415)555.0132", "1-415-555-0132", "+1 415 555 0132"]
+    new = texts(spark, [f"Call {form}, or come." for form in forms])
+    assert [n for _, n in new] == [1] * len(forms)
+    assert [re.sub(r"\d", "0", t) for t, _ in new] == [re.sub(r"\d", "0", f"Call {form}, or come.") for form in forms]
+    digits = {re.sub(r"\D", "", t)[-10:] for t, _ in new}
+    assert len(digits) == 1 and digits != {"4155550132"}
+    others = ["115-555-0132", "411-555-0132", "415-155-0132", "415-555-01321", "415-555-0132-7", "x415-555-0132"]
+    assert texts(spark, others) == [(t, 0) for t in others]
+
+
+def test_mail_names_of_all_scripts_are_replaced_whole(spark):
+    mails = ["jürgen@x.de", "bürgen@x.de", "ju\u0308rgen@x.de", "иван.п@x.de", "王小明@x.de", "rgen@x.de", "jane@müller.de"]
+    new = [t for t, _ in texts(spark, [f"An {m} bitte" for m in mails])]
+    assert all(re.fullmatch(r"An u[0-9a-f]{15}@(x|müller)\.de bitte", t) for t in new), new
+    assert len(set(new)) == len(mails)
+    after_text, alone = texts(spark, ["联系jane@x.com谢谢", "jane@x.com"])
+    assert after_text == (f"联系{alone[0]}谢谢", 1)
+
+
 def test_valid_cards_stay_valid_and_distinct_values_stay_distinct(spark):
     cards = [c for c in (f"40000000000{i:05d}" for i in range(3000)) if luhn(c)]
     new = [t for t, _ in texts(spark, cards)]
