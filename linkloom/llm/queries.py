@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.llm import bpe, decontaminate, lines, main_text, pseudonyms, shards, simhash, token_counts, top_k, toxicity
+from linkloom.config import stored
+from linkloom.llm import bpe, decontaminate, lines, main_text, pseudonyms, quality, shards, simhash, token_counts, top_k, toxicity
 
 #: Tokens of a model's context, above which a text has to be cut.
 TOKEN_LIMIT = 1024
@@ -111,6 +112,14 @@ def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontaminate.benchmark_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
 
 
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document measures, and whether it is kept by the limits of its language and source."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "lang", "source", "text")
+    judged = quality.judge(stored(quality.measure(docs).drop("text"), "measured_texts"))
+    fields = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    return judged.select("doc_id", *[f"text_quality.{f}" for f in fields], "kept")
+
+
 def keep_clean_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that the toxicity model does not reject."""
     model = toxicity.fit(docs, _toxicity_labels(spark, tables_dir))
