@@ -52,9 +52,8 @@ def repeated_window_words(words: Column, width: int = WINDOW) -> Column:
     leaves its row.
     """
 
-    def windows(hashes: Column) -> Column:
-        parts = lambda at: [F.get(hashes, at + i) for i in range(width)]
-        return F.transform(F.sequence(F.lit(0), F.size(hashes) - width), lambda at: F.xxhash64(*parts(at)))
+    def windows(held: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.size(held) - width), lambda at: F.xxhash64(*[F.get(held, at + i) for i in range(width)]))
 
     def covered(ordered: Column) -> Column:
         key = lambda i: F.get(ordered, i)["key"]
@@ -66,8 +65,7 @@ def repeated_window_words(words: Column, width: int = WINDOW) -> Column:
         located = F.transform(keys, lambda key, at: F.struct(key.alias("key"), at.alias("at")))
         return F.when(F.size(F.array_distinct(keys)) < F.size(keys), bind(F.sort_array(located), covered)).otherwise(0)
 
-    hashed = F.transform(words, lambda word: F.xxhash64(word))
-    return F.when(F.size(words) > width, bind(bind(hashed, windows), count)).otherwise(0).cast("bigint")
+    return F.when(F.size(words) > width, bind(bind(words, windows), count)).otherwise(0).cast("bigint")
 
 
 def measure(docs: DataFrame, text: str = "text", column: str = "text_quality") -> DataFrame:
@@ -78,16 +76,15 @@ def measure(docs: DataFrame, text: str = "text", column: str = "text_quality") -
     one), ``n_repeat_words``, ``text_hash`` and ``base_failed``. A former column of that name is replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    blank = " \t\n\x0b\f\r"
-    lines = F.filter(F.split(whole, "\n", -1), lambda line: F.translate(line, blank, "") != "")
+    lines = F.filter(F.split(whole, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
     def measures(words: Column) -> Column:
         return bind(
             lines,
             lambda held: F.struct(
                 F.size(words).cast("bigint").alias("n_words"),
-                F.length(F.translate(whole, blank, "")).cast("bigint").alias("word_chars"),
-                (F.length(whole) - F.length(F.translate(whole, SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
+                F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
+                F.length(F.regexp_replace(whole, f"[^{SYMBOLS}]+", "")).cast("bigint").alias("n_symbols"),
                 F.size(held).cast("bigint").alias("n_lines"),
                 (F.size(held) - F.size(F.array_distinct(held))).cast("bigint").alias("n_dup_lines"),
                 repeated_window_words(words).alias("n_repeat_words"),
