@@ -13,12 +13,13 @@ record marked ``WARC-Truncated`` with no body bytes has a NULL payload.
 from __future__ import annotations
 
 import gzip
+import io
 import zlib
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from typing import BinaryIO, Iterator
 
-from linkloom.config import local_path
+from linkloom.functions.storage import PatientFile
 
 try:
     import zstandard
@@ -36,20 +37,9 @@ class ArchiveError(Exception):
 
 @contextmanager
 def open_archive(path: str) -> Iterator[BinaryIO]:
-    """Open a local or ``file:`` archive; gzip is detected by its magic bytes."""
-    p = local_path(path)
-    if "://" in p:
-        try:
-            import fsspec
-        except ImportError as e:
-            raise ArchiveError(f"no reader for {path}: mount it or install fsspec") from e
-        raw = fsspec.open(p, "rb").open()
-    else:
-        raw = open(p, "rb")
-    try:
+    """Open an archive; gzip is detected by its magic bytes and short storage failures are waited out."""
+    with io.BufferedReader(PatientFile(path), 1 << 20) as raw:
         yield unzipped(raw)
-    finally:
-        raw.close()
 
 
 def unzipped(raw: BinaryIO) -> BinaryIO:

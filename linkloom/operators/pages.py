@@ -50,6 +50,21 @@ def page_link_arrays(records: DataFrame) -> DataFrame:
     )
 
 
+def links_of_scan(scanned: DataFrame) -> DataFrame:
+    """``path, record_index, url, error``: the distinct absolute links of scanned archive records.
+
+    Errors keep their row, and so does each file's first record, which tells a
+    file without links from one without records.
+    """
+    is_page = (F.col("record_type") == "response") & F.col("payload").isNotNull()
+    hrefs = anchor_hrefs(F.when(is_page, F.col("payload")), F.col("content_type"))
+    links = scanned.select(
+        "path", "record_index", "error", F.explode_outer(F.array_distinct(F.filter(hrefs, is_absolute_link))).alias("url")
+    )
+    kept = F.col("url").isNotNull() | F.col("error").isNotNull() | (F.col("record_index") == 0)
+    return links.where(kept).select("path", "record_index", "url", "error")
+
+
 def page_links(records: DataFrame, exclude_same_host: bool = False) -> DataFrame:
     """``path, record_index, target_uri, url``: one row per distinct absolute
     link of each page. With ``exclude_same_host`` links whose host equals the

@@ -388,14 +388,8 @@ def ledger_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive records to link rows, with rejects and ledger rows written alongside."""
-    out = run_dir(spark, "ingest")
     stored = jobs.ingest_archives(
-        tables.warc_records(spark, tables_dir),
-        tables.ledger(spark, tables_dir),
-        link_table=f"{out}/links",
-        ledger_table=f"{out}/ledger",
-        rejects_table=f"{out}/rejects",
-        batch_id=0,
+        tables.warc_records(spark, tables_dir), tables.ledger(spark, tables_dir), run_dir(spark, "ingest"), batch_id=0
     )
     return stored.select("path", "record_index", "url", "id", "crawled_at")
 

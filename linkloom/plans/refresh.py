@@ -42,17 +42,6 @@ def wait_for_files(spark: SparkSession, path: str, timeout_s: float = 600.0, pol
         time.sleep(poll_s)
 
 
-class RefreshState:
-    """Folders that persist between scheduled runs."""
-
-    def __init__(self, state_dir: str):
-        self.links = f"{state_dir}/links"
-        self.ledger = f"{state_dir}/ledger"
-        self.rejects = f"{state_dir}/rejects"
-        self.manifests = f"{state_dir}/manifests"
-        self.tables = f"{state_dir}/tables"
-
-
 def _own(spark: SparkSession, reader, location: str) -> DataFrame | None:
     try:
         df = reader(spark, location)
@@ -71,7 +60,7 @@ def scheduled_refresh(
     state_dir: str,
 ) -> DataFrame:
     """Run steps 2 to 5 and return the metrics (``metric, country, category, value``)."""
-    state = RefreshState(state_dir)
+    state = jobs.LinkTables(state_dir)
     own_ledger = _own(spark, jobs.read_ledger, state.ledger)
     ledger = base_ledger if own_ledger is None else base_ledger.unionByName(own_ledger)
     batch_id = 0
@@ -79,16 +68,12 @@ def scheduled_refresh(
         last = own_ledger.agg(F.max("batch_id")).first()[0]
         batch_id = 0 if last is None else int(last) + 1
 
-    pending = jobs.pending_records(records, ledger).select("path").distinct()
-    listing.write_manifest(pending, f"{state.manifests}/batch_id={batch_id}")
+    listing.write_manifest(jobs.pending_paths(records, ledger), f"{state_dir}/manifests/batch_id={batch_id}")
 
-    jobs.ingest_archives(
-        records, ledger, state.links, state.ledger, state.rejects, batch_id,
-        loaded_at=datetime.now(timezone.utc),
-    )
+    jobs.ingest_archives(records, ledger, state_dir, batch_id, loaded_at=datetime.now(timezone.utc))
     ingested = jobs.read_link_rows(spark, state.links).select("id", "url", "crawled_at")
     all_links = base_links.select("id", "url", "crawled_at").unionByName(ingested)
-    gold = jobs.host_profile_job(all_links, lookups, state.tables)
+    gold = jobs.host_profile_job(all_links, lookups, f"{state_dir}/tables")
     return metrics.metrics_report(gold)
 
 

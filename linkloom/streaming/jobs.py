@@ -23,7 +23,7 @@ from linkloom import schemas
 from linkloom.functions.urls import url_host
 from linkloom.operators.gold import HostLabeler
 from linkloom.plans import jobs
-from linkloom.sources import archives
+from linkloom.sources.registry import FileRegistry
 
 log = logging.getLogger(__name__)
 
@@ -301,13 +301,11 @@ class ArchiveIngest:
         self.spark = spark
         self.base_ledger = base_ledger
         self.out_dir = out_dir
-        self.link_table = f"{out_dir}/links"
-        self.ledger_table = f"{out_dir}/ledger"
-        self.rejects_table = f"{out_dir}/rejects"
+        self.tables = jobs.LinkTables(out_dir)
         self.checkpoint = f"{out_dir}/_checkpoint"
 
     def ledger(self, before_batch: int | None = None) -> DataFrame:
-        own = _earlier(self.spark, self.ledger_table, "path string, n_links bigint, processed_at timestamp",
+        own = _earlier(self.spark, self.tables.ledger, "path string, n_links bigint, processed_at timestamp",
                        before_batch if before_batch is not None else 1 << 62)
         if own is None:
             return self.base_ledger
@@ -316,20 +314,29 @@ class ArchiveIngest:
     def write_links(self, df: DataFrame, batch_id: int, loaded_at=None) -> tuple[DataFrame, DataFrame]:
         loaded_at = loaded_at or datetime.now(timezone.utc)
         fresh = jobs.pending_records(df, self.ledger(batch_id))
-        stored = jobs.write_batch_links(fresh, self.link_table, self.rejects_table, batch_id, loaded_at)
+        stored = jobs.write_batch_links(fresh, self.tables, batch_id, loaded_at)
         return fresh, stored
 
     def handle(self, df: DataFrame, batch_id: int) -> None:
         loaded_at = datetime.now(timezone.utc)
         fresh, stored = self.write_links(df, batch_id, loaded_at)
-        jobs.write_batch_ledger(fresh, stored, self.ledger_table, batch_id, loaded_at)
+        jobs.write_batch_ledger(fresh, stored, self.tables.ledger, batch_id, loaded_at)
+
+    def number_files(self, listed: DataFrame) -> None:
+        """Number the files of a listing (``path``) that are still to be read.
+
+        Link ids follow from these numbers. Numbered before the first run, they
+        do not depend on the batches in which files arrive; a file that was not
+        listed gets its number on arrival.
+        """
+        FileRegistry(self.spark, self.tables.files).add(jobs.pending_paths(listed, self.ledger()))
 
     def run(self, records: DataFrame) -> None:
         run_until_caught_up(records, self.handle, self.checkpoint)
 
     def link_rows(self) -> DataFrame:
         try:
-            return jobs.read_link_rows(self.spark, self.link_table)
+            return jobs.read_link_rows(self.spark, self.tables.links)
         except AnalysisException:  # nothing ingested yet
             return self.spark.createDataFrame(
                 [], "path string, record_index bigint, url string, id bigint, crawled_at timestamp, batch_id bigint"
@@ -341,46 +348,3 @@ class ArchiveIngest:
         if base_links is not None:
             links = base_links.select("id", "url", "crawled_at").unionByName(links)
         return jobs.host_profile_job(links, lookups, f"{self.out_dir}/tables")
-
-
-class ArchiveFileIngest(ArchiveIngest):
-    """``ArchiveIngest`` fed by archive files arriving under ``root``.
-
-    The stream lists new files with Spark's ``binaryFile`` source (paths
-    only, never content); each micro-batch scans just its files in parallel,
-    reports files that fail to parse (``<out_dir>/failed_files``) and keeps
-    them out of the ledger.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, base_ledger: DataFrame, out_dir: str):
-        super().__init__(spark, base_ledger, out_dir)
-        self.root = root
-
-    def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
-        reader = (
-            self.spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .option("recursiveFileLookup", "true")
-        )
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.load(self.root).select("path")
-
-    def handle(self, df: DataFrame, batch_id: int) -> None:
-        loaded_at = datetime.now(timezone.utc)
-        rel = archives.relative_path(F.col("path"), self.root)
-        files = df.select(rel.alias("path")).where(F.col("path").rlike(archives.IN_SEGMENT))
-        part = f"batch_id={int(batch_id)}"
-        scans = f"{self.out_dir}/scans/{part}"
-        archives.scan_archives(self.spark, self.root, files).write.mode("overwrite").parquet(scans)
-        scanned = self.spark.read.parquet(scans)
-        failed = scanned.where(F.col("error").isNotNull()).select("path", "error")
-        failed.write.mode("overwrite").parquet(f"{self.out_dir}/failed_files/{part}")
-        failed = self.spark.read.parquet(f"{self.out_dir}/failed_files/{part}")
-        records = scanned.where(F.col("error").isNull()).drop("error")
-        fresh = jobs.pending_records(records, self.ledger(batch_id), failed)
-        stored = jobs.write_batch_links(fresh, self.link_table, self.rejects_table, batch_id, loaded_at)
-        jobs.write_batch_ledger(fresh, stored, self.ledger_table, batch_id, loaded_at)
-
-    def run_files(self, files_per_batch: int | None = None) -> None:
-        run_until_caught_up(self.arrivals(files_per_batch), self.handle, self.checkpoint)

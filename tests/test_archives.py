@@ -45,12 +45,14 @@ def test_scan_listing_and_truncation(spark, scratch):
     _write(f"{scratch}/warc/segment=1.4/good.warc.gz", good)
     _write(f"{scratch}/warc/segment=1.40/cut.warc.gz", good[: len(good) - 40])
     _write(f"{scratch}/warc/segment=1.40/deeper/skip.warc.gz", good)
+    _write(f"{scratch}/warc/segment=1.40/empty.warc.gz", b"")
     _write(f"{scratch}/stray.txt", b"x")
 
     listed = {r["path"]: (r["segment"], r["length"]) for r in archives.list_archive_files(spark, scratch).collect()}
     assert listed == {
         "warc/segment=1.4/good.warc.gz": ("1.4", len(good)),
         "warc/segment=1.40/cut.warc.gz": ("1.40", len(good) - 40),
+        "warc/segment=1.40/empty.warc.gz": ("1.40", 0),
     }
     rows = archives.scan_archives(spark, scratch).collect()
     good_rows = sorted((r for r in rows if r["path"].endswith("good.warc.gz")), key=lambda r: r["record_index"])
@@ -73,14 +75,14 @@ def test_ingest_skips_ledger_and_quarantines_long_urls(spark, scratch):
     ]
     records = spark.createDataFrame(rows, tables.schemas.WARC_RECORDS)
     ledger = spark.createDataFrame([("/opt/crawl/data/warc/segment=9/f2.warc.gz", None, None, None)], tables.schemas.LEDGER)
-    stored = jobs.ingest_archives(records, ledger, f"{scratch}/links", f"{scratch}/ledger", f"{scratch}/rejects", 3)
+    stored = jobs.ingest_archives(records, ledger, scratch, 3)
     first = stored.collect()
     got = sorted((r["path"], r["record_index"], r["url"]) for r in first)
     assert got == [("warc/segment=1/f1.warc.gz", 0, "https://a.example/"), ("warc/segment=1/f3.warc.gz", 0, "https://a.example/")]
     assert spark.read.parquet(f"{scratch}/rejects").count() == 2
     led = {r["path"]: (r["n_links"], r["batch_id"]) for r in jobs.read_ledger(spark, f"{scratch}/ledger").collect()}
     assert led == {"warc/segment=1/f1.warc.gz": (1, 3), "warc/segment=1/f3.warc.gz": (1, 3)}
-    again = jobs.ingest_archives(records, ledger, f"{scratch}/links", f"{scratch}/ledger", f"{scratch}/rejects", 3)
+    again = jobs.ingest_archives(records, ledger, scratch, 3)
     assert sorted(r["id"] for r in again.collect()) == sorted(r["id"] for r in first)
 
 
@@ -128,20 +130,6 @@ def test_manifest_round_trip(spark, scratch):
     assert sorted(back) == sorted(r["path"] for r in paths.collect())
 
 
-def test_ingest_archive_files_keeps_failed_files_out(spark, scratch):
-    page = b'<a href="https://z.example/1">1</a>'
-    good = b"".join(gzip.compress(r) for r in [_record("response", page, "https://p.example/")])
-    _write(f"{scratch}/in/warc/segment=7/good.warc.gz", good)
-    _write(f"{scratch}/in/warc/segment=7/bad.warc.gz", good + gzip.compress(_record("response", page))[:30])
-    empty_ledger = spark.createDataFrame([], tables.schemas.LEDGER)
-    stored = jobs.ingest_archive_files(spark, f"{scratch}/in", empty_ledger, f"{scratch}/out", 0)
-    assert [(r["path"], r["url"]) for r in stored.collect()] == [("warc/segment=7/good.warc.gz", "https://z.example/1")]
-    ledger = [r["path"] for r in jobs.read_ledger(spark, f"{scratch}/out/ledger").collect()]
-    assert ledger == ["warc/segment=7/good.warc.gz"]
-    failed = [r["path"] for r in spark.read.parquet(f"{scratch}/out/failed_files").collect()]
-    assert failed == ["warc/segment=7/bad.warc.gz"]
-
-
 def test_http_content_encodings():
     import zlib
 
