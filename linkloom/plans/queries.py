@@ -10,20 +10,18 @@ location.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from datetime import datetime, timezone
 from zlib import crc32
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.config import lasting_dir, run_dir, stored
-from linkloom.functions.urls import ipv4_text, url_host
+from linkloom.functions.urls import ipv4_text, url_host, utc_day
 from linkloom.operators import approx, flows, geo, graph, links as link_ops, lookups as lookup_ops, metrics, pages, quality
 from linkloom.operators.gold import HostLabeler, build_gold_from, host_countries, host_frequency, label_hosts
 from linkloom.operators.model import host_category_model as _train_category_model
 from linkloom.plans import jobs
+from linkloom.plans.host_answers import HostAnswers
 from linkloom.plans.refresh import scheduled_refresh_from_tables
 from linkloom.sources import listing as listing_ops
 from linkloom.sources import archives, tables
@@ -103,44 +101,43 @@ def dns_answer_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.dns_answer_validation(_lookups(spark, tables_dir).dns)
 
 
+def _hosts_without_country(spark, tables_dir):
+    """Linked hosts whose top-level domain has no country: ``host``."""
+    hosts = geo.country_by_tld(_link_hosts(spark, tables_dir), _lookups(spark, tables_dir).tlds)
+    return hosts.where(F.col("tld_country").isNull()).select(F.col("primary_link").alias("host"))
+
+
 def resolve_hosts(spark: SparkSession, tables_dir: str, answers: str | None = None) -> DataFrame:
     """Resolve hosts without a TLD country once and store the answers.
 
     ``answers`` is the folder of the answer table; by default each folder of
-    tables has its own in the shared folder. Hosts that it holds are not looked
-    up again, so a second run over the same links resolves nothing. Returns the
-    answers for the hosts of these links.
+    tables has its own in the shared folder. Hosts are asked once for each DNS
+    snapshot, so a second run over the same links resolves nothing and a newer
+    snapshot brings newer answers. Returns the answers for the hosts of these
+    links.
     """
     lk = _lookups(spark, tables_dir)
     if answers is None:
-        answers = lasting_dir(spark, f"resolved_hosts-{crc32(tables_dir.rstrip('/').encode()):08x}")
-    hosts = geo.country_by_tld(_link_hosts(spark, tables_dir), lk.tlds).where(
-        F.col("tld_country").isNull()
-    ).select(F.col("primary_link").alias("host"))
-    known = resolve_into(hosts, answers, lambda new: geo.resolve_hosts(new, lk.dns, lk.ip_ranges, lk.country_names))
-    return known.join(hosts, "host", "left_semi")
-
+        answers = lasting_dir(spark, f"host_answers-{crc32(tables_dir.rstrip('/').encode()):08x}")
+    hosts = _hosts_without_country(spark, tables_dir)
+    snapshot = str(lk.dns.agg(F.max(F.unix_micros("resolved_at"))).first()[0] or 0).zfill(20)
+    table = HostAnswers(spark, answers)
+    table.refresh(hosts, lambda new: geo.resolve_hosts(new, lk.dns, lk.ip_ranges, lk.country_names), run=snapshot, since=snapshot)
+    return table.current().join(hosts, "host", "left_semi").select("host", "ip", "country_code", "country", "error")
 
-def resolve_into(hosts: DataFrame, answers: str, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Append answers for hosts not yet in the table at ``answers``; return the table.
 
-    ``resolve`` gets the new hosts (``host``) and answers each with ``host, ip,
-    country_code, country, error``: from a snapshot (``geo.resolve_hosts``) or
-    by live lookups (``geo.resolve_hosts_with``).
-    """
-    spark = hosts.sparkSession
-    schema = "host string, ip string, country_code string, country string, error string, resolved_at timestamp"
-    new = hosts.distinct()
-    try:
-        new = new.join(spark.read.schema(schema).parquet(answers), "host", "left_anti")
-    except AnalysisException:  # no answer table yet: every host is new
-        pass
-    new = stored(new, "hosts_to_resolve")
-    if not new.isEmpty():
-        resolve(new).withColumn("resolved_at", F.lit(datetime.now(timezone.utc)).cast("timestamp")).write.mode(
-            "append"
-        ).parquet(answers)
-    return spark.read.schema(schema).parquet(answers).select("host", "ip", "country_code", "country", "error")
+def refresh_host_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host addresses and countries after one lookup run for each day of the DNS snapshot."""
+    lk = _lookups(spark, tables_dir)
+    hosts = stored(_hosts_without_country(spark, tables_dir), "hosts_without_country")
+    dns = stored(lk.dns.withColumn("day", utc_day("resolved_at")), "dns_by_day")
+    table = HostAnswers(spark, f"{run_dir(spark, 'host_answers')}/answers")
+    for day in sorted(r["day"] for r in dns.select("day").distinct().collect()):
+        answers = dns.where(F.col("day") == day)
+        table.refresh(hosts, lambda new: geo.resolve_hosts(new, answers, lk.ip_ranges, lk.country_names), run=str(day), since=str(day))
+    return table.current().select(
+        "host", "ip", "country_code", "country", F.to_date("answered_run").alias("answered_on"), "failed_runs"
+    )
 
 
 # --- gold and metrics ------------------------------------------------------

@@ -388,6 +388,21 @@ SELECT b.host, {_ip_text('b.v')} AS ip, r.country_code, coalesce(cc.country, 'Un
 FROM best b LEFT JOIN ip_ranges r ON b.v BETWEEN r.ip_lo AND r.ip_hi
 LEFT JOIN country_codes cc ON cc.country_code = r.country_code"""
 
+REFRESH_HOST_ANSWERS = f"""WITH
+hosts AS (SELECT DISTINCT {_host('url')} AS host FROM crawled_links),
+asked AS (SELECT host FROM hosts WHERE host IS NOT NULL AND {_tld('host')} NOT IN (SELECT tld FROM tld_countries)),
+runs AS (SELECT DISTINCT CAST(resolved_at AS DATE) AS run FROM dns_answers),
+answers AS (
+  SELECT host, CAST(resolved_at AS DATE) AS run, min({_ip_value('ip')}) AS v FROM dns_answers
+  GROUP BY ALL HAVING v IS NOT NULL
+),
+best AS (SELECT host, max(run) AS answered_on, arg_max(v, run) AS v FROM answers GROUP BY host)
+SELECT a.host, {_ip_text('b.v')} AS ip, r.country_code, CASE WHEN b.v IS NOT NULL THEN coalesce(cc.country, 'Unknown') END AS country,
+       b.answered_on, (SELECT count(*) FROM runs) - (SELECT count(*) FROM runs WHERE run <= coalesce(b.answered_on, DATE '0001-01-01')) AS failed_runs
+FROM asked a LEFT JOIN best b USING (host)
+LEFT JOIN ip_ranges r ON b.v BETWEEN r.ip_lo AND r.ip_hi
+LEFT JOIN country_codes cc ON cc.country_code = r.country_code"""
+
 SITE_SECTION_METRICS = f"""WITH
 cut AS (
   SELECT url, {_host('url')} AS primary_link, substr(url, strpos(url, '://') + 3) AS rest FROM crawled_links
@@ -517,6 +532,7 @@ BY_QUERY = {
     "top_category_by_country": TOP_CATEGORY_BY_COUNTRY,
     "pending_files": PENDING_FILES,
     "country_name": COUNTRY_NAME,
+    "refresh_host_answers": REFRESH_HOST_ANSWERS,
     "site_section_metrics": SITE_SECTION_METRICS,
     "country_metrics_history": COUNTRY_METRICS_HISTORY,
     "segment_growth": SEGMENT_GROWTH,

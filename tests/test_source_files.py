@@ -100,21 +100,3 @@ def test_a_hanging_lookup_does_not_hold_the_task(spark):
     assert got["ok.example"] == ("192.0.2.1", None)
     assert got["bad.example"] == (None, "OSError: refused")
     assert got["slow.example"][1].startswith("TimeoutError")
-
-
-def test_answered_hosts_are_not_looked_up_again(spark, scratch):
-    from linkloom.plans.queries import resolve_into
-
-    asked = []
-
-    def resolve(new):
-        asked.append(sorted(r["host"] for r in new.collect()))
-        return new.selectExpr("host", "'192.0.2.1' ip", "'QQ' country_code", "'Q' country", "string(null) error")
-
-    hosts = spark.createDataFrame([("a",), ("b",), ("b",)], "host string")
-    table = f"{scratch}/answers"
-    assert resolve_into(hosts, table, resolve).count() == 2
-    assert resolve_into(hosts, table, resolve).count() == 2
-    more = hosts.union(spark.createDataFrame([("c",)], "host string"))
-    assert resolve_into(more, table, resolve).count() == 3
-    assert asked == [["a", "b"], ["c"]]
