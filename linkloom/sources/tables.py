@@ -98,14 +98,3 @@ def read_link_table_jdbc(
         df["url"].cast("string").alias("url"),
         df["crawled_at"].cast("timestamp").alias("crawled_at"),
     )
-
-
-def append_link_table_jdbc(df: DataFrame, url: str, table: str, properties: dict, batch_size: int = 10_000):
-    """Append link rows to a relational table in batched inserts."""
-    (
-        df.select("id", "url", "crawled_at")
-        .write.mode("append")
-        .option("batchsize", batch_size)
-        .option("createTableColumnTypes", "url VARCHAR(500)")
-        .jdbc(url, table, properties=properties)
-    )
