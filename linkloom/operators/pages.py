@@ -8,10 +8,13 @@ the JVM. Links are the hrefs starting with lower-case ``http://`` or
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.html import anchor_hrefs
+from linkloom.functions.html import anchor_hrefs, anchor_hrefs_of
 from linkloom.functions.urls import file_name, is_absolute_link, media_type, url_host, utc_day, without_fragment
 from linkloom.operators.links import MAX_URL_LENGTH
 from linkloom.operators.sizing import spread_for_python
@@ -89,16 +92,39 @@ def cross_host_links(records: DataFrame) -> DataFrame:
     return rows.where(~same)
 
 
+def first_links(frames: Iterator[pd.DataFrame], parse: Callable = anchor_hrefs_of) -> Iterator[pd.DataFrame]:
+    """Distinct absolute links of the first page of each file that has any, among the pages of one task.
+
+    Frames hold ``path, record_index, payload, content_type``. Once a file has
+    a page with links, its later pages are not parsed. Pages may come in any
+    order; a page before the one found so far is parsed and, if it has links,
+    follows as a further row.
+    """
+    found: dict[str, int] = {}
+    for frame in frames:
+        rows = []
+        for page in frame.sort_values("record_index").itertuples():
+            if page.record_index < found.get(page.path, page.record_index + 1):
+                links = [h for h in dict.fromkeys(parse(page.payload, page.content_type) or []) if h.startswith(("http://", "https://"))]
+                if links:
+                    found[page.path] = page.record_index
+                    rows.append((page.path, page.record_index, links))
+        yield pd.DataFrame(rows, columns=["path", "record_index", "links"])
+
+
 def first_linking_response(records: DataFrame) -> DataFrame:
     """One-page-per-file ingestion: only the links of each file's first
     response that has any, ``path, record_index, url``.
 
-    One aggregate per file keeps the smallest (record_index, links) pair among
-    its linking pages; partial aggregation keeps one pair per file and task
-    before the shuffle, and no page is joined back.
+    Tasks skip the pages behind a file's first page with links. A file that
+    lies in several tasks gives one page for each, and the first of them counts.
     """
-    pages = page_link_arrays(records).where(F.size("links") > 0)
-    first = pages.groupBy("path").agg(F.min(F.struct("record_index", "links")).alias("f"))
+    pages = response_pages(records).select("path", "record_index", "payload", "content_type")
+    slots = records.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < slots:
+        pages = pages.repartition(slots, "path")
+    found = pages.mapInPandas(first_links, "path string, record_index bigint, links array<string>")
+    first = found.groupBy("path").agg(F.min(F.struct("record_index", "links")).alias("f"))
     return first.select("path", F.col("f.record_index").alias("record_index"), F.explode("f.links").alias("url"))
 
 

@@ -73,6 +73,18 @@ def test_unchanged_files_wait_longer_after_each_attempt(spark, scratch):
     assert job.run(START + timedelta(hours=7.1)) and urls(job) == [("bad.gz", 0, "a.example")]
 
 
+def test_first_page_only_leaves_files_at_their_first_links(spark, scratch):
+    root = f"{scratch}/root"
+    drop(root, "later.gz", record() + record("b", "a", "b") + record("c"))
+    drop(root, "cut-behind.gz", record("d") + record("e")[:30])
+    drop(root, "cut-before.gz", record() + record("f")[:30])
+    drop(root, "none.gz", record())
+    job = FolderIngest(spark, root, f"{scratch}/job", first_page_only=True)
+    assert job.run(START)
+    assert urls(job) == [("cut-behind.gz", 0, "d.example"), ("later.gz", 1, "a.example"), ("later.gz", 1, "b.example")]
+    assert [r["path"][15:] for r in job.failing().collect()] == ["cut-before.gz"]
+
+
 def test_a_stopped_run_is_done_again_with_the_same_ids(spark, scratch, monkeypatch):
     for i in range(4):
         drop(f"{scratch}/root", f"{i}.gz", record(f"a{i}", "same"))

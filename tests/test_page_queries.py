@@ -3,9 +3,11 @@
 import os
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 
 from linkloom.functions.html import anchor_hrefs_of
+from linkloom.operators.pages import first_links
 from linkloom.plans import queries
 from linkloom.sources import tables
 
@@ -166,3 +168,20 @@ def test_host_rank_report(spark, folder):
         want = [h for _, h in sorted(items)[:10]]
         mine = [r[2] for r in sorted((r for r in got if r[0] == c), key=lambda r: r[1])]
         assert mine == want
+
+
+def test_pages_behind_the_first_links_of_a_file_are_not_parsed():
+    parsed = []
+
+    def parse(payload, content_type):
+        parsed.append(payload)
+        return ["/relative"] if payload.startswith(b"none") else ["https://x.example/", "https://x.example/"]
+
+    page = lambda path, index, payload: {"path": path, "record_index": index, "payload": payload, "content_type": None}
+    frames = [
+        pd.DataFrame([page("a", 3, b"a3"), page("a", 1, b"none"), page("b", 5, b"b5"), page("a", 2, b"a2"), page("a", 9, b"a9")]),
+        pd.DataFrame([page("a", 4, b"a4"), page("b", 0, b"none b"), page("b", 4, b"b4"), page("b", 6, b"b6")]),
+    ]
+    found = pd.concat(first_links(iter(frames), parse))
+    assert found.values.tolist() == [["a", 2, ["https://x.example/"]], ["b", 5, ["https://x.example/"]], ["b", 4, ["https://x.example/"]]]
+    assert parsed == [b"none", b"a2", b"b5", b"none b", b"b4"]
