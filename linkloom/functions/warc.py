@@ -36,10 +36,13 @@ class ArchiveError(Exception):
 
 
 @contextmanager
-def open_archive(path: str) -> Iterator[BinaryIO]:
-    """Open an archive; gzip is detected by its magic bytes and short storage failures are waited out."""
+def open_archive(path: str, start: int = 0, end: int | None = None) -> Iterator[BinaryIO]:
+    """Open an archive; gzip is detected by its magic bytes and short storage failures are waited out.
+
+    With ``start`` or ``end`` only the gzip members that begin in that range are read.
+    """
     with io.BufferedReader(PatientFile(path), 1 << 20) as raw:
-        yield unzipped(raw)
+        yield unzipped(raw) if start == 0 and end is None else io.BufferedReader(GzipMembers(raw, start, end))
 
 
 def unzipped(raw: BinaryIO) -> BinaryIO:
@@ -49,6 +52,65 @@ def unzipped(raw: BinaryIO) -> BinaryIO:
     return gzip.GzipFile(fileobj=raw, mode="rb") if head == b"\x1f\x8b" else raw
 
 
+class GzipMembers(io.RawIOBase):
+    """The unpacked bytes of the gzip members that begin in a range of a file.
+
+    ``ends`` pairs, for each member read to its end, how many bytes were
+    unpacked up to there with the place in the file.
+    """
+
+    def __init__(self, raw: BinaryIO, start: int = 0, end: int | None = None) -> None:
+        raw.seek(start)
+        self.raw, self.place, self.end = raw, start, end
+        self.unpacker, self.packed, self.ready = None, b"", b""
+        self.unpacked, self.ends = 0, []
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        while not self.ready:
+            self.packed = self.packed or self.raw.read(1 << 16)
+            if self.unpacker is None:
+                between = len(self.packed) - len(self.packed.lstrip(b"\0"))  # zeros may fill up a file
+                self.packed, self.place = self.packed[between:], self.place + between
+                if between and not self.packed:
+                    continue
+                if not self.packed or (self.end is not None and self.place >= self.end):
+                    return 0
+                self.unpacker = zlib.decompressobj(zlib.MAX_WBITS | 16)
+            if not self.packed:
+                raise EOFError("file ends inside a gzip member")
+            self.ready = self.unpacker.decompress(self.packed)
+            self.place += len(self.packed) - len(self.unpacker.unused_data)
+            self.packed = self.unpacker.unused_data
+            self.unpacked += len(self.ready)
+            if self.unpacker.eof:
+                self.ends.append((self.unpacked, self.place))
+                self.unpacker = None
+        size = min(len(buffer), len(self.ready))
+        buffer[:size], self.ready = self.ready[:size], self.ready[size:]
+        return size
+
+
+def next_member(raw: BinaryIO, start: int, end: int) -> int | None:
+    """Where the first gzip member that begins with a WARC record starts in a range of a file."""
+    magic, step = b"\x1f\x8b\x08", 1 << 20
+    for low in range(start, end, step):
+        raw.seek(low)
+        held = raw.read(min(step, end - low) + len(magic) - 1)
+        at = held.find(magic)
+        while at >= 0:
+            raw.seek(low + at)
+            try:
+                if zlib.decompressobj(zlib.MAX_WBITS | 16).decompress(raw.read(4096), 5) == b"WARC/":
+                    return low + at
+            except zlib.error:  # packed data that looks like the start of a member
+                pass
+            at = held.find(magic, at + 1)
+    return None
+
+
 def iter_records(stream: BinaryIO) -> Iterator[tuple[dict, bytes]]:
     """Yield ``(headers, block)`` per record; headers have lower-case names."""
     while True:
@@ -164,6 +226,49 @@ def parse_warc_date(text: str | None) -> datetime | None:
         return None
 
 
+class _Counted:
+    """A stream of records that counts the bytes read and tells when the two line breaks behind a record are read."""
+
+    def __init__(self, stream: BinaryIO) -> None:
+        self.stream, self.size, self.breaks, self.closes = stream, 0, 0, None
+
+    def read(self, size: int) -> bytes:
+        data = self.stream.read(size)
+        self.size += len(data)
+        self.breaks = 0
+        return data
+
+    def readline(self) -> bytes:
+        line = self.stream.readline()
+        self.size += len(line)
+        self.breaks = self.breaks + 1 if line in (b"\r\n", b"\n") else 3
+        if self.breaks == 2 and self.closes:
+            self.closes()
+        return line
+
+
+def resume_point(content: bytes) -> tuple[int, int]:
+    """Up to which byte a damaged archive can be kept, and how many records lie before it.
+
+    In a plain file that is the end of the last whole record with the two line
+    breaks behind it, in a gzipped one the end of the last member at which such
+    a record ends too.
+    """
+    packed = content[:2] == b"\x1f\x8b"
+    members = GzipMembers(io.BytesIO(content))
+    stream = _Counted(io.BufferedReader(members) if packed else io.BytesIO(content))
+    ends = {0: 0}
+    try:
+        for kept, _ in enumerate(iter_records(stream), 1):
+            ends[stream.size] = kept
+            stream.closes = lambda kept=kept: ends.update({stream.size: kept})
+    except (ArchiveError, *BAD_BODY):
+        pass  # the records before this point are known
+    places = dict(members.ends) if packed else {end: end for end in ends}
+    at = max((end for end in ends if end in places), default=0)
+    return places.get(at, 0), ends[at]
+
+
 def record_row(headers: dict, block: bytes) -> dict:
     """The output fields of one record."""
     truncated = "warc-truncated" in headers

@@ -482,6 +482,11 @@ def country_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- reports on growth, damage and where links lead --------------------------
 
 
+def archive_resume_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per damaged archive file, the byte from which to fetch it again, and the records before it."""
+    return archives.resume_points(tables.archive_files(spark, tables_dir))
+
+
 def archive_damage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each downloaded archive file still yields, and whether it must be fetched again."""
     return archives.damage_report(tables.archive_files(spark, tables_dir))

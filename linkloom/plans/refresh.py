@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators import metrics
 from linkloom.plans import jobs
+from linkloom.plans.gold_table import GoldTable
 from linkloom.sources import listing, tables
 
 log = logging.getLogger(__name__)
@@ -58,8 +59,15 @@ def scheduled_refresh(
     base_links: DataFrame,
     lookups,
     state_dir: str,
+    rebuild: bool = True,
 ) -> DataFrame:
-    """Run steps 2 to 5 and return the metrics (``metric, country, category, value``)."""
+    """Run steps 2 to 5 and return the metrics (``metric, country, category, value``).
+
+    Without ``rebuild`` the first run counts ``base_links`` and each later one
+    reads only the links that it ingested: silver gets a partition for them and
+    gold their counts. The result is that of a rebuild as long as base links
+    and lookups stay the same.
+    """
     state = jobs.LinkTables(state_dir)
     own_ledger = _own(spark, jobs.read_ledger, state.ledger)
     ledger = base_ledger if own_ledger is None else base_ledger.unionByName(own_ledger)
@@ -70,7 +78,14 @@ def scheduled_refresh(
 
     listing.write_manifest(jobs.pending_paths(records, ledger), f"{state_dir}/manifests/batch_id={batch_id}")
 
-    jobs.ingest_archives(records, ledger, state_dir, batch_id, loaded_at=datetime.now(timezone.utc))
+    new_links = jobs.ingest_archives(records, ledger, state_dir, batch_id, loaded_at=datetime.now(timezone.utc))
+    if not rebuild:
+        table = GoldTable(spark, f"{state_dir}/growing_gold", lookups)
+        for number, links in ((0, base_links), (batch_id + 1, new_links)):
+            if not table.holds(number):
+                stored_silver = jobs.write_silver(links.select("id", "url", "crawled_at"), f"{state_dir}/growing_silver/number={number}")
+                table.add(stored_silver, number)
+        return metrics.metrics_report(table.read())
     ingested = jobs.read_link_rows(spark, state.links).select("id", "url", "crawled_at")
     all_links = base_links.select("id", "url", "crawled_at").unionByName(ingested)
     gold = jobs.host_profile_job(all_links, lookups, f"{state_dir}/tables")

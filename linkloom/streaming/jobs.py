@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from linkloom import schemas
 from linkloom.functions.urls import url_host
-from linkloom.operators.gold import HostLabeler
 from linkloom.plans import jobs
+from linkloom.plans.gold_table import GoldTable
 from linkloom.sources.registry import FileRegistry
 
 log = logging.getLogger(__name__)
@@ -220,68 +220,14 @@ def read_first_url_loads(spark: SparkSession, table: str) -> DataFrame:
 
 
 def gold_merge_stream(links: DataFrame, lookups, gold_root: str, checkpoint: str) -> DataFrame:
-    """Maintain gold by merging each batch of links into it.
-
-    The running link count per host lives in Spark's checkpointed state
-    store; each micro-batch receives only the hosts whose count changed, with
-    their new totals (update mode), and appends them to
-    ``<gold_root>/frequency``. Hosts not seen before are labelled (country,
-    category, ad flag) once and appended to ``<gold_root>/labels``,
-    partitioned by country. A batch therefore writes rows in proportion to
-    the hosts it touched, never the whole table, and a replayed batch
-    rewrites its own partitions from the same state. After the run, the
-    current gold is written once to ``<gold_root>/current`` (partitioned by
-    country) and returned.
-    """
-    spark = links.sparkSession
-    freq_table = f"{gold_root}/frequency"
-    label_table = f"{gold_root}/labels"
-    labeler = HostLabeler(
-        lookups.tlds, lookups.dns, lookups.ip_ranges, lookups.country_names,
-        lookups.categories, lookups.ad_lines, materialize=True,
-    )
-    running = links.groupBy(url_host(F.col("url")).alias("primary_link")).agg(
-        F.count(F.lit(1)).alias("frequency")
-    )
-
-    def handle(updates: DataFrame, batch_id: int) -> None:
-        _write_partition(updates, freq_table, batch_id)
-        changed = spark.read.schema("primary_link string, frequency bigint").parquet(
-            f"{freq_table}/batch_id={int(batch_id)}"
-        )
-        known = _earlier(spark, label_table, _LABEL_SCHEMA, batch_id)
-        new = changed
-        if known is not None:
-            seen = known.select("primary_link").distinct()
-            new = changed.join(seen, changed["primary_link"].eqNullSafe(seen["primary_link"]), "left_anti")
-        labelled = labeler.label(new).select("primary_link", "category", "is_ad", "country")
-        labelled.write.mode("overwrite").partitionBy("country").parquet(f"{label_table}/batch_id={int(batch_id)}")
-
-    run_until_caught_up(running, handle, checkpoint, output_mode="update")
-    return jobs.write_gold(merged_gold(spark, gold_root), f"{gold_root}/current")
-
-
-_LABEL_SCHEMA = "primary_link string, category string, is_ad boolean, country string"
+    """Maintain gold by adding each batch of links to it; returns gold after the last batch.
 
-
-def merged_gold(spark: SparkSession, gold_root: str) -> DataFrame:
-    """Gold from the merge tables: each host's labels with its latest count
-    (counts only grow, so the latest is the largest)."""
-    freq = (
-        spark.read.schema("primary_link string, frequency bigint, batch_id bigint")
-        .parquet(f"{gold_root}/frequency")
-        .groupBy("primary_link")
-        .agg(F.max("frequency").alias("frequency"))
-    )
-    labels = spark.read.schema(f"{_LABEL_SCHEMA}, batch_id bigint").parquet(f"{gold_root}/labels")
-    return labels.join(freq, labels["primary_link"].eqNullSafe(freq["primary_link"])).select(
-        labels["primary_link"], "country", "frequency", "category", "is_ad"
-    )
-
-
-def read_merged_gold(spark: SparkSession, gold_root: str) -> DataFrame:
-    """The gold written at the end of the last merge run."""
-    return jobs.read_gold(spark, f"{gold_root}/current")
+    Every batch is in the table at ``gold_root`` once it is done (see
+    ``GoldTable``), so other jobs can read gold while the stream runs.
+    """
+    table = GoldTable(links.sparkSession, gold_root, lookups)
+    run_until_caught_up(links.select("url"), table.add, checkpoint)
+    return table.read()
 
 
 # --- ingestion of arriving archives ----------------------------------------

@@ -64,6 +64,42 @@ def test_scan_listing_and_truncation(spark, scratch):
     assert sum(r["error"] is not None for r in cut) == 1
 
 
+def test_large_archives_are_read_in_ranges(spark, scratch):
+    noise = os.urandom(300) + b"\x1f\x8b\x08" + os.urandom(300)
+    records = [_record("response", noise + b"%d" % i, f"https://x.example/{i}") for i in range(60)]
+    packed = b"".join(gzip.compress(r) for r in records)
+    for name, data in {
+        "many": packed, "one-member": gzip.compress(b"".join(records)), "plain": b"".join(records), "cut": packed[:-30],
+        "small": gzip.compress(records[0]), "padded": packed + b"\0" * 9000,
+    }.items():
+        _write(f"{scratch}/warc/segment=1/{name}.gz", data)
+    files = archives.list_archive_files(spark, scratch)
+    ranges = {}
+    for r in archives.archive_ranges(spark, scratch, files, range_bytes=5000).collect():
+        ranges.setdefault(r["path"][15:-3], []).append((r["start"], r["end"], r["first_index"]))
+    assert {n: len(r) for n, r in ranges.items() if n not in ("many", "padded")} == {"one-member": 1, "plain": 1, "cut": 1, "small": 1}
+    assert len(ranges["many"]) > 5 and sorted(ranges["many"])[0] == (0, sorted(ranges["many"])[1][0], 0)
+    key = lambda rows: sorted((r["path"], r["record_index"] or 0, r["target_uri"] or "", bytes(r["payload"] or b""), r["error"] is None) for r in rows)
+    whole, cut = (key(archives.scan_archives(spark, scratch, files, size).collect()) for size in (1 << 30, 5000))
+    assert whole == cut and len(whole) == 60 * 4 + 59 + 1 + 1
+
+
+def test_resume_points_keep_what_is_whole():
+    records = [_record("response", PAGE, f"https://x.example/{i}") for i in range(4)]
+    members = [gzip.compress(r) for r in records]
+    plain, packed = b"".join(records), b"".join(members)
+    size = lambda parts: sum(map(len, parts))
+    assert warc.resume_point(plain[:-50]) == (size(records[:3]), 3)
+    assert warc.resume_point(packed[:-50]) == (size(members[:3]), 3)
+    assert warc.resume_point(packed[:-5]) == (size(members[:3]), 3)
+    assert warc.resume_point(gzip.compress(plain)[:-50]) == (0, 0)
+    assert warc.resume_point(b"") == warc.resume_point(b"<Error>made up</Error>") == (0, 0)
+    assert warc.resume_point(plain + b"junk") == (len(plain), 4)
+    two = gzip.compress(records[0] + records[1][:40]) + gzip.compress(records[1][40:] + records[2])
+    assert warc.resume_point(two + members[3][:60]) == (len(two), 3)
+    assert warc.resume_point(two[:-20]) == (0, 0)
+
+
 def test_ingest_skips_ledger_and_quarantines_long_urls(spark, scratch):
     long_url = "https://long.example/" + "x" * 500
     page = f'<a href="https://a.example/">1</a><a href="{long_url}">2</a><a href="https://a.example/">3</a>'.encode()

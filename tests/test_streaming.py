@@ -159,9 +159,8 @@ def test_gold_merge_equals_batch_gold(spark, scratch, data_dir, files, per_batch
 
     lookups = tables.Lookups(spark, os.path.join(data_dir, "sf0.001"))
     batch = _arrivals(spark, f"{scratch}/in", files)
-    S.gold_merge_stream(S.link_stream(spark, f"{scratch}/in", per_batch), lookups, f"{scratch}/g", f"{scratch}/gc")
-    first = sorted(map(tuple, S.read_merged_gold(spark, f"{scratch}/g").collect()), key=str)
-    S.gold_merge_stream(S.link_stream(spark, f"{scratch}/in", per_batch), lookups, f"{scratch}/g", f"{scratch}/gc")
-    again = sorted(map(tuple, S.read_merged_gold(spark, f"{scratch}/g").collect()), key=str)
+    run = lambda: S.gold_merge_stream(S.link_stream(spark, f"{scratch}/in", per_batch), lookups, f"{scratch}/g", f"{scratch}/gc")
+    first = sorted(map(tuple, run().collect()), key=str)
+    again = sorted(map(tuple, run().collect()), key=str)
     want = sorted(map(tuple, build_gold_from(lookups, batch).collect()), key=str)
     assert first == want == again and want
