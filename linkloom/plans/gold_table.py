@@ -1,10 +1,11 @@
 """A gold table that grows batch by batch.
 
-Each batch stores the link counts of its own hosts, labelled and partitioned by
-country; a host's frequency is the sum over all batches. So a batch costs what
-its links cost, however large the table is. Readers see the batches that have
+Each batch stores the labelled link counts of its own hosts; a host's frequency
+is the sum over all batches. So a batch costs what its links cost, however large
+the table is. Readers see the batches that have
 been closed, each one whole or not at all; a batch that was stopped is written
-again. After a number of batches their sums become a new base.
+again. After a number of batches their sums become a new base, partitioned by
+country.
 """
 
 from __future__ import annotations
@@ -58,7 +59,7 @@ class GoldTable:
             lk = self.lookups
             self._labeler = HostLabeler(lk.tlds, lk.dns, lk.ip_ranges, lk.country_names, lk.categories, lk.ad_lines, materialize=True)
         counted = self._labeler.label(host_frequency(links))
-        write_gold(counted, f"{self.location}/batches/number={int(batch_id)}")
+        counted.write.mode("overwrite").parquet(f"{self.location}/batches/number={int(batch_id)}")
         self._close("batches", int(batch_id))
         if len(self._state()[1]) >= self.merge_after:
             self.merge()

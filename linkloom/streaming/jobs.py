@@ -223,10 +223,12 @@ def gold_merge_stream(links: DataFrame, lookups, gold_root: str, checkpoint: str
     """Maintain gold by adding each batch of links to it; returns gold after the last batch.
 
     Every batch is in the table at ``gold_root`` once it is done (see
-    ``GoldTable``), so other jobs can read gold while the stream runs.
+    ``GoldTable``), so other jobs can read gold while the stream runs. The run
+    ends by summing up its batches, partitioned by country.
     """
     table = GoldTable(links.sparkSession, gold_root, lookups)
     run_until_caught_up(links.select("url"), table.add, checkpoint)
+    table.merge()
     return table.read()
 
 
