@@ -19,14 +19,15 @@ from pyspark.sql import functions as F
 from linkloom.config import stored
 from linkloom.llm.columns import bind
 
-NUMBER = r"\d+(?:[.,:/]\d+)*"
-WORD = r"\p{L}+(?:['’-]\p{L}+)*"
+# Repeated groups are possessive: the regex engine would otherwise recurse once for each part of a long list.
+NUMBER = r"\d+(?:[.,:/]\d+)*+"
+WORD = r"\p{L}+(?:['’-]\p{L}+)*+"
 UNITS = (
     "km|m|cm|mm|miles?|feet|foot|inch(?:es)?|yards?|kg|g|mg|grams?|kilograms?|pounds?|lbs?|ounces?|oz|tons?|l|ml|liters?|litres?|gallons?|"
     "hours?|hrs?|minutes?|mins?|seconds?|secs?|days?|weeks?|months?|years?|dollars?|euros?|cents?|percent|degrees?|kmh|mph|watts?|volts?"
 )
 #: A capitalised word inside a sentence.
-NAME = r"(?<=[\p{Ll}\p{N},;] )\p{Lu}\p{L}*\p{Ll}(?:['’-]\p{L}+)*(?![\p{L}\p{N}])"
+NAME = r"(?<=[\p{Ll}\p{N},;] )\p{Lu}\p{L}*\p{Ll}(?:['’-]\p{L}++(?!\p{N}))*+(?![\p{L}\p{N}])"
 #: Placeholders for number, unit and name; digits, as no other digit is left in a template.
 SLOT_TYPES = ("0", "1", "2")
 

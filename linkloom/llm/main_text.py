@@ -63,6 +63,9 @@ STOP_WORDS = frozenset(
 MAX_LINK_DENSITY = 0.35
 SHORT = 70
 MIN_STOP_DENSITY = 0.2
+#: With a smaller share of function words in all its text, a page is taken to be in a language without a list above.
+LISTED_DENSITY = 0.1
+SENTENCE_END = re.compile(r"[.!?…。！？।؟۔።։]")
 WORD = re.compile(r"[^\W\d_]+")
 HINT = re.compile(r"[a-z]+")
 
@@ -74,7 +77,7 @@ class _Found(NamedTuple):
     carrier: int  # that link
     article: int
     inner: tuple[bool, int]  # the innermost article or main element: whether it is an article, and its number
-    hints: tuple[int, ...]  # the elements around it whose attributes hint at furniture
+    hint: int  # the innermost element around it whose attributes hint at furniture, or -1
 
 
 class _Blocks(HTMLParser):
@@ -87,11 +90,12 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.found: list[_Found] = []
-        self.open: list[tuple] = []  # tag, then silent, furniture, article, link, inner and hints around it
+        self.open: list[tuple] = []  # tag, then silent, furniture, article, link, inner and hint around it
         self.silent, self.furniture, self.article, self.link = False, False, 0, 0
         self.inner: tuple[bool, int] = (False, 0)
-        self.hints: tuple[int, ...] = ()
+        self.hint = -1
         self.ids: list[list[str]] = []  # for each hint, the words of the id if it comes from the id alone
+        self.around: list[int] = []  # for each hint, the next one around it, or -1
         self.articles = self.inners = self.links = 0
         self.over = 0  # links up to this number are over
         self.ended: set[int] = set()  # links with an end tag
@@ -101,33 +105,41 @@ class _Blocks(HTMLParser):
     @property
     def blocks(self) -> list[tuple[str, int, int]]:
         furniture = self.hinted_furniture()
-        return [(b.text, b.linked + (b.carried if b.carrier in self.ended else 0), b.article) for b in self.found if furniture.isdisjoint(b.hints)]
+        return [(b.text, b.linked + (b.carried if b.carrier in self.ended else 0), b.article) for b in self.found if b.hint not in furniture]
 
     def hinted_furniture(self) -> set[int]:
-        """The hints that hold: not those around most of the longest article, or else of the page, nor ids made from a headline."""
+        """The hints that hold, or stand in one that does: not those around most of the longest article, or else of the page, nor ids made from a headline."""
         if not self.ids:
             return set()
-        sizes, first = Counter(), {}
+        sizes: Counter = Counter()
         for block in self.found:
             sizes[block.inner] += len(block.text)
-            for hint in block.hints:
-                first.setdefault(hint, block.text)
         core = max(sizes, key=lambda inner: (inner[0], sizes[inner]), default=None)
         whole = not core or not core[0]
-        inside = Counter()
-        for block in self.found:
-            if whole or block.inner == core:
-                inside.update(dict.fromkeys(block.hints, len(block.text)))
+        inside, first = [0] * len(self.ids), [len(self.found)] * len(self.ids)
+        for at, block in enumerate(self.found):
+            if block.hint >= 0:
+                first[block.hint] = min(first[block.hint], at)
+                if whole or block.inner == core:
+                    inside[block.hint] += len(block.text)
+        # Inner hints have higher numbers, so sums go up from the last and verdicts down from the first.
+        for hint in range(len(self.ids) - 1, -1, -1):
+            outer = self.around[hint]
+            if outer >= 0:
+                inside[outer] += inside[hint]
+                first[outer] = min(first[outer], first[hint])
         most = (sum(sizes.values()) if whole else sizes[core]) / 2
-        return {
-            hint for hint, words in enumerate(self.ids)
-            if inside[hint] <= most and (FURNITURE_WORDS.issuperset(words) or words != HINT.findall(first.get(hint, "").lower()))
-        }
+        holding: set[int] = set()
+        for hint, words in enumerate(self.ids):
+            headline = self.found[first[hint]].text.lower() if first[hint] < len(self.found) else ""
+            if self.around[hint] in holding or inside[hint] <= most and (FURNITURE_WORDS.issuperset(words) or words != HINT.findall(headline)):
+                holding.add(hint)
+        return holding
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text and not self.furniture:
-            self.found.append(_Found(text, self.linked, self.carried, self.carrier, self.article, self.inner, self.hints))
+            self.found.append(_Found(text, self.linked, self.carried, self.carrier, self.article, self.inner, self.hint))
         self.parts.clear()
         self.first_link, self.linked, self.carried, self.carrier = self.links + 1, 0, 0, 0
 
@@ -159,7 +171,7 @@ class _Blocks(HTMLParser):
                 return
             if tag not in SILENT:
                 self.close_open(tag)
-        self.open.append((tag, self.silent, self.furniture, self.article, self.link, self.inner, self.hints))
+        self.open.append((tag, self.silent, self.furniture, self.article, self.link, self.inner, self.hint))
         if tag == "a":
             self.over = self.links
             names = {name for name, _ in attrs}
@@ -186,11 +198,12 @@ class _Blocks(HTMLParser):
             named, others = HINT.findall(values.get("id", "")), HINT.findall(values.get("class", "") + " " + values.get("role", ""))
             furniture = FURNITURE_WORDS if self.article else FURNITURE_WORDS | {"header"}
             if not furniture.isdisjoint(named + others):
-                self.hints += (len(self.ids),)
+                self.around.append(self.hint)
+                self.hint = len(self.ids)
                 self.ids.append(named if furniture.isdisjoint(others) else [])
 
     def leave(self, at: int) -> None:
-        _, self.silent, self.furniture, self.article, self.link, self.inner, self.hints = self.open[at]
+        _, self.silent, self.furniture, self.article, self.link, self.inner, self.hint = self.open[at]
         del self.open[at:]
 
     def end_head(self) -> None:
@@ -231,14 +244,31 @@ class _Blocks(HTMLParser):
                     self.carrier = self.link
 
 
-def decide(text: str, linked: int) -> bool | None:
-    """First pass: True for main text, False for a block of links, None for one that its neighbours decide."""
+def _stop_words(words: list[str]) -> int:
+    return sum(map(STOP_WORDS.__contains__, words))
+
+
+def in_listed_language(blocks: list[tuple[str, int, int]]) -> bool:
+    """Whether the text outside links holds function words of a language that has a list."""
+    words = [w for text, linked, _ in blocks if linked <= MAX_LINK_DENSITY * len(text) for w in WORD.findall(text.lower())]
+    return _stop_words(words) >= LISTED_DENSITY * len(words)
+
+
+def decide(text: str, linked: int, listed: bool = True) -> bool | None:
+    """First pass: True for main text, False for a block of links, None for one that its neighbours decide.
+
+    Where the language has no list of function words, ends of sentences tell
+    prose from lists. Length then counts in bytes, as scripts such as Chinese say
+    more with each character.
+    """
     if linked > MAX_LINK_DENSITY * len(text):
         return False
+    if not listed:
+        return True if len(text.encode("utf-8", "replace")) >= SHORT and SENTENCE_END.search(text) else None
     words = WORD.findall(text.lower())
     if len(text) < SHORT or not words:
         return None
-    return True if sum(map(STOP_WORDS.__contains__, words)) >= MIN_STOP_DENSITY * len(words) else None
+    return True if _stop_words(words) >= MIN_STOP_DENSITY * len(words) else None
 
 
 def _nearest_before(labels: list[bool | None], articles: list[int], alone: bool) -> list[tuple[float, bool]]:
@@ -271,7 +301,8 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser.end_block()
     blocks = parser.blocks
-    keep = inherit([decide(text, linked) for text, linked, _ in blocks], [article for *_, article in blocks])
+    listed = in_listed_language(blocks)
+    keep = inherit([decide(text, linked, listed) for text, linked, _ in blocks], [article for *_, article in blocks])
     return "\n".join(block[0] for block, good in zip(blocks, keep) if good)
 
 

@@ -21,11 +21,12 @@ ROUNDS = 8
 #: Chinese, Japanese, Thai, Lao, Myanmar and Khmer have no spaces; a mail address can follow the word before it directly.
 UNSPACED = r"\u2E80-\u2FDF\u3005\u3007\u3040-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF"
 MAIL_CHAR = rf"[\p{{L}}\p{{M}}\p{{N}}_.+\-&&[^{UNSPACED}]]"
+#: A host name has at most 127 labels.
 MAIL = (
     rf"(?:(?<!{MAIL_CHAR}){MAIL_CHAR}{{1,64}}+|(?=[^\x00-\x7F])(?<![{UNSPACED}])[{UNSPACED}]{{1,64}}+)"
-    r"@[\p{L}\p{M}\p{N}-]+(?:\.[\p{L}\p{M}\p{N}-]+)*\.[A-Za-z0-9-]+"
+    r"@[\p{L}\p{M}\p{N}-]+(?:\.[\p{L}\p{M}\p{N}-]+){0,125}\.[A-Za-z0-9-]+"
 )
-SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])"
+SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![0-9A-Za-z])"
 #: Area and exchange codes of North America start with 2 to 9 and do not end in 11.
 CODE = r"[2-9](?!11)\d{2}"
 PHONE = (

@@ -1,7 +1,9 @@
 """Benchmark items and documents made up for these tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from linkloom.llm import decontaminate
 from linkloom.llm.decontaminate import benchmark_leaks, without_leaks
 
 ITEMS = [
@@ -57,3 +59,10 @@ def test_leaking_documents_go_and_others_stay(docs, benchmark):
 def test_empty_tables(docs, benchmark):
     assert benchmark_leaks(docs.limit(0), benchmark).count() == 0
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_very_long_lists_do_not_end_the_job(spark):
+    texts = [("1," * 1_000_000,), ("a-" * 1_000_000 + "b",), ("Ab-" * 1_000_000 + "9",), ("tel. " + "Xy'" * 300_000,)]
+    df = spark.createDataFrame(texts, "text string")
+    sizes = [r[0] for r in df.select(F.size(decontaminate.template_words(F.col("text")))).collect()]
+    assert sizes[:2] == [1, 1] and all(sizes)

@@ -51,3 +51,24 @@ def test_column_keeps_every_row(spark):
 
 def test_empty_table(spark):
     assert spark.createDataFrame([], "html string").select(main_text_column(F.col("html"))).count() == 0
+
+
+@pytest.mark.parametrize(
+    "menu, prose",
+    [
+        (["Главная", "Новости", "Контакты"], "Вчера вечером жители города собрались на площади, чтобы обсудить новый мост через реку. Мэр обещал начать работы весной."),
+        (["首页", "新闻", "联系我们"], "昨天晚上，市民们聚集在广场上，讨论新桥的建设计划。市长承诺明年春天开工。"),
+        (["ホーム", "ニュース"], "昨日の夜、市民が広場に集まり、新しい橋の計画について話し合いました。市長は来年の春に始めると約束しました。"),
+        (["الرئيسية", "الأخبار"], "اجتمع سكان المدينة مساء أمس في الساحة لمناقشة الجسر الجديد فوق النهر. ووعد رئيس البلدية ببدء العمل في الربيع."),
+        (["मुखपृष्ठ", "समाचार"], "कल शाम शहर के लोग नदी पर नए पुल के बारे में बात करने के लिए चौक में इकट्ठा हुए। महापौर ने वसंत में काम शुरू करने का वादा किया।"),
+        (["Strona główna", "Kontakt"], "Wczoraj wieczorem mieszkańcy miasta zebrali się na rynku, żeby omówić budowę nowego mostu przez rzekę. Burmistrz obiecał start wiosną."),
+    ],
+)
+def test_articles_in_other_languages_stay_and_their_menus_go(menu, prose):
+    links = "".join(f"<li><a href=/{i}>{name}</a>" for i, name in enumerate(menu))
+    page = f"<body><div><ul>{links}</ul></div><div><p>{prose}</p><p>{prose}</p></div><div><ul>{links}</ul></div>"
+    assert main_text(page) == f"{prose}\n{prose}"
+
+
+def test_deeply_nested_hints_take_linear_time():
+    assert main_text(f"<p>{PROSE}<p>{PROSE}" + "<div class=ad>" * 50_000 + "x") == f"{PROSE}\n{PROSE}"

@@ -82,3 +82,10 @@ def test_several_values_long_texts_and_clashing_columns(spark):
     assert [r["n"] for r in rows] == [0, 6000, 6000] and rows[1] == rows[2]
     assert len(set(re.findall(r"[\d.]+", rows[1]["text"]))) == 1 and "10.1.2.3" not in rows[1]["text"]
     assert pseudonymise(df.limit(0), "k").count() == 0
+
+
+def test_very_long_values_do_not_end_the_job(spark):
+    # Made-up values: a host name of a million labels, a long list of numbers and a long key.
+    host, numbers, secret = "jane@" + "a." * 1_000_000 + "com", "12," * 1_000_000, "0123456789abcdef" * 50
+    got = texts(spark, [host, numbers, f"key {secret}", "x." * 1_000_000])
+    assert "jane" not in got[0][0] and got[1] == (numbers, 0) and secret not in got[2][0] and got[3][1] == 0
