@@ -244,31 +244,22 @@ class _Blocks(HTMLParser):
                     self.carrier = self.link
 
 
-def _stop_words(words: list[str]) -> int:
-    return sum(map(STOP_WORDS.__contains__, words))
+def first_pass(blocks: list[tuple[str, int, int]]) -> list[bool | None]:
+    """True for main text, False for a block of links, None for one that its neighbours decide.
 
-
-def in_listed_language(blocks: list[tuple[str, int, int]]) -> bool:
-    """Whether the text outside links holds function words of a language that has a list."""
-    words = [w for text, linked, _ in blocks if linked <= MAX_LINK_DENSITY * len(text) for w in WORD.findall(text.lower())]
-    return _stop_words(words) >= LISTED_DENSITY * len(words)
-
-
-def decide(text: str, linked: int, listed: bool = True) -> bool | None:
-    """First pass: True for main text, False for a block of links, None for one that its neighbours decide.
-
-    Where the language has no list of function words, ends of sentences tell
-    prose from lists. Length then counts in bytes, as scripts such as Chinese say
-    more with each character.
+    Main text has enough function words. Where the page's language has no list of
+    them, ends of sentences tell prose from lists; length then counts in bytes,
+    as scripts such as Chinese say more with each character.
     """
-    if linked > MAX_LINK_DENSITY * len(text):
-        return False
-    if not listed:
-        return True if len(text.encode("utf-8", "replace")) >= SHORT and SENTENCE_END.search(text) else None
-    words = WORD.findall(text.lower())
-    if len(text) < SHORT or not words:
-        return None
-    return True if _stop_words(words) >= MIN_STOP_DENSITY * len(words) else None
+    labels: list[bool | None] = [False if linked > MAX_LINK_DENSITY * len(text) else None for text, linked, _ in blocks]
+    words = [WORD.findall(text.lower()) if label is None else [] for (text, *_), label in zip(blocks, labels)]
+    stops = [sum(map(STOP_WORDS.__contains__, own)) for own in words]
+    listed = sum(stops) >= LISTED_DENSITY * sum(map(len, words))
+    for at, (text, *_) in enumerate(blocks):
+        if labels[at] is None and (len(text) if listed else len(text.encode("utf-8", "replace"))) >= SHORT:
+            prose = words[at] and stops[at] >= MIN_STOP_DENSITY * len(words[at]) if listed else SENTENCE_END.search(text)
+            labels[at] = True if prose else None
+    return labels
 
 
 def _nearest_before(labels: list[bool | None], articles: list[int], alone: bool) -> list[tuple[float, bool]]:
@@ -301,8 +292,7 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser.end_block()
     blocks = parser.blocks
-    listed = in_listed_language(blocks)
-    keep = inherit([decide(text, linked, listed) for text, linked, _ in blocks], [article for *_, article in blocks])
+    keep = inherit(first_pass(blocks), [article for *_, article in blocks])
     return "\n".join(block[0] for block, good in zip(blocks, keep) if good)
 
 
