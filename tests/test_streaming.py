@@ -73,85 +73,6 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     assert total == len(ROWS)
 
 
-@pytest.mark.parametrize("files,per_batch", [(1, 1), (5, 2), (8, 1)])
-def test_running_counts_and_first_rows(spark, scratch, files, per_batch):
-    batch = _arrivals(spark, f"{scratch}/in", files)
-    S.host_frequency_stream(S.link_stream(spark, f"{scratch}/in", per_batch), f"{scratch}/c", f"{scratch}/cc")
-    S.host_frequency_stream(S.link_stream(spark, f"{scratch}/in", per_batch), f"{scratch}/c", f"{scratch}/cc")
-    got = sorted(map(tuple, S.read_host_frequency(spark, f"{scratch}/c").collect()), key=str)
-    assert got == sorted(map(tuple, host_frequency(batch).collect()), key=str)
-
-    S.first_url_loads_stream(S.link_stream(spark, f"{scratch}/in", per_batch), f"{scratch}/u", f"{scratch}/uc")
-    first = {r["url"]: r["id"] for r in S.read_first_url_loads(spark, f"{scratch}/u").collect()}
-    want = {}
-    for i, u, _ in ROWS:
-        if u is not None and u not in want:
-            want[u] = i
-    assert first == want
-    log_rows = spark.read.parquet(f"{scratch}/u")
-    assert log_rows.count() == log_rows.select("url").distinct().count()
-
-    S.hourly_link_stream(S.link_stream(spark, f"{scratch}/in", per_batch), f"{scratch}/h", f"{scratch}/hc")
-    hourly = {r["window_start"]: r["links"] for r in S.read_hourly_link_counts(spark, f"{scratch}/h").collect()}
-    exact = {}
-    for _, _, t in ROWS:
-        if t is not None:
-            k = t.replace(minute=0, second=0, microsecond=0)
-            exact[k] = exact.get(k, 0) + 1
-    assert hourly == exact
-
-
-def test_replayed_batch_changes_nothing(spark, scratch):
-    _arrivals(spark, f"{scratch}/in", 4)
-    calls = []
-
-    def flaky(df, batch_id):
-        S._write_partition(df.groupBy("url").count(), f"{scratch}/out", batch_id)
-        calls.append(batch_id)
-        if batch_id == 1 and calls.count(1) == 1:
-            raise RuntimeError("made-up failure after the write")
-
-    with pytest.raises(Exception):
-        S.run_until_caught_up(S.link_stream(spark, f"{scratch}/in", 1), flaky, f"{scratch}/ck")
-    S.run_until_caught_up(S.link_stream(spark, f"{scratch}/in", 1), flaky, f"{scratch}/ck")
-    assert calls.count(1) == 2
-    total = spark.read.parquet(f"{scratch}/out").agg(F.sum("count")).first()[0]
-    assert total == len(ROWS)
-
-
-def test_archive_files_ingested_once_as_they_arrive(spark, scratch):
-    import gzip
-
-    from linkloom.plans import jobs
-
-    def record(i):
-        body = f'<a href="https://dst{i}.example/">x</a>'.encode()
-        block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + body
-        head = (f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Date: 2026-09-01T00:00:00Z\r\n"
-                f"WARC-Target-URI: https://src.example/{i}\r\nContent-Type: application/http; msgtype=response\r\n"
-                f"Content-Length: {len(block)}\r\n\r\n").encode()
-        return gzip.compress(head + block + b"\r\n\r\n")
-
-    def drop(name, data):
-        os.makedirs(f"{scratch}/root/warc/segment=5", exist_ok=True)
-        with open(f"{scratch}/root/warc/segment=5/{name}", "wb") as f:
-            f.write(data)
-
-    ledger = spark.createDataFrame([("old/a-0.warc.gz", 1, 1, None)], "path string, batch_id bigint, n_links bigint, processed_at timestamp")
-    job = S.ArchiveFileIngest(spark, f"{scratch}/root", ledger, f"{scratch}/job")
-    drop("a-0.warc.gz", record(0))
-    drop("a-1.warc.gz", record(1))
-    job.run_files(files_per_batch=1)
-    drop("a-2.warc.gz", record(2) + record(3)[:25])
-    drop("a-3.warc.gz", record(3))
-    job.run_files()
-    job.run_files()
-    urls = sorted(r["url"] for r in job.link_rows().collect())
-    assert urls == ["https://dst1.example/", "https://dst3.example/"]
-    handled = sorted(r["path"] for r in jobs.read_ledger(spark, job.ledger_table).collect())
-    assert handled == ["warc/segment=5/a-1.warc.gz", "warc/segment=5/a-3.warc.gz"]
-
-
 @pytest.mark.parametrize("files,per_batch", [(1, 1), (6, 2)])
 def test_gold_merge_equals_batch_gold(spark, scratch, data_dir, files, per_batch):
     from linkloom.operators.gold import build_gold_from
