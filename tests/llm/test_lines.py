@@ -52,6 +52,15 @@ def test_hosts_with_few_pages_lose_the_lines_of_all_their_pages(spark):
     assert {r["doc_id"]: r["n"] for r in got.collect()} == {r[0]: int(r[0] < 20) for r in docs}
 
 
+def test_near_copies_of_an_article_keep_it_and_lose_the_menu(spark):
+    article = [f"line {i} of an article that a site saved in several versions" for i in range(30)]
+    versions = ["\n".join(["menu", *article, f"saved at {i}"]) for i in range(6)]
+    versions += ["\n".join(["menu", *article[:i], f"line {i} in other words", *article[i + 1:]]) for i in range(6)]
+    docs = [(i, "h", text) for i, text in enumerate(versions)] + [(100 + i, "h", f"menu\na page of its own, number {i}") for i in range(200)]
+    got = lines.drop_boilerplate(spark.createDataFrame(docs, "doc_id bigint, source string, text string"))
+    assert sorted(rows_of(got)) == [(i, host, text.removeprefix("menu\n")) for i, host, text in docs]
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id bigint, source string, text string")
     assert lines.drop_boilerplate(df).count() == 0
