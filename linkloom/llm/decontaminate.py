@@ -26,8 +26,15 @@ UNITS = (
     "km|m|cm|mm|miles?|feet|foot|inch(?:es)?|yards?|kg|g|mg|grams?|kilograms?|pounds?|lbs?|ounces?|oz|tons?|l|ml|liters?|litres?|gallons?|"
     "hours?|hrs?|minutes?|mins?|seconds?|secs?|days?|weeks?|months?|years?|dollars?|euros?|cents?|percent|degrees?|kmh|mph|watts?|volts?"
 )
-#: A capitalised word inside a sentence.
-NAME = r"(?<=[\p{Ll}\p{N},;] )\p{Lu}\p{L}*\p{Ll}(?:['’-]\p{L}++(?!\p{N}))*+(?![\p{L}\p{N}])"
+#: Common words that begin a sentence; other capitalised words count as names there.
+OPENERS = (
+    "A|An|The|This|That|These|Those|There|Here|It|He|She|They|We|You|I|His|Her|Their|Its|My|Our|Your|What|Which|Who|Whom|Whose|When|Where|Why|How|"
+    "If|Is|Are|Was|Were|Do|Does|Did|Has|Have|Had|Can|Could|Will|Would|Should|May|Must|In|On|At|By|For|From|To|Of|With|After|Before|During|Until|"
+    "Then|Next|Now|Later|Finally|First|Second|Once|And|But|Or|So|Because|While|Although|As|Each|Every|All|Both|Some|Many|Most|No|Not|One|Two|Three|"
+    "Let|Given|Suppose|Assume|Find|Calculate|Compute|Solve|Determine|Name|Give|Write|Explain|Describe|Choose|Select|Complete|Question|Answer"
+)
+#: A capitalised word inside a sentence, or at its start unless it is a common one.
+NAME = rf"(?=\p{{Lu}})(?:(?<=[\p{{Ll}}\p{{N}},;] )|(?<=[.!?:] |\n|^)(?!(?:{OPENERS})(?![\p{{L}}\p{{N}}])))" r"\p{Lu}\p{L}*\p{Ll}(?:['’-]\p{L}++(?!\p{N}))*+(?![\p{L}\p{N}])"
 #: Placeholders for number, unit and name; digits, as no other digit is left in a template.
 SLOT_TYPES = ("0", "1", "2")
 
@@ -35,6 +42,8 @@ WINDOW = 5
 #: Words of a window that must not be placeholders, so that templates stay specific.
 MIN_LITERAL = 3
 MIN_COVERAGE = 0.8
+#: Items whose templates have no such window are looked for by their own words, in windows of this many.
+OWN_WORDS = 3
 
 
 def _words(text: Column) -> Column:
@@ -74,28 +83,56 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     return stored(rows.select("item_id", "place", "found.*").where(literal >= MIN_LITERAL), "benchmark_windows")
 
 
+def _in_both_cases(benchmark: DataFrame) -> DataFrame:
+    """``item_id, text``: each item as it is and, where it has names, in lower case; ``item_id`` also tells which.
+
+    A text in capitals or in lower case shows no names, so its template equals that of the second version.
+    """
+    lower = F.lower(F.col("text"))
+    items = benchmark.where("item_id is not null")
+    named = items.where(template_words(F.col("text")) != template_words(lower))
+    as_is = items.select(F.struct("item_id", F.lit(False).alias("lower")).alias("item_id"), "text")
+    return as_is.union(named.select(F.struct("item_id", F.lit(True).alias("lower")), lower))
+
+
+def _own_windows(text: Column) -> Column:
+    return F.array_distinct(_windows(_words(F.lower(text)), OWN_WORDS))
+
+
+def _covered(found: DataFrame, totals: DataFrame, min_coverage: float) -> DataFrame:
+    """``doc_id, item_id, coverage`` from the windows found; ``totals`` has each item's number of distinct windows."""
+    counts = found.select("doc_id", "item_id", "window").distinct().groupBy("doc_id", "item_id").count()
+    share = F.col("count") / F.col("total")
+    return counts.join(totals, "item_id").select("doc_id", "item_id", share.alias("coverage")).where(F.col("coverage") >= min_coverage)
+
+
+def _totals(items: DataFrame) -> DataFrame:
+    return items.groupBy("item_id").agg(F.count_distinct("window").alias("total"))
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """``doc_id, item_id, coverage, changed``: the items that each document contains.
 
     ``coverage`` is the share of the item's distinct windows found in the
     document, at least ``min_coverage``; ``changed`` tells that the document
-    has other numbers, units or names. Items shorter than a window, null texts
-    and rows without an id take no part; rows with one ``doc_id`` or one
+    has other numbers, units or names. Short items, and those of little but
+    numbers and names, are found only with their own values and as a whole.
+    Items of one or two words say too little to be looked for. Null texts and
+    rows without an id take no part; rows with one ``doc_id`` or one
     ``item_id`` count as one text.
     """
-    items = benchmark_windows(benchmark, window)
-    totals = items.groupBy("item_id").agg(F.count_distinct("window").alias("total"))
+    items = benchmark_windows(_in_both_cases(benchmark), window)
+    totals = _totals(items)
     keys = ["doc_id", "item_id"]
     named = docs.where("doc_id is not null").select("doc_id", "text")
 
-    def covered(found: DataFrame) -> DataFrame:
-        """Add up distinct ``window`` rows per document and item."""
-        counts = found.select(*keys, "window").distinct().groupBy(*keys).count()
-        share = F.col("count") / F.col("total")
-        return counts.join(totals, "item_id").select(*keys, share.alias("coverage")).where(F.col("coverage") >= min_coverage)
+    bare = benchmark.where("item_id is not null").join(items.select("item_id.item_id").distinct(), "item_id", "left_anti")
+    bare = stored(bare.select("item_id", F.explode(_own_windows(F.col("text"))).alias("window")).distinct(), "benchmark_words")
+    own = named.select("doc_id", F.explode(_own_windows(F.col("text"))).alias("window")).join(bare, "window")
+    whole_items = _covered(own, _totals(bare), 1.0).withColumn("changed", F.lit(False))
 
     windows = named.select("doc_id", F.explode(_windows(template_words(F.col("text")), window)).alias("window"))
-    alike = stored(covered(windows.join(items.select("item_id", "window").distinct(), "window")), "template_matches")
+    alike = stored(_covered(windows.join(items.select("item_id", "window").distinct(), "window"), totals, min_coverage), "template_matches")
 
     # Only items with slots need their values compared, in the documents that hold such an item.
     slotted = items.where(F.exists("slots", lambda slot: slot.isNotNull())).select("item_id").distinct()
@@ -115,7 +152,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     )
     whole = found.join(torn, copy, "left_anti")
     changed = whole.groupBy(*keys).agg(F.max(F.exists("values", lambda slot: ~slot["asked"].eqNullSafe(slot["given"]))).alias("changed"))
-    return verbatim.unionByName(covered(whole).join(changed, keys))
+    versions = verbatim.unionByName(_covered(whole, totals, min_coverage).join(changed, keys))
+    best = versions.groupBy("doc_id", "item_id.item_id").agg(F.max("coverage").alias("coverage"), F.min("changed").alias("changed"))
+    return best.unionByName(whole_items)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

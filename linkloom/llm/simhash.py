@@ -192,6 +192,17 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     return edges.toDF("node", "root")
 
 
+def _with_roots(marked: DataFrame, max_distance: int) -> DataFrame:
+    """``marked`` (``doc_id``, ``fingerprint`` and more) with the ``root`` fingerprint and the ``component_id`` of each row."""
+    codes = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest")), "fingerprint_codes")
+    roots = smallest_reachable(near_links(codes, max_distance))
+    rooted = codes.join(roots, codes["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "lowest", F.coalesce("root", "fingerprint").alias("root")
+    )
+    lowest = rooted.groupBy("root").agg(F.min("lowest").alias("component_id"))
+    return marked.join(rooted.join(lowest, "root").select("fingerprint", "root", "component_id"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, width: int = 3, max_distance: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, fingerprint, component_id``.
 
@@ -201,19 +212,23 @@ def near_duplicates(docs: DataFrame, width: int = 3, max_distance: int = 3, id_c
     of their component, or null if it has none; repeated rows stay repeated.
     """
     marked = stored(fingerprints(docs, width, id_col, text_col), "fingerprints")
-    codes = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest")), "fingerprint_codes")
-    roots = smallest_reachable(near_links(codes, max_distance))
-    rooted = codes.join(roots, codes["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "lowest", F.coalesce("root", "fingerprint").alias("root")
-    )
-    lowest = rooted.groupBy("root").agg(F.min("lowest").alias("component_id"))
-    return marked.join(rooted.join(lowest, "root").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _with_roots(marked, max_distance).select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, width: int = 3, max_distance: int = 3) -> DataFrame:
-    """Rows of ``docs`` without the near copies of a document with a smaller ``doc_id``.
+    """One row of ``docs`` for each group of near copies, that with the smallest ``doc_id``.
 
-    Rows without an id cannot be told from others and stay.
+    Rows are told apart by id and text: different texts that share an id are
+    judged each in its own group, and of rows equal in both one stays. Rows
+    without an id stay.
     """
-    copies = near_duplicates(docs, width, max_distance).where("doc_id <> component_id").select("doc_id")
-    return docs.join(stored(copies, "near_copies"), "doc_id", "left_anti").select(*docs.columns)
+    known = docs.where("doc_id is not null")
+    marked = known.select(F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("row"), "text")
+    marked = stored(fingerprints(marked, width, "row"), "fingerprints").select("fingerprint", "doc_id.doc_id", F.col("doc_id.digest").alias("digest"))
+    rows = stored(_with_roots(marked, max_distance).groupBy("root", "doc_id", "digest").count(), "near_copies")
+    first = rows.groupBy(F.col("root").alias("of_root")).agg(F.min(F.struct("doc_id", "digest")).alias("first"))
+    rows = rows.join(first, F.col("root") == F.col("of_root")).withColumn("stays", F.struct("doc_id", "digest") == F.col("first"))
+    gone = stored(rows.where("not stays or count > 1").select("doc_id", "digest", "stays"), "rows_of_groups")
+    repeated = gone.where("stays")
+    same = lambda rows: (docs["doc_id"] == rows["doc_id"]) & (F.xxhash64(docs["text"]) == rows["digest"])
+    return docs.join(gone, same(gone), "left_anti").unionByName(docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -56,6 +56,17 @@ def test_leaking_documents_go_and_others_stay(docs, benchmark):
     assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["12", "15", "16", "17", "None"]
 
 
+def test_short_items_and_names_at_the_start_of_sentences(spark):
+    items = [(1, "What is 17 * 23?"), (2, "Tom has 9 apples. Tom gives 4 apples to Ann. How many apples are left?"), (3, "Yes"), (4, "4 8 15 16 23 42")]
+    docs = [
+        (1, "Somebody asked: what is 17 * 23? Nobody knew."), (2, "What is 17 * 24? And 17, is 23 a prime? What is it?"),
+        (3, "Peter has 8 apples. Peter gives 5 apples to Eve. How many apples are left?"), (4, "Yes"), (5, "Numbers: 4 8 15 16 23 42."), (6, "4 8 15 16 23"),
+        (7, items[1][1].upper()), (8, items[1][1].lower()),
+    ]
+    got = benchmark_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert sorted((r["doc_id"], r["item_id"], r["changed"]) for r in got.collect()) == [(1, 1, False), (3, 2, True), (5, 4, False), (7, 2, False), (8, 2, False)]
+
+
 def test_empty_tables(docs, benchmark):
     assert benchmark_leaks(docs.limit(0), benchmark).count() == 0
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0

@@ -92,6 +92,14 @@ def test_documents_with_odd_rows(spark):
     assert ids.count(None) == 2 and 99 not in ids and {i for i in ids if i is not None} == {int(s) for _, _, s in want if s != "None"}
 
 
+def test_survivors_are_rows_also_when_ids_repeat(spark):
+    long = "one text of many words that stands in several rows of this table " * 3
+    rows = [(1, long, 1), (2, long, 2), (2, "a different text under the same id", 3), (2, "a different text under the same id", 3), (3, None, 4), (3, "", 5), (1, "third text with number one", 6)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, digest int")
+    kept = sorted((r["doc_id"], r["digest"]) for r in simhash.keep_one_per_group(docs).collect())
+    assert kept[:3] == [(1, 1), (1, 6), (2, 3)] and kept[3] in [(3, 4), (3, 5)] and len(kept) == 4
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert simhash.near_duplicates(docs).count() == 0
