@@ -8,6 +8,7 @@ works on what the step before it kept, and returns the columns of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkloom.config import stored
 from linkloom.llm import decontaminate, lines, queries, simhash
@@ -20,7 +21,7 @@ def toxicity(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
 
 def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Takes out the lines that a source repeats on many pages; every document stays."""
-    return lines.drop_boilerplate(docs)
+    return lines.drop_boilerplate(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
