@@ -15,7 +15,7 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([^;\"'\s]+)", re.IGNORECASE)
 
@@ -41,6 +41,39 @@ class _AnchorCollector(HTMLParser):
         self.handle_starttag(tag, attrs)
 
 
+class _AnchorTextCollector(_AnchorCollector):
+    """Also keeps the text behind each anchor with an href, up to its end tag or the next anchor."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.texts: list[list[str]] = []
+        self._open: list[str] | None = None
+        self._hidden = False
+
+    def handle_starttag(self, tag, attrs):
+        if tag in ("script", "style"):
+            self._hidden = True
+        elif tag == "a":
+            super().handle_starttag(tag, attrs)
+            self._open = []
+            if len(self.hrefs) > len(self.texts):
+                self.texts.append(self._open)
+
+    def handle_startendtag(self, tag, attrs):
+        if tag == "a":
+            self.handle_starttag(tag, attrs)
+
+    def handle_endtag(self, tag):
+        if tag in ("script", "style"):
+            self._hidden = False
+        elif tag == "a":
+            self._open = None
+
+    def handle_data(self, data):
+        if self._open is not None and not self._hidden:
+            self._open.append(data)
+
+
 def decode_body(payload: bytes, content_type: str | None) -> str:
     """Decode by the charset the content type declares, else UTF-8; bad bytes are replaced.
 
@@ -58,18 +91,26 @@ def decode_body(payload: bytes, content_type: str | None) -> str:
 
 def anchor_hrefs_of(payload: bytes | None, content_type: str | None) -> list[str] | None:
     """All anchor hrefs of one body in document order, repeats kept; None for a NULL body."""
-    if payload is None:
-        return None
+    return None if payload is None else _parsed(_AnchorCollector(), payload, content_type).hrefs
+
+
+def _parsed(parser: _AnchorCollector, payload: bytes, content_type: str | None) -> _AnchorCollector:
     text = decode_body(bytes(payload), content_type)
-    if "<a" not in text and "<A" not in text:
+    if "<a" in text or "<A" in text:
+        try:
+            parser.feed(text)
+            parser.close()
+        except Exception:  # a malformed tail must not lose the anchors already found
+            pass
+    return parser
+
+
+def anchor_texts_of(payload: bytes | None, content_type: str | None) -> list[tuple[str, str]]:
+    """``(href, text)`` of all anchors with an href, white space in texts made single; none for a NULL body."""
+    if payload is None:
         return []
-    parser = _AnchorCollector()
-    try:
-        parser.feed(text)
-        parser.close()
-    except Exception:  # a malformed tail must not lose the anchors already found
-        pass
-    return parser.hrefs
+    found = _parsed(_AnchorTextCollector(), payload, content_type)
+    return [(href, " ".join("".join(text).split())) for href, text in zip(found.hrefs, found.texts)]
 
 
 @F.pandas_udf(ArrayType(StringType()))
@@ -82,3 +123,9 @@ def anchor_hrefs(payload, content_type) -> Column:
     p = F.col(payload) if isinstance(payload, str) else payload
     c = F.col(content_type) if isinstance(content_type, str) else content_type
     return _anchor_hrefs_udf(p, c)
+
+
+@F.pandas_udf(ArrayType(StructType().add("href", StringType()).add("text", StringType())))
+def anchor_texts(payload: pd.Series, content_type: pd.Series) -> pd.Series:
+    """Every anchor of an HTML body with an href, in order, with its text."""
+    return pd.Series([[{"href": h, "text": t} for h, t in anchor_texts_of(p, c)] for p, c in zip(payload, content_type)], dtype=object)

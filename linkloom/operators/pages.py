@@ -11,10 +11,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.functions.html import anchor_hrefs, anchor_hrefs_of
+from linkloom.functions.html import anchor_hrefs, anchor_hrefs_of, anchor_texts
 from linkloom.functions.urls import file_name, is_absolute_link, media_type, url_host, utc_day, without_fragment
 from linkloom.operators.links import MAX_URL_LENGTH
 from linkloom.operators.sizing import spread_for_python
@@ -92,6 +92,42 @@ def cross_host_links(records: DataFrame) -> DataFrame:
     return rows.where(~same)
 
 
+def link_texts(records: DataFrame) -> DataFrame:
+    """What other sites write in their links to a host: ``link_host, anchor_text, pages, sites``.
+
+    ``pages`` counts the pages with such a link and ``sites`` their hosts.
+    Links within a host, and those without a host on either side, are left
+    out. Counts are added up per linking site first, so no group gathers pages.
+    """
+    pages = spread_for_python(response_pages(records).select("path", "record_index", "target_uri", "payload", "content_type"))
+    anchors = F.filter(anchor_texts("payload", "content_type"), lambda a: is_absolute_link(a["href"]))
+    named = F.array_distinct(F.transform(anchors, lambda a: F.struct(url_host(a["href"]).alias("link_host"), a["text"].alias("anchor_text"))))
+    found = pages.select("path", "record_index", url_host("target_uri").alias("page_host"), F.explode(named).alias("link"))
+    found = found.select("path", "record_index", "page_host", "link.*").where("page_host <> link_host").distinct()
+    by_site = found.groupBy("link_host", "anchor_text", "page_host").count()
+    return by_site.groupBy("link_host", "anchor_text").agg(F.sum("count").alias("pages"), F.count("*").alias("sites"))
+
+
+def page_link_changes(records: DataFrame) -> DataFrame:
+    """Links that a page gained or lost from one successful fetch to the next:
+    ``target_uri, path, record_index, changed_at, url, change``.
+
+    The first fetch adds all its links. Changes up to a fetch, applied in
+    order, give that fetch's links. Only the links, not the pages, are shuffled.
+    """
+    fetched = records.where((F.col("http_status") == 200) & F.col("target_uri").isNotNull())
+    pages = spread_for_python(response_pages(fetched).select("path", "record_index", "target_uri", "warc_date", "payload", "content_type"))
+    links = F.array_distinct(F.filter(anchor_hrefs("payload", "content_type"), is_absolute_link))
+    fetches = pages.select("target_uri", "path", "record_index", "warc_date", links.alias("links"))
+    before = F.lag("links").over(Window.partitionBy("target_uri").orderBy("warc_date", "path", "record_index"))
+    pairs = fetches.withColumn("before", F.coalesce(before, F.array().cast("array<string>")))
+    marked = lambda urls, change: F.transform(urls, lambda url: F.struct(url.alias("url"), F.lit(change).alias("change")))
+    changes = F.concat(marked(F.array_except("links", "before"), "added"), marked(F.array_except("before", "links"), "removed"))
+    return pairs.select("target_uri", "path", "record_index", F.col("warc_date").alias("changed_at"), F.explode(changes).alias("c")).select(
+        "target_uri", "path", "record_index", "changed_at", "c.url", "c.change"
+    )
+
+
 def first_links(frames: Iterator[pd.DataFrame], parse: Callable = anchor_hrefs_of) -> Iterator[pd.DataFrame]:
     """Distinct absolute links of the first page of each file that has any, among the pages of one task.
 

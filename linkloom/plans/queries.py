@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.config import lasting_dir, run_dir, stored
-from linkloom.functions.urls import ipv4_text, url_host, utc_day
-from linkloom.operators import approx, flows, geo, graph, links as link_ops, lookups as lookup_ops, metrics, pages, quality
+from linkloom.functions.urls import ipv4_text, normalize_host, url_host, utc_day
+from linkloom.operators import approx, domains, flows, geo, graph, links as link_ops, lookups as lookup_ops, metrics, pages, quality, site_topics
 from linkloom.operators.gold import HostLabeler, build_gold_from, host_countries, host_frequency, label_hosts
 from linkloom.operators.model import host_category_model as _train_category_model
 from linkloom.plans import jobs
@@ -540,3 +540,28 @@ def segment_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 def site_section_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per linked host and first path segment: links, distinct URLs and share of the host's links."""
     return link_ops.site_sections(tables.links(spark, tables_dir))
+
+
+def registered_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linked hosts merged into the domains they are registered under, with links and ad hosts."""
+    lk = _lookups(spark, tables_dir)
+    counts = stored(host_frequency(tables.links(spark, tables_dir), normalize_host), "host_counts")
+    return domains.domain_totals(
+        counts, tables.read_table(spark, tables_dir, "public_suffixes"),
+        lookup_ops.ad_host_list(lk.ad_lines, normalize_host), lookup_ops.category_per_host(lk.categories, normalize_host),
+    )
+
+
+def anchor_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The texts that other sites use when they link to a host."""
+    return pages.link_texts(tables.warc_records(spark, tables_dir))
+
+
+def page_link_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which links each page gained or lost between fetches, and when."""
+    return pages.page_link_changes(tables.warc_records(spark, tables_dir))
+
+
+def site_categories_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories of sites missing from the category list, learned from page texts of listed sites."""
+    return site_topics.site_categories_from_text(tables.read_table(spark, tables_dir, "page_texts"), category_per_host(spark, tables_dir))

@@ -490,6 +490,42 @@ SELECT s.country AS src_country, d.country AS dst_country, count(*) AS host_pair
        100.0 * sum(links) / sum(sum(links)) OVER (PARTITION BY s.country) AS share
 FROM edges JOIN placed s ON s.host = src JOIN placed d ON d.host = dst GROUP BY s.country, d.country"""
 
+PAGE_LINK_CHANGES = """WITH
+fetches AS (
+  SELECT DISTINCT target_uri, path, record_index, warc_date FROM warc_records
+  WHERE record_type = 'response' AND http_status = 200 AND payload IS NOT NULL AND target_uri IS NOT NULL
+),
+steps AS (
+  SELECT *, lag(path) OVER w AS old_path, lag(record_index) OVER w AS old_index
+  FROM fetches WINDOW w AS (PARTITION BY target_uri ORDER BY warc_date, path, record_index)
+),
+new AS (SELECT DISTINCT s.*, l.url FROM steps s JOIN page_links l USING (path, record_index)),
+old AS (SELECT DISTINCT s.*, l.url FROM steps s JOIN page_links l ON l.path = old_path AND l.record_index = old_index)
+SELECT target_uri, path, record_index, warc_date AS changed_at, url, 'added' AS change
+FROM new ANTI JOIN old USING (path, record_index, url)
+UNION ALL
+SELECT target_uri, path, record_index, warc_date, url, 'removed' FROM old ANTI JOIN new USING (path, record_index, url)"""
+
+REGISTERED_DOMAINS = f"""WITH {_gold_ctes(_normalized)},
+linked AS (SELECT DISTINCT primary_link AS host, frequency, is_ad FROM gold),
+lines AS (SELECT DISTINCT lower(regexp_extract(line, '^\\S*')) AS rule FROM public_suffixes),
+rules AS (
+  SELECT starts_with(rule, '!') AS excepted, len(string_split(rule, '.')) AS labels,
+         '(^|.*\\.)' || replace(replace(ltrim(rule, '!'), '.', '\\.'), '*', '[^.]*') AS pattern
+  FROM lines WHERE rule <> '' AND NOT starts_with(rule, '//')
+),
+suffixes AS (
+  SELECT host, coalesce(max(labels - 1) FILTER (excepted), max(labels) FILTER (NOT excepted), 1) AS n
+  FROM linked LEFT JOIN rules ON regexp_full_match(host, pattern) GROUP BY host
+),
+split AS (SELECT l.*, n, string_split(l.host, '.') AS labels FROM linked l LEFT JOIN suffixes s USING (host)),
+named AS (
+  SELECT *, CASE WHEN {_ip_value('host')} IS NOT NULL THEN host
+    WHEN len(labels) > n AND labels[len(labels) - n] <> '' THEN array_to_string(labels[len(labels) - n:], '.') END AS domain
+  FROM split
+)
+SELECT domain, count(host) AS hosts, sum(frequency) AS links, count(*) FILTER (is_ad) AS ad_hosts FROM named GROUP BY domain"""
+
 BY_QUERY = {
     "country_by_tld": COUNTRY_BY_TLD,
     "host_ip": HOST_IP,
@@ -540,4 +576,6 @@ BY_QUERY = {
     "linked_page_status": LINKED_PAGE_STATUS,
     "site_ad_links": SITE_AD_LINKS,
     "country_link_flows": COUNTRY_LINK_FLOWS,
+    "registered_domains": REGISTERED_DOMAINS,
+    "page_link_changes": PAGE_LINK_CHANGES,
 }

@@ -78,6 +78,10 @@ MANIFEST = _schema(("path", StringType()))
 
 ARCHIVE_FILES = _schema(("path", StringType()), ("content", BinaryType()))
 
+PUBLIC_SUFFIXES = _schema(("line", StringType()))
+
+PAGE_TEXTS = _schema(("url", StringType()), ("text", StringType()))
+
 TABLES = {
     "archive_files": ARCHIVE_FILES,
     "crawled_links": LINKS,
@@ -90,4 +94,6 @@ TABLES = {
     "dns_answers": DNS_ANSWERS,
     "url_categories": URL_CATEGORIES,
     "ad_hosts": AD_HOSTS,
+    "public_suffixes": PUBLIC_SUFFIXES,
+    "page_texts": PAGE_TEXTS,
 }
