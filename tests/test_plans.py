@@ -6,7 +6,7 @@ from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
-from linkloom.operators import geo, links as link_ops, metrics
+from linkloom.operators import geo, links as link_ops, metrics, pages
 from linkloom.operators.gold import build_gold_from
 from linkloom.plans import jobs
 from linkloom.sources import tables
@@ -84,3 +84,12 @@ def test_rounds_leave_the_edges_where_they_are(spark):
         kept.unpersist()
     outside_cache = text.split("InMemoryRelation")[0]
     assert outside_cache.count("Exchange hashpartitioning") <= 1, text
+
+
+def test_pages_are_parsed_once_for_their_links(spark, data_dir):
+    records = tables.warc_records(spark, os.path.join(data_dir, "sf0.001"))
+    for links in (pages.anchor_rows, pages.page_links, pages.cross_host_links, pages.linked_page_status, pages.rejected_links, pages.page_link_changes, pages.link_texts):
+        out = io.StringIO()
+        with redirect_stdout(out):
+            links(records).explain()
+        assert out.getvalue().count("ArrowEvalPython") == 1, links.__name__
