@@ -1,6 +1,8 @@
 """Anchor extraction follows an HTML parser, not a regex. All pages here are made up for the test."""
 
-from linkloom.functions.html import anchor_hrefs_of, decode_body
+import pyarrow as pa
+
+from linkloom.functions.html import PAGES_AT_ONCE, _anchor_hrefs_of_batch, anchor_hrefs_of, decode_body
 
 PAGE = (
     b"<html><body>"
@@ -47,3 +49,10 @@ def test_unusable_charset_names_fall_back_to_utf8():
     body = '<a href="/é">x</a>'.encode()
     for name in ("undefined", "hex", "idna", "base64", "no-such-charset", "unicode\x00"):
         assert anchor_hrefs_of(body, f"text/html; charset={name}") == ["/é"], name
+
+
+def test_links_of_a_batch_keep_their_pages():
+    pages = [None if i % 7 == 0 else b"<a href=http://host.example/%d>" % i for i in range(2 * PAGES_AT_ONCE + 1)]
+    found = _anchor_hrefs_of_batch(pa.array(pages, pa.binary()), pa.nulls(len(pages), pa.string()))
+    assert found.to_pylist() == [None if i % 7 == 0 else [f"http://host.example/{i}"] for i in range(len(pages))]
+    assert len(_anchor_hrefs_of_batch(pa.array([], pa.binary()), pa.array([], pa.string()))) == 0
