@@ -228,3 +228,9 @@ def test_link_counts_do_not_depend_on_ansi_mode(spark, data_dir):
         finally:
             spark.conf.set("spark.sql.ansi.enabled", before)
     assert counts[0] == counts[1]
+
+
+def test_small_files_share_tasks(spark):
+    spread = archives.spread_evenly(spark.range(200), "id")
+    assert spread.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert spread.count() == 200
