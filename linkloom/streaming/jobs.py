@@ -261,14 +261,13 @@ class ArchiveIngest:
 
     def write_links(self, df: DataFrame, batch_id: int, loaded_at=None) -> tuple[DataFrame, DataFrame]:
         loaded_at = loaded_at or datetime.now(timezone.utc)
-        fresh = jobs.pending_records(df, self.ledger(batch_id))
-        stored = jobs.write_batch_links(fresh, self.tables, batch_id, loaded_at)
-        return fresh, stored
+        files = jobs.pending_files(df, self.ledger(batch_id))
+        return files, jobs.write_batch_links(df, files, self.tables, batch_id, loaded_at)
 
     def handle(self, df: DataFrame, batch_id: int) -> None:
         loaded_at = datetime.now(timezone.utc)
-        fresh, stored = self.write_links(df, batch_id, loaded_at)
-        jobs.write_batch_ledger(fresh, stored, self.tables.ledger, batch_id, loaded_at)
+        files, links = self.write_links(df, batch_id, loaded_at)
+        jobs.write_batch_ledger(files, links, self.tables.ledger, batch_id, loaded_at)
 
     def number_files(self, listed: DataFrame) -> None:
         """Number the files of a listing (``path``) that are still to be read.
