@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from linkloom.llm.pretokens import PairTable, PieceCodes, every_second, text_batches
 
 #: Distinct pieces that a task remembers between batches of texts.
-CACHE_SIZE = 500_000
+CACHE_SIZE = 200_000
 #: Characters of text that are encoded together.
 BATCH_CHARS = 4_000_000
 #: Symbols that are queued together at the start.
@@ -190,7 +190,8 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
         for texts in batches:
             yield pd.Series(list(encode_texts(texts)), dtype=object)
 
-    return run(F.coalesce(text, F.lit("")))
+    # Not deterministic for Spark, so that it keeps the empty rows between large texts (see padded_for_python).
+    return run.asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
 def decode(packed: Column, ranks: dict[bytes, int]) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linkloom.config import stored
 from linkloom.llm import bpe, decontaminate, lines, main_text, pseudonyms, quality, shards, simhash, token_counts, top_k, toxicity
+from linkloom.operators.sizing import padded_for_python
 
 #: Tokens of a model's context, above which a text has to be cut.
 TOKEN_LIMIT = 1024
@@ -129,4 +130,5 @@ def keep_clean_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def encode_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with their token ids, packed as little-endian unsigned 32-bit integers, and how many there are."""
     ranks = bpe.read_ranks(spark, _tokenizer_file("byte_bpe_50k.tiktoken"))
-    return docs.withColumn("ids", bpe.encode(F.col("text"), ranks)).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("bigint"))
+    coded = padded_for_python(docs, "text").withColumn("ids", bpe.encode(F.col("text"), ranks)).where("_row = 0").drop("_row")
+    return coded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("bigint"))

@@ -10,7 +10,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from linkloom.llm import bpe, pretokens, token_counts
+from linkloom.llm import bpe, pretokens, queries, token_counts
 
 
 def path(name):
@@ -77,3 +77,11 @@ def test_memory_of_pieces_is_bounded(monkeypatch, ranks):
 def test_empty_table(spark, ranks):
     docs = spark.createDataFrame([], "text string")
     assert docs.select(bpe.decode(bpe.encode(F.col("text"), ranks), ranks)).count() == 0
+
+
+def test_large_texts_reach_the_encoder_a_few_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(bpe, "encoder", lambda ranks: lambda texts: [int(texts.str.len().sum()).to_bytes(8, "little")] * len(texts))
+    docs = spark.range(0, 2000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 40_000).alias("text"))
+    found = queries.encode_documents(spark, docs).select("doc_id", "ids", F.length("text").alias("n")).collect()
+    assert sorted((r["doc_id"], r["n"]) for r in found) == [(i, 40_000) for i in range(2000)]
+    assert max(int.from_bytes(r["ids"], "little") for r in found) < 11_000_000
